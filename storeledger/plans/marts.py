@@ -218,19 +218,20 @@ FROM g ORDER BY order_date_id NULLS LAST, shop NULLS LAST
 """
 
 
-def _sql_retention(source: str, keys: str = "") -> str:
+def sql_retention(source: str, keys: str = "") -> str:
     k = f"{keys}, " if keys else ""
+    dk = "".join(f"d.{x.strip()}, " for x in keys.split(",")) if keys else ""
     return f"""
 WITH r AS (SELECT {k}customer_id, CAST(order_date AS DATE) AS day FROM ({source})),
 f AS (SELECT {k}customer_id, MIN(day) AS first_day FROM r WHERE customer_id IS NOT NULL GROUP BY ALL),
 d AS (SELECT DISTINCT {k}customer_id, day FROM r),
 c AS (
-  SELECT {k}d.day AS date,
+  SELECT {dk}d.day AS date,
          COUNT(DISTINCT CASE WHEN d.customer_id IS NOT NULL AND d.day = f.first_day THEN d.customer_id END) AS new_customers,
          COUNT(DISTINCT d.customer_id) AS total_customers,
          COUNT(DISTINCT CASE WHEN d.customer_id IS NOT NULL AND d.day > f.first_day THEN d.customer_id END) AS returning_customers
   FROM d LEFT JOIN f ON d.customer_id = f.customer_id {('AND ' + ' AND '.join(f'd.{x.strip()} IS NOT DISTINCT FROM f.{x.strip()}' for x in keys.split(','))) if keys else ''}
-  GROUP BY {k}d.day)
+  GROUP BY {dk}d.day)
 SELECT {k}date, CAST(new_customers AS BIGINT) AS new_customers, CAST(total_customers AS BIGINT) AS total_customers,
        CAST(returning_customers AS BIGINT) AS returning_customers,
        {sql_rounded_ratio('new_customers', 'total_customers', 2, 0, 10)} AS new_customer_share,
@@ -240,4 +241,24 @@ FROM c
 
 
 # Reference SQL (DuckDB) for the retention mart.
-CUSTOMER_RETENTION_SQL = _sql_retention("SELECT * FROM raw_orders")
+CUSTOMER_RETENTION_SQL = sql_retention("SELECT * FROM raw_orders")
+
+# Reference SQL (DuckDB) for the retention of the example cohort.
+COHORT_RETENTION_SQL = sql_retention(
+    "SELECT * FROM raw_orders WHERE customer_id IN ('st-100000001', 'st-100000002') AND order_date IS NOT NULL"
+)
+
+# Reference SQL (DuckDB) for the traced customer's signed ledger.
+SIGNED_SALES_LEDGER_SQL = f"""
+WITH o AS ({FACT_ORDERS_SQL}), l AS ({FACT_ORDER_POSITIONS_SQL}),
+j AS (SELECT s.shop_id, s.shop, o.order_date, o.delivery_date, o.sales_event, l.quantity, l.price,
+             l.quantity * l.price AS a
+      FROM o JOIN l ON o.order_id = l.order_id JOIN raw_shops s ON o.shop_id = s.shop_id
+      WHERE o.customer_id = 'st-100000001')
+SELECT shop_id, shop, order_date, delivery_date, sales_event, quantity, price,
+       CAST({_sql_class(INTAKE_EVENTS, 'a')} AS DECIMAL(29,8)) AS order_intake_amount,
+       CAST({_sql_class(GROSS_EVENTS, 'a')} AS DECIMAL(29,8)) AS gross_revenue_amount,
+       CAST({_sql_class(RETURN_EVENTS, '-a')} AS DECIMAL(29,8)) AS returned_amount,
+       CAST({_sql_class(CREDIT_EVENTS, '-a')} AS DECIMAL(29,8)) AS credit_note_amount
+FROM j
+"""
