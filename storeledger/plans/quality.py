@@ -146,3 +146,58 @@ def raise_on_errors(report: DataFrame) -> DataFrame:
         listed = ", ".join(f"{r['check_name']}({r['table_name']}.{r['column_name']})={r['failures']}" for r in bad)
         raise DataQualityError(f"{len(bad)} error-severity checks failed: {listed}")
     return report
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the checks, generated from the same rule lists.
+
+def _sql_row(table: str, column: str, check: str, failures: str, severity: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{check}' AS check_name, "
+            f"CAST(({failures}) AS BIGINT) AS failures, '{severity}' AS severity")
+
+
+def _sql_literal(v) -> str:
+    return str(v).lower() if isinstance(v, bool) else f"'{v}'"
+
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    _sql_row(t, c, "not_null", f"SELECT COUNT(*) FROM {t} WHERE {c} IS NULL", "error")
+    for t, cols in NOT_NULL_COLUMNS.items() for c in cols
+)
+
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
+    _sql_row(t, c, "unique", f"SELECT COUNT(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING COUNT(*) > 1)",
+             "error")
+    for t, c in UNIQUE_COLUMNS
+)
+
+CHECK_ACCEPTED_VALUES_SQL = "\nUNION ALL\n".join(
+    _sql_row(t, c, "accepted_values",
+             f"SELECT COUNT(DISTINCT {c}) FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(_sql_literal(v) for v in vals)})",
+             sev)
+    for t, c, vals, sev in ACCEPTED_VALUES
+)
+
+CHECK_RELATIONSHIPS_SQL = "\nUNION ALL\n".join(
+    _sql_row(ct, cc, "relationships",
+             f"SELECT COUNT(*) FROM {ct} x WHERE x.{cc} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {pt} p WHERE p.{pc} = x.{cc})",
+             "error")
+    for ct, cc, pt, pc in RELATIONSHIPS
+)
+
+CHECK_PRICE_NOT_NEGATIVE_SQL = _sql_row(
+    "raw_order_positions", "price", "expression_is_true", "SELECT COUNT(*) FROM raw_order_positions WHERE price < 0", "error"
+)
+
+QUALITY_REPORT_SQL = f"""
+SELECT *, failures = 0 AS passed FROM (
+{CHECK_NOT_NULL_SQL}
+UNION ALL
+{CHECK_UNIQUE_SQL}
+UNION ALL
+{CHECK_ACCEPTED_VALUES_SQL}
+UNION ALL
+{CHECK_RELATIONSHIPS_SQL}
+UNION ALL
+{CHECK_PRICE_NOT_NEGATIVE_SQL})
+"""
