@@ -35,21 +35,23 @@ def stg_shops(raw: DataFrame) -> DataFrame:
     return raw.select(*STAGED_COLUMNS["raw_shops"])
 
 
-def stg_order_positions(raw: DataFrame) -> DataFrame:
+def stg_order_positions(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Order lines with price and quantity rounded half away from zero to 4 places.
 
     ``position_amount`` is the rounded quantity times the rounded price, rounded
-    again to 4 places; NULL when either factor is NULL.
+    again to 4 places; NULL when either factor is NULL. ``keep`` names extra
+    columns (such as lineage) carried in front.
     """
+    keep = list(keep or [])
     price = F.round(F.col("price"), 4).cast("decimal(14,4)")
     quantity = F.round(F.col("quantity"), 4).cast("decimal(14,4)")
     return (
         raw.select(
-            "order_pos_id", "order_id", "product_id", "product_unit", "product_name",
+            *keep, "order_pos_id", "order_id", "product_id", "product_unit", "product_name",
             price.alias("price"), quantity.alias("quantity"), "created_at", "updated_at",
         )
         .withColumn("position_amount", F.round(F.col("quantity") * F.col("price"), 4).cast("decimal(26,4)"))
-        .select(*FACT_LINE_COLUMNS)
+        .select(*keep, *FACT_LINE_COLUMNS)
     )
 
 
