@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.jobs.warehouse import fact_order_positions, fact_orders
-from storeledger.plans import analyses, core, kpis, marts, staging
+from storeledger.plans import analyses, approx, core, history, households, kpis, marts, staging
+from storeledger.settings import new_run_dir
+from storeledger.sources.tables import TableStore
 from storeledger.sources.raw import read_raw
 
 TRACED_CUSTOMER = analyses.TRACED_CUSTOMER
@@ -127,3 +129,31 @@ def latest_order_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_order_positions(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.dedupe_order_positions(fact_order_positions(spark, folder))
+
+
+def scd2_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the customer history table."""
+    h = history.customer_history(staging.stg_customers(read_raw(spark, folder, "raw_customers")))
+    return TableStore(spark, new_run_dir(spark, "scd2_customer_history")).publish("d_customer_history", h)
+
+
+def scd2_product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the product history table."""
+    h = history.product_history(staging.stg_products(read_raw(spark, folder, "raw_products")))
+    return TableStore(spark, new_run_dir(spark, "scd2_product_history")).publish("d_products_history", h)
+
+
+def household_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return households.household_clusters(read_raw(spark, folder, "raw_customers"))
+
+
+def approx_retention_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_retention_counts(_orders(spark, folder))
+
+
+def approx_line_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_line_amount_quantiles(_orders(spark, folder), fact_order_positions(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_products(read_raw(spark, folder, "raw_order_positions"))

@@ -64,3 +64,16 @@ def latest_per_key(
     rest = [F.col(f"__row.{c}").alias(c) for c in cols if c not in keys]
     extra = [count_as] if count_as else []
     return out.select(*[F.col(k) for k in keys], *rest, *extra).select(*cols, *extra)
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per ``keys``: the first by ``order`` columns ascending, NULLs last."""
+    keys = list(keys)
+    cols = df.columns
+    fields = []
+    for c in order:
+        fields += [F.col(c).isNull(), F.col(c)]
+    rank = F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)]) if fields else F.lit(0)
+    payload = F.struct(*[F.col(c) for c in cols if c not in keys])
+    out = df.groupBy(*keys).agg(F.min_by(payload, rank).alias("__row"))
+    return out.select(*[F.col(k) for k in keys], *[F.col(f"__row.{c}").alias(c) for c in cols if c not in keys]).select(*cols)
