@@ -30,9 +30,9 @@ def staged_records(stage: DataFrame, entity: str, raw: DataFrame) -> DataFrame:
     return stage_csv.typed_records(rows, raw.schema, keep=LINEAGE)
 
 
-def merged_dim_customer(raw: DataFrame, stage: DataFrame) -> DataFrame:
-    target = core.dim_customer(staging.stg_customers(raw))
-    records = staged_records(stage, "customers", raw).select(*LINEAGE, *STAGED_COLUMNS["raw_customers"])
+def merge_customers(target: DataFrame, records: DataFrame) -> DataFrame:
+    """Merge typed customer records (with lineage) into a customer dimension."""
+    records = records.select(*LINEAGE, *STAGED_COLUMNS["raw_customers"])
 
     def latest_in_batch(kept: DataFrame) -> DataFrame:
         latest = latest_per_key(kept, [*LINEAGE, "customer_id"], "updated_at", core.CUSTOMER_TIEBREAK)
@@ -41,9 +41,9 @@ def merged_dim_customer(raw: DataFrame, stage: DataFrame) -> DataFrame:
     return merge_batches(target, records, "customer_id", select=latest_in_batch)
 
 
-def merged_dim_product(raw: DataFrame, stage: DataFrame) -> DataFrame:
-    target = core.dim_product(staging.stg_products(raw))
-    records = staged_records(stage, "products", raw).select(*LINEAGE, *core.PRODUCT_COLUMNS)
+def merge_products(target: DataFrame, records: DataFrame) -> DataFrame:
+    """Merge typed product records (with lineage) into a product dimension."""
+    records = records.select(*LINEAGE, *core.PRODUCT_COLUMNS)
 
     def selection_in_batch(kept: DataFrame) -> DataFrame:
         chosen = core.product_selection(kept, batch_keys=LINEAGE)
@@ -54,35 +54,45 @@ def merged_dim_product(raw: DataFrame, stage: DataFrame) -> DataFrame:
     return merge_batches(target, records, "product_id", select=selection_in_batch, mark_value=mark_value)
 
 
-def merged_fact_orders(raw: DataFrame, stage: DataFrame) -> DataFrame:
-    target = core.fact_orders(staging.stg_orders(raw))
-    records = core.fact_orders(staged_records(stage, "orders", raw), keep=LINEAGE)
-    return merge_batches(target, records, "order_id")
+def merge_orders(target: DataFrame, records: DataFrame) -> DataFrame:
+    """Merge typed order records (with lineage) into an order fact."""
+    return merge_batches(target, core.fact_orders(records, keep=LINEAGE), "order_id")
 
 
-def merged_fact_order_positions(raw: DataFrame, stage: DataFrame) -> DataFrame:
-    target = core.fact_order_positions(staging.stg_order_positions(raw))
-    records = staging.stg_order_positions(staged_records(stage, "order_positions", raw), keep=LINEAGE)
-    return merge_batches(target, records, "order_pos_id")
+def merge_order_positions(target: DataFrame, records: DataFrame) -> DataFrame:
+    """Merge typed order-line records (with lineage) into an order-line fact."""
+    return merge_batches(target, staging.stg_order_positions(records, keep=LINEAGE), "order_pos_id")
 
 
-def _run(spark: SparkSession, folder: str, table: str, name: str, merge) -> DataFrame:
-    stage = read_raw(spark, folder, "stage_files")
-    merged = merge(read_raw(spark, folder, table), stage)
+MERGES = {
+    # raw table: (entity, stored table, full build, merge)
+    "raw_customers": ("customers", "d_customer", lambda raw: core.dim_customer(staging.stg_customers(raw)), merge_customers),
+    "raw_products": ("products", "d_products", lambda raw: core.dim_product(staging.stg_products(raw)), merge_products),
+    "raw_orders": ("orders", "f_orders", lambda raw: core.fact_orders(staging.stg_orders(raw)), merge_orders),
+    "raw_order_positions": ("order_positions", "f_order_positions",
+                            lambda raw: staging.stg_order_positions(raw), merge_order_positions),
+}
+
+
+def _run(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    entity, name, build, merge = MERGES[table]
+    raw = read_raw(spark, folder, table)
+    records = staged_records(read_raw(spark, folder, "stage_files"), entity, raw)
+    merged = merge(build(raw), records)
     return TableStore(spark, new_run_dir(spark, f"incremental_{name}")).publish(name, merged)
 
 
 def incremental_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, "raw_customers", "d_customer", merged_dim_customer)
+    return _run(spark, folder, "raw_customers")
 
 
 def incremental_dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, "raw_products", "d_products", merged_dim_product)
+    return _run(spark, folder, "raw_products")
 
 
 def incremental_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, "raw_orders", "f_orders", merged_fact_orders)
+    return _run(spark, folder, "raw_orders")
 
 
 def incremental_fact_order_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, "raw_order_positions", "f_order_positions", merged_fact_order_positions)
+    return _run(spark, folder, "raw_order_positions")

@@ -138,3 +138,55 @@ def build_warehouse(spark: SparkSession, folder: str, store: TableStore) -> Data
 def warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
     """Entry point: rebuild the whole warehouse and return the revenue mart."""
     return build_warehouse(spark, folder, _store(spark, "warehouse"))
+
+
+def update_warehouse(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """The daily run: load new staged files, merge them into the stored tables, rebuild the marts.
+
+    ``root`` holds the warehouse tables and its landing area. On the first
+    run the warehouse is built from the raw extracts. Every staged file is
+    loaded once into the raw tables; files loaded but not yet merged are
+    merged into the customer, product, order and order-line tables by
+    high-water mark and upsert; the shop dimension is rebuilt from the
+    widened raw shops and both marts from the updated facts. A stop at any
+    point is safe: loads commit per run, a table merged twice stays the same
+    because its mark already covers the files, and the ledger of merged
+    files is written last.
+    """
+    from storeledger.jobs.incremental import MERGES
+    from storeledger.sources.landing import RawLanding
+
+    store = TableStore(spark, f"{root}/tables")
+    landing = RawLanding(spark, folder, f"{root}/landing")
+    if not store.exists("rep_order_shop_revenue"):
+        build_warehouse(spark, folder, store)
+    stage = read_raw(spark, folder, "stage_files")
+    landing.load(stage)
+    merged_before = store.read("merged_files") if store.exists("merged_files") else None
+    pending = landing.loaded_file_ids().select("file_id")
+    if merged_before is not None:
+        pending = pending.join(merged_before, "file_id", "left_anti")
+    pending = pending.join(stage.select("file_id", "entity", "arrived_at"), "file_id")
+    for table, (entity, name, _, merge) in MERGES.items():
+        loaded = landing.loaded(table)
+        if loaded is None:
+            continue
+        base_columns = landing.base(table).columns
+        records = loaded.join(pending.where(F.col("entity") == entity), "file_id").select(
+            "entity", "file_id", "arrived_at", *base_columns
+        )
+        store.publish(name, merge(store.read(name), records))
+    shops = store.publish("d_shops", core.dim_shop(staging.stg_shops(landing.table("raw_shops"))))
+    orders, lines = store.read("f_orders"), store.read("f_order_positions")
+    store.publish("rep_customer_retention", marts.customer_retention(orders))
+    mart = store.publish("rep_order_shop_revenue", marts.shop_revenue(orders, lines, shops))
+    done = pending.select("file_id")
+    if merged_before is not None:
+        done = merged_before.unionByName(done)
+    store.publish("merged_files", done.distinct())
+    return marts.sort_revenue_mart(mart)
+
+
+def incremental_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry point for the daily run over a fresh warehouse folder; returns the revenue mart."""
+    return update_warehouse(spark, folder, new_run_dir(spark, "incremental_warehouse"))

@@ -262,3 +262,71 @@ SELECT shop_id, shop, order_date, delivery_date, sales_event, quantity, price,
        CAST({_sql_class(CREDIT_EVENTS, '-a')} AS DECIMAL(29,8)) AS credit_note_amount
 FROM j
 """
+
+
+# ---------------------------------------------------------------------------
+# Additive form of the revenue mart, for incremental maintenance.
+
+REVENUE_GROUP = ["order_date", "delivery_date", "shop_id", "shop", "platform"]
+_CLASSES = {"intake": INTAKE_EVENTS, "gross": GROSS_EVENTS, "returns": RETURN_EVENTS, "credits": CREDIT_EVENTS}
+CONTRIBUTION_COLUMNS = [f"{p}_{c}" for c in _CLASSES for p in ("s", "n")]
+
+
+def revenue_contributions(orders: DataFrame, line_amounts: DataFrame, shops: DataFrame) -> DataFrame:
+    """Per revenue-mart group: per class the sum of non-NULL amounts (s_*) and their number (n_*).
+
+    ``orders`` carry order_id, sales_event, order_date, delivery_date and
+    shop_id; ``line_amounts`` carry order_id and position_amount. Adding the
+    contributions of disjoint pieces of the order-line join gives the
+    contributions of the whole, so a mart can be kept up to date batch by
+    batch: see :func:`finish_revenue`.
+    """
+    per_order = (
+        line_amounts.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.sum("position_amount").alias("a"),
+            F.count("position_amount").alias("nn"),
+            F.count(F.lit(1)).alias("n"),
+        )
+    )
+    rows = (
+        orders.where(F.col("order_id").isNotNull())
+        .select("order_id", "sales_event", "order_date", "delivery_date", "shop_id")
+        .join(per_order, "order_id")
+        .join(shops.select("shop_id", "shop", "platform"), "shop_id")
+    )
+    e = F.col("sales_event")
+    aggs = []
+    for name, events in _CLASSES.items():
+        hit = e.isin(*events)
+        aggs.append(F.sum(F.when(hit, F.col("a")).otherwise(F.lit(0))).cast("decimal(38,4)").alias(f"s_{name}"))
+        aggs.append(F.sum(F.when(hit, F.col("nn")).otherwise(F.col("n"))).cast("bigint").alias(f"n_{name}"))
+    return rows.groupBy(*REVENUE_GROUP).agg(*aggs)
+
+
+def add_contributions(*parts: DataFrame) -> DataFrame:
+    """Sum contribution tables group by group."""
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy(*REVENUE_GROUP).agg(
+        *[F.sum(c).cast("decimal(38,4)" if c.startswith("s_") else "bigint").alias(c) for c in CONTRIBUTION_COLUMNS]
+    )
+
+
+def finish_revenue(contributions: DataFrame) -> DataFrame:
+    """The revenue mart from contributions: a class sum is NULL when it saw no non-NULL amount."""
+
+    def value(name):
+        return F.when(F.col(f"n_{name}") > 0, F.coalesce(F.col(f"s_{name}"), F.lit(0))).cast("decimal(38,4)")
+
+    report = contributions.select(
+        date_key("order_date").alias("order_date_id"),
+        date_key("delivery_date").alias("delivery_date_id"),
+        "shop_id", "shop", "platform",
+        value("intake").alias("total_order_intake"),
+        (value("gross") - value("returns") - value("credits")).cast("decimal(38,4)").alias("total_net_revenue"),
+        days_between("order_date", "delivery_date").cast("int").alias("shipping_lag_days"),
+    ).withColumn("drop_off_rate", drop_off_rate())
+    return sort_revenue_mart(report)
