@@ -111,6 +111,11 @@ def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.revenue_by_country(_orders(spark, folder), fact_order_positions(spark, folder), customers)
 
 
+def rep_customer_retention_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The retention mart over the raw orders, without storing it."""
+    return marts.customer_retention(_orders(spark, folder))
+
+
 def retention_by_shop(spark: SparkSession, folder: str) -> DataFrame:
     return marts.customer_retention(_orders(spark, folder), keys=["shop_id"])
 
