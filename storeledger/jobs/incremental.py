@@ -76,10 +76,13 @@ MERGES = {
 
 def _run(spark: SparkSession, folder: str, table: str) -> DataFrame:
     entity, name, build, merge = MERGES[table]
+    run_dir = new_run_dir(spark, f"incremental_{name}")
     raw = read_raw(spark, folder, table)
-    records = staged_records(read_raw(spark, folder, "stage_files"), entity, raw)
+    # The typed records are read twice (batch marks, kept rows): parse them once.
+    staged_records(read_raw(spark, folder, "stage_files"), entity, raw).write.parquet(f"{run_dir}/staged")
+    records = spark.read.parquet(f"{run_dir}/staged")
     merged = merge(build(raw), records)
-    return TableStore(spark, new_run_dir(spark, f"incremental_{name}")).publish(name, merged)
+    return TableStore(spark, run_dir).publish(name, merged)
 
 
 def incremental_dim_customer(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeledger.sources.raw import ENTITY_TABLES, RAW_TABLES, read_raw
-from storeledger.sources.stage_csv import csv_rows, infer_schema, typed_records
+from storeledger.sources.stage_csv import infer_schema_parsed, parse_once, typed_records
 
 _COMMIT_SCHEMA = "seq long, batch string, files string, tables map<string,string>"
 _TYPES = {
@@ -93,15 +93,15 @@ class RawLanding:
             return base
         return base.unionByName(loaded.drop("file_id", "record_no"), allowMissingColumns=True)
 
-    def typed_batch(self, stage: DataFrame) -> dict[str, DataFrame]:
+    def typed_batch(self, stage: DataFrame, scratch: str) -> dict[str, DataFrame]:
         """Typed records of ``stage`` per raw table, with lineage, before committing anything.
 
-        A header name matches the table column of the same lower-cased name;
-        absent columns are NULL; names the table lacks add columns of their
-        inferred type.
+        The files are parsed once into ``scratch``. A header name matches the
+        table column of the same lower-cased name; absent columns are NULL;
+        names the table lacks add columns of their inferred type.
         """
-        inferred = infer_schema(stage).collect()
-        rows = csv_rows(stage)
+        files, rows = parse_once(stage, scratch)
+        inferred = infer_schema_parsed(files, rows).collect()
         out = {}
         for entity, table in ENTITY_TABLES.items():
             current = self.table(table).schema
@@ -125,7 +125,7 @@ class RawLanding:
         new.select("file_id", "entity").write.mode("errorifexists").parquet(files)
         written = {}
         appended = {}
-        for table, rows in self.typed_batch(new).items():
+        for table, rows in self.typed_batch(new, f"{self.root}/_parsed/{batch}").items():
             path = f"{self.root}/{table}/{batch}-{uuid.uuid4().hex[:8]}"
             rows.write.mode("errorifexists").parquet(path)
             written[table] = path
