@@ -38,7 +38,7 @@ class TableStore:
         writer.parquet(version)
         record = self.spark.createDataFrame([(seq, version, note)], _LOG_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._log(name))
-        return self.spark.read.parquet(version)
+        return self.spark.read.schema(df.schema).parquet(version)
 
     def current_version(self, name: str) -> str | None:
         """Path of the current version of ``name``, or None if never published."""
