@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from storeledger.functions.columns import surrogate_key
-from storeledger.operators.history import version_history
+from storeledger.operators.history import merge_history, version_history
 from storeledger.plans.core import CUSTOMER_TIEBREAK, PRODUCT_COLUMNS
 
 CUSTOMER_HISTORY_COLUMNS = [
@@ -50,3 +50,15 @@ FROM (
   FROM raw_products WHERE product_id IS NOT NULL AND updated_at IS NOT NULL)
 WHERE rn = 1
 """
+
+
+def merge_customer_history(stored: DataFrame, stg: DataFrame) -> DataFrame:
+    """Add staged customer rows to a stored customer history, closing open versions they supersede."""
+    merged = merge_history(stored.drop("customer_sk"), stg, "customer_id", "updated_at", CUSTOMER_TIEBREAK)
+    return merged.withColumn("customer_sk", surrogate_key("customer_id")).select(*CUSTOMER_HISTORY_COLUMNS)
+
+
+def merge_product_history(stored: DataFrame, stg: DataFrame) -> DataFrame:
+    """Add staged product rows to a stored product history, closing open versions they supersede."""
+    merged = merge_history(stored.drop("product_sk"), stg, "product_id", "updated_at", PRODUCT_TIEBREAK)
+    return merged.withColumn("product_sk", surrogate_key("product_id")).select(*PRODUCT_HISTORY_COLUMNS)
