@@ -32,7 +32,13 @@ from storeledger.streaming.common import BatchLedger, stream_parquet
 
 
 class KeyedTable:
-    """A stored table upserted by key, one version per committed micro-batch."""
+    """A table kept current by key from micro-batches, stored as an append-only change log.
+
+    Each committed micro-batch writes only its changed rows, tagged with the
+    batch id, so a batch costs in proportion to its changes, not to the
+    table. The current table is the latest change of every key (NULL keys
+    are one key), taken with a map-side combined arg-max aggregate.
+    """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str]):
         self.spark = spark
@@ -40,25 +46,21 @@ class KeyedTable:
         self.keys = keys
         self.ledger = BatchLedger(spark, self.root)
 
-    def _version(self, batch_id: int) -> str:
-        return f"{self.root}/v/batch_id={batch_id}"
-
     def current(self) -> DataFrame | None:
         last = self.ledger.last()
-        return None if last is None else self.spark.read.parquet(self._version(last))
+        if last is None:
+            return None
+        changes = self.spark.read.parquet(f"{self.root}/changes").where(F.col("batch_id") <= last)
+        cols = [c for c in changes.columns if c != "batch_id"]
+        payload = F.struct(*[F.col(c) for c in cols if c not in self.keys])
+        latest = changes.groupBy(*self.keys).agg(F.max_by(payload, "batch_id").alias("row"))
+        return latest.select(*self.keys, *[F.col(f"row.{c}").alias(c) for c in cols if c not in self.keys]).select(*cols)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        """Replace the rows of every key in ``changed`` (NULL keys match NULL keys) and commit."""
+        """Record the changed rows of a micro-batch and commit it; a committed batch is skipped."""
         if self.ledger.is_committed(batch_id):
             return
-        prev = self.current()
-        if prev is None:
-            merged = changed
-        else:
-            old, new = prev.alias("old"), changed.alias("new")
-            cond = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in self.keys]
-            merged = old.join(new, cond, "left_anti").select(*prev.columns).unionByName(changed.select(*prev.columns))
-        merged.write.mode("overwrite").parquet(self._version(batch_id))
+        changed.write.mode("overwrite").parquet(f"{self.root}/changes/batch_id={batch_id}")
         self.ledger.commit(batch_id)
 
 
@@ -97,6 +99,9 @@ def maintain_daily_delivered_revenue(spark: SparkSession, orders_path: str, root
     return table.current()
 
 
+# Hash buckets of order_id for the rows the revenue stream has seen.
+SEEN_BUCKETS = 64
+
 STATUS_COLUMNS = ["order_id", "sales_event", "customer_id", "shop_id", "order_date", "delivery_date", "updated_at"]
 
 
@@ -141,24 +146,25 @@ def maintain_shop_revenue(spark: SparkSession, orders_path: str, lines_path: str
     def apply(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch_id):
             return
-        batch.write.mode("overwrite").parquet(f"{seen_root}/batch_id={batch_id}")
+        bucket = F.pmod(F.xxhash64("order_id"), F.lit(SEEN_BUCKETS)).alias("bucket")
+        batch.select("*", bucket).write.mode("overwrite").partitionBy("bucket").parquet(f"{seen_root}/batch_id={batch_id}")
         delta = spark.read.parquet(f"{seen_root}/batch_id={batch_id}")
         last = ledger.last()
-        if last is None:
-            prior = delta.limit(0)
-        else:
-            prior = spark.read.parquet(seen_root).where(F.col("batch_id") <= last).drop("batch_id")
         d_orders, d_lines = delta.where(F.col("kind") == "o"), delta.where(F.col("kind") == "l")
-        p_orders, p_lines = prior.where(F.col("kind") == "o"), prior.where(F.col("kind") == "l")
-        # Only the prior lines of orders in this batch can meet its new orders.
-        p_lines_hit = p_lines.join(d_orders.select("order_id").distinct(), "order_id", "left_semi")
-        p_orders_hit = p_orders.join(d_lines.select("order_id").distinct(), "order_id", "left_semi")
-        parts = [
-            marts.revenue_contributions(d_orders, p_lines_hit.unionByName(d_lines), shops),
-            marts.revenue_contributions(p_orders_hit, d_lines, shops),
-        ]
+        parts = [marts.revenue_contributions(d_orders.drop("bucket"), d_lines.drop("bucket"), shops)]
         if last is not None:
-            parts.insert(0, spark.read.parquet(f"{state_root}/batch_id={last}"))
+            # Only buckets this batch touches can hold partners of its rows; at most SEEN_BUCKETS values.
+            touched = [r["bucket"] for r in delta.select("bucket").distinct().collect()]
+            prior = spark.read.parquet(seen_root).where((F.col("batch_id") <= last) & F.col("bucket").isin(touched))
+            p_orders, p_lines = prior.where(F.col("kind") == "o"), prior.where(F.col("kind") == "l")
+            p_lines_hit = p_lines.join(d_orders.select("order_id", "bucket").distinct(), ["bucket", "order_id"], "left_semi")
+            p_orders_hit = p_orders.join(d_lines.select("order_id", "bucket").distinct(), ["bucket", "order_id"], "left_semi")
+            cols = [c for c in delta.columns if c != "bucket"]
+            parts += [
+                spark.read.parquet(f"{state_root}/batch_id={last}"),
+                marts.revenue_contributions(d_orders.select(*cols), p_lines_hit.select(*cols), shops),
+                marts.revenue_contributions(p_orders_hit.select(*cols), d_lines.select(*cols), shops),
+            ]
         marts.add_contributions(*parts).write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
         ledger.commit(batch_id)
 
