@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.jobs.warehouse import fact_order_positions, fact_orders
-from storeledger.plans import analyses, approx, core, history, households, kpis, marts, staging
+from storeledger.plans import analyses, approx, core, flows, history, households, kpis, marts, staging
 from storeledger.settings import new_run_dir
 from storeledger.sources.tables import TableStore
 from storeledger.sources.raw import read_raw
@@ -162,3 +162,15 @@ def approx_line_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_products(read_raw(spark, folder, "raw_order_positions"))
+
+
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return flows.order_status_transitions(read_raw(spark, folder, "raw_orders"))
+
+
+def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return flows.payment_method_mix(_orders(spark, folder), fact_order_positions(spark, folder))
+
+
+def late_entered_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return flows.late_entered_orders(read_raw(spark, folder, "raw_orders"))
