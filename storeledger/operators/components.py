@@ -20,13 +20,16 @@ def connected_labels(edges: DataFrame, member: str, group: str) -> DataFrame:
     """(member, label): the smallest member id of each member's connected component.
 
     ``edges`` holds distinct (member, group) pairs without NULLs. Members
-    without edges are not returned.
+    without edges are not returned. The edges are checkpointed twice, hash
+    partitioned by member and by group, so every round shuffles only the
+    label tables, never the edges again.
     """
-    labels = edges.select(member).distinct().select(member, F.col(member).alias("label"))
-    labels = labels.checkpoint()
+    by_member = edges.repartition(member).checkpoint()
+    by_group = edges.repartition(group).checkpoint()
+    labels = by_member.select(member).distinct().select(member, F.col(member).alias("label")).checkpoint()
     while True:
-        group_min = edges.join(labels, member).groupBy(group).agg(F.min("label").alias("label"))
-        member_min = edges.join(group_min, group).groupBy(member).agg(F.min("label").alias("new_label"))
+        group_min = by_member.join(labels, member).groupBy(group).agg(F.min("label").alias("label"))
+        member_min = by_group.join(group_min, group).groupBy(member).agg(F.min("label").alias("new_label"))
         step = labels.join(member_min, member).select(
             member, F.least("label", "new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("moved")
         ).checkpoint()

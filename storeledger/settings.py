@@ -25,3 +25,26 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_dir(spark)}/storeledger/{name}/{stamp}-{uuid.uuid4().hex[:10]}"
+
+
+# Settings recommended for large clusters. Adaptive execution re-plans joins
+# from measured sizes (broadcasting only sides under the threshold), splits
+# skewed join partitions and coalesces small shuffle partitions; sizes are in
+# bytes.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+
+def apply_recommended(spark: SparkSession) -> None:
+    """Set the recommended runtime settings that the session has not set itself."""
+    for key, value in RECOMMENDED_CONF.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
