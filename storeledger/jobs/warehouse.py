@@ -115,24 +115,30 @@ def rep_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
     """Rebuild every table of the warehouse in dependency order into ``store``.
 
-    Each table is published only after it is completely written, and later
-    tables read their inputs back from the store. A rerun, also after a stop
-    part-way, publishes fresh versions and leaves the same tables as a clean
-    run. The not-null source checks run first; their results are stored
-    with the tables, so a run over dirty extracts is visible but not blocked.
+    Dimensions, facts and the not-null source checks do not depend on each
+    other and are written by concurrent jobs; the marts then read the stored
+    facts. Each table is published only after it is completely written. A
+    rerun, also after a stop part-way, publishes fresh versions and leaves
+    the same tables as a clean run. Check results are stored with the tables,
+    so a run over dirty extracts is visible but not blocked.
     """
     raw = read_all_raw(spark, folder)
-    store.publish("source_checks", check_not_null(raw))
     stg = staged(spark, folder)
-    store.publish("d_customer", core.dim_customer(stg["customers"]))
-    store.publish("d_products", core.dim_product(stg["products"]))
-    shops = store.publish("d_shops", core.dim_shop(stg["shops"]))
-    store.publish("d_date", calendar(spark))
-    orders = store.publish("f_orders", core.fact_orders(stg["orders"]))
-    lines = store.publish("f_order_positions", core.fact_order_positions(stg["order_positions"]))
-    store.publish("rep_customer_retention", marts.customer_retention(orders))
-    mart = store.publish("rep_order_shop_revenue", marts.shop_revenue(orders, lines, shops))
-    return marts.sort_revenue_mart(mart)
+    core_tables = store.publish_many({
+        "source_checks": check_not_null(raw),
+        "d_customer": core.dim_customer(stg["customers"]),
+        "d_products": core.dim_product(stg["products"]),
+        "d_shops": core.dim_shop(stg["shops"]),
+        "d_date": calendar(spark),
+        "f_orders": core.fact_orders(stg["orders"]),
+        "f_order_positions": core.fact_order_positions(stg["order_positions"]),
+    })
+    orders, lines, shops = core_tables["f_orders"], core_tables["f_order_positions"], core_tables["d_shops"]
+    mart_tables = store.publish_many({
+        "rep_customer_retention": marts.customer_retention(orders),
+        "rep_order_shop_revenue": marts.shop_revenue(orders, lines, shops),
+    })
+    return marts.sort_revenue_mart(mart_tables["rep_order_shop_revenue"])
 
 
 def warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,6 +173,7 @@ def update_warehouse(spark: SparkSession, folder: str, root: str) -> DataFrame:
     if merged_before is not None:
         pending = pending.join(merged_before, "file_id", "left_anti")
     pending = pending.join(stage.select("file_id", "entity", "arrived_at"), "file_id")
+    updates = {}
     for table, (entity, name, _, merge) in MERGES.items():
         loaded = landing.loaded(table)
         if loaded is None:
@@ -175,11 +182,16 @@ def update_warehouse(spark: SparkSession, folder: str, root: str) -> DataFrame:
         records = loaded.join(pending.where(F.col("entity") == entity), "file_id").select(
             "entity", "file_id", "arrived_at", *base_columns
         )
-        store.publish(name, merge(store.read(name), records))
-    shops = store.publish("d_shops", core.dim_shop(staging.stg_shops(landing.table("raw_shops"))))
-    orders, lines = store.read("f_orders"), store.read("f_order_positions")
-    store.publish("rep_customer_retention", marts.customer_retention(orders))
-    mart = store.publish("rep_order_shop_revenue", marts.shop_revenue(orders, lines, shops))
+        updates[name] = merge(store.read(name), records)
+    updates["d_shops"] = core.dim_shop(staging.stg_shops(landing.table("raw_shops")))
+    current = store.publish_many(updates)
+    orders = current.get("f_orders", store.read("f_orders"))
+    lines = current.get("f_order_positions", store.read("f_order_positions"))
+    mart_tables = store.publish_many({
+        "rep_customer_retention": marts.customer_retention(orders),
+        "rep_order_shop_revenue": marts.shop_revenue(orders, lines, current["d_shops"]),
+    })
+    mart = mart_tables["rep_order_shop_revenue"]
     done = pending.select("file_id")
     if merged_before is not None:
         done = merged_before.unionByName(done)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,13 +124,13 @@ class RawLanding:
         batch = batch or f"b{seq:020d}"
         files = f"{self.root}/_files/{batch}-{uuid.uuid4().hex[:8]}"
         new.select("file_id", "entity").write.mode("errorifexists").parquet(files)
-        written = {}
-        appended = {}
-        for table, rows in self.typed_batch(new, f"{self.root}/_parsed/{batch}").items():
-            path = f"{self.root}/{table}/{batch}-{uuid.uuid4().hex[:8]}"
-            rows.write.mode("errorifexists").parquet(path)
-            written[table] = path
-            appended[table] = self.spark.read.parquet(path)
+        typed = self.typed_batch(new, f"{self.root}/_parsed/{batch}")
+        written = {table: f"{self.root}/{table}/{batch}-{uuid.uuid4().hex[:8]}" for table in typed}
+        # The five tables are written by concurrent jobs; nothing is visible before the commit below.
+        with ThreadPoolExecutor(max_workers=len(typed)) as pool:
+            for f in [pool.submit(rows.write.mode("errorifexists").parquet, written[t]) for t, rows in typed.items()]:
+                f.result()
+        appended = {table: self.spark.read.schema(typed[table].schema).parquet(path) for table, path in written.items()}
         commit = self.spark.createDataFrame([(seq, batch, files, written)], _COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").json(self._commits_path)
         return appended

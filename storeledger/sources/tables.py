@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,17 @@ class TableStore:
         record.coalesce(1).write.mode("append").json(self._log(name))
         return self.spark.read.schema(df.schema).parquet(version)
 
+    def publish_many(self, tables: dict[str, DataFrame], workers: int = 4) -> dict[str, DataFrame]:
+        """Publish independent tables as concurrent Spark jobs; returns them read back by name.
+
+        Tables that do not depend on each other each start a job from their
+        own driver thread, so small stages of one table do not leave the
+        cluster idle while another waits.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
+            futures = {name: pool.submit(self.publish, name, df) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def current_version(self, name: str) -> str | None:
         """Path of the current version of ``name``, or None if never published."""
         try:
