@@ -202,3 +202,13 @@ def update_warehouse(spark: SparkSession, folder: str, root: str) -> DataFrame:
 def incremental_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
     """Entry point for the daily run over a fresh warehouse folder; returns the revenue mart."""
     return update_warehouse(spark, folder, new_run_dir(spark, "incremental_warehouse"))
+
+
+def register_staging_views(spark: SparkSession, folder: str) -> list[str]:
+    """Publish the staging relations as session views (stg_customers, stg_orders, ...) for SQL users."""
+    names = []
+    for entity, df in staged(spark, folder).items():
+        name = f"stg_{entity}"
+        df.createOrReplaceTempView(name)
+        names.append(name)
+    return names

@@ -182,11 +182,17 @@ def maintain_shop_revenue(spark: SparkSession, orders_path: str, lines_path: str
 
 
 def stream_stage_loads(spark: SparkSession, folder: str, stage_path: str, root: str,
-                       max_files: int | None = None) -> DataFrame:
-    """Append newly arriving staged files to the raw tables exactly once; report records per file."""
+                       max_files: int | None = None, source: DataFrame | None = None) -> DataFrame:
+    """Append newly arriving staged files to the raw tables exactly once; report records per file.
+
+    Files come from the staged-file table at ``stage_path`` or, when given,
+    from ``source``, a stream of staged-file rows such as
+    :func:`~storeledger.sources.landing_files.stream_stage_from_folder`.
+    """
     landing = RawLanding(spark, folder, f"{root}/landing")
+    files = source if source is not None else stream_parquet(spark, stage_path, max_files)
     query = (
-        stream_parquet(spark, stage_path, max_files).writeStream
+        files.writeStream
         .foreachBatch(lambda df, batch_id: landing.load(df, batch=f"s{batch_id:08d}"))
         .option("checkpointLocation", f"{root}/checkpoints/stage_files")
         .trigger(availableNow=True)
