@@ -22,6 +22,7 @@ def raw_frame(spark, folder, table, rows):
 
 @pytest.fixture
 def shop_case(spark, small):
+    # made-up orders and lines for the test
     orders = [
         (1, "c1", 1, "webshop_order", ts(1), ts(3), Decimal(2), Decimal(50)),
         (2, "c1", 1, "shipped", ts(1), ts(3), Decimal(2), Decimal(40)),
