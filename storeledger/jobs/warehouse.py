@@ -68,13 +68,22 @@ def build_dim_shop(spark: SparkSession, folder: str) -> DataFrame:
     return _store(spark, "build_dim_shop").publish("d_shops", dim)
 
 
-def calendar(spark: SparkSession) -> DataFrame:
-    return core.dim_date(spark, run_ts=CALENDAR_RUN_TS, user=CALENDAR_USER, role=CALENDAR_ROLE)
+def calendar_days(orders: DataFrame, start: str = "1990-01-01", days: int = 25550) -> int:
+    """Days the calendar must hold: the default span, extended to the latest order, booking or delivery day."""
+    latest = orders.agg(F.greatest(F.max("order_date"), F.max("booking_date"), F.max("delivery_date")).alias("d"))
+    row = latest.select(F.datediff(F.to_date("d"), F.lit(start).cast("date")).alias("n")).first()
+    needed = (row["n"] + 1) if row and row["n"] is not None else 0
+    return max(days, needed)
+
+
+def calendar(spark: SparkSession, days: int = 25550) -> DataFrame:
+    return core.dim_date(spark, days=days, run_ts=CALENDAR_RUN_TS, user=CALENDAR_USER, role=CALENDAR_ROLE)
 
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Write and return the 25,550-day calendar from 1990-01-01 (``folder`` is not read)."""
-    return _store(spark, "build_dim_date").publish("d_date", calendar(spark))
+    """Write and return the calendar from 1990-01-01: 25,550 days, more if the orders reach further."""
+    days = calendar_days(read_raw(spark, folder, "raw_orders"))
+    return _store(spark, "build_dim_date").publish("d_date", calendar(spark, days))
 
 
 def build_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +138,7 @@ def build_warehouse(spark: SparkSession, folder: str, store: TableStore) -> Data
         "d_customer": core.dim_customer(stg["customers"]),
         "d_products": core.dim_product(stg["products"]),
         "d_shops": core.dim_shop(stg["shops"]),
-        "d_date": calendar(spark),
+        "d_date": calendar(spark, calendar_days(raw["raw_orders"])),
         "f_orders": core.fact_orders(stg["orders"]),
         "f_order_positions": core.fact_order_positions(stg["order_positions"]),
     })

@@ -151,3 +151,11 @@ def test_calendar_edges(spark):
     assert first.dwh_date_id == 19900101 and first.date_value == "01-Jan-1990"
     assert first.dwh_trace_run_id == 20240701120000
     assert cal.agg(F.max("dwh_date_id")).first()[0] == 20591214
+
+
+def test_calendar_covers_the_orders(spark, small):
+    from storeledger.jobs.warehouse import calendar_days
+
+    orders = raw_frame(spark, small, "raw_orders", [dict(order_id=1, order_date=dt.datetime(2070, 1, 1), created_at=ts(1))])
+    assert calendar_days(orders) == (dt.date(2070, 1, 1) - dt.date(1990, 1, 1)).days + 1
+    assert calendar_days(spark.read.parquet(f"{small}/raw_orders.parquet")) == 25550
