@@ -40,3 +40,24 @@ def test_product_history_merge_equals_full_rebuild(spark, medium):
     late = stg.where((F.col("updated_at") >= "2023-01-01") | F.col("updated_at").isNull())
     merged = history.merge_product_history(history.product_history(early), late)
     assert rows_of(merged) == rows_of(history.product_history(stg))
+
+
+def test_daily_run_restarted_after_a_stop(spark, small, scratch):
+    from storeledger.jobs.incremental import MERGES
+    from storeledger.sources.tables import TableStore
+
+    clean = rows_of(warehouse.update_warehouse(spark, small, f"{scratch}/clean"))
+    # stop 1: the warehouse is built and the staged files are loaded, nothing merged yet
+    stopped = f"{scratch}/stopped"
+    store = TableStore(spark, f"{stopped}/tables")
+    warehouse.build_warehouse(spark, small, store)
+    landing = RawLanding(spark, small, f"{stopped}/landing")
+    landing.load(read_raw(spark, small, "stage_files"))
+    # stop 2: one table already merged before the stop
+    entity, name, _, merge = MERGES["raw_orders"]
+    stage = read_raw(spark, small, "stage_files").select("file_id", "entity", "arrived_at")
+    records = landing.loaded("raw_orders").join(stage, "file_id").select(
+        "entity", "file_id", "arrived_at", *landing.base("raw_orders").columns
+    )
+    store.publish(name, merge(store.read(name), records))
+    assert rows_of(warehouse.update_warehouse(spark, small, stopped)) == clean
