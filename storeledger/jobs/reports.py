@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeledger.jobs.warehouse import fact_order_positions, fact_orders
+from storeledger.jobs.warehouse import calendar, calendar_days, fact_order_positions, fact_orders
 from storeledger.plans import analyses, approx, core, flows, history, households, kpis, marts, staging
 from storeledger.settings import new_run_dir
 from storeledger.sources.tables import TableStore
@@ -174,3 +174,10 @@ def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_entered_orders(spark: SparkSession, folder: str) -> DataFrame:
     return flows.late_entered_orders(read_raw(spark, folder, "raw_orders"))
+
+
+def revenue_by_calendar_period(spark: SparkSession, folder: str) -> DataFrame:
+    orders = core.fact_orders(_orders(spark, folder))
+    return flows.revenue_by_calendar_period(
+        orders, fact_order_positions(spark, folder), _shops(spark, folder), calendar(spark, calendar_days(orders))
+    )

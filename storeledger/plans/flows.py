@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.columns import month_key
-from storeledger.plans.marts import class_sums, drop_off_rate, line_totals_per_order
+from storeledger.plans.marts import class_sums, drop_off_rate, line_totals_per_order, order_amounts
 from storeledger.plans.staging import FACT_ORDER_POSITIONS_SQL, sql_rounded_ratio
 
 
@@ -101,3 +101,56 @@ SELECT shop_id, month, CAST(order_rows AS BIGINT) AS order_rows, CAST(late_rows
        {sql_rounded_ratio('late_rows', 'order_rows', 4, 0, 10)} AS late_share
 FROM g
 """
+
+
+def revenue_by_calendar_period(orders: DataFrame, lines: DataFrame, shops: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Intake, net revenue and drop-off per shop and calendar period of the order date, with subtotals.
+
+    Orders meet the calendar on the yyyymmdd key of their order date and are
+    rolled up year > quarter > month; ``period_level`` names the level of a
+    row. The calendar has one row per day of a fixed span, so its size is
+    bounded and it is broadcast. NULL amounts count as 0.
+    """
+    days = F.broadcast(calendar.select(
+        F.col("dwh_date_id").alias("order_date_id"),
+        F.col("year_value").cast("int").alias("year"),
+        F.col("quarter_value").cast("int").alias("quarter"),
+        F.col("month_value").cast("int").alias("month"),
+    ))
+    rows = order_amounts(orders, lines).join(shops.select("shop_id", "shop"), "shop_id").join(days, "order_date_id")
+    level = (
+        F.when(F.grouping("month") == 0, F.lit("month"))
+        .when(F.grouping("quarter") == 0, F.lit("quarter"))
+        .otherwise(F.lit("year"))
+    )
+    return (
+        rows.rollup("shop_id", "shop", "year", "quarter", "month")
+        .agg(*class_sums(null_as_zero=True), level.alias("period_level"))
+        .where(F.grouping("year") == 0)
+        .select("shop_id", "shop", "year", "quarter", "month", "period_level",
+                "total_order_intake", "total_net_revenue", drop_off_rate())
+    )
+
+
+# Reference SQL (DuckDB): the same rollup, calendar parts taken from the order date.
+REVENUE_BY_CALENDAR_PERIOD_SQL = f"""
+WITH l AS (SELECT order_id, SUM(position_amount) AS a FROM ({FACT_ORDER_POSITIONS_SQL}) WHERE order_id IS NOT NULL
+           GROUP BY order_id),
+x AS (SELECT o.shop_id, s.shop, CAST(year(o.order_date) AS INTEGER) AS year, CAST(quarter(o.order_date) AS INTEGER) AS quarter,
+             CAST(month(o.order_date) AS INTEGER) AS month, o.sales_event, COALESCE(l.a, 0) AS a
+      FROM raw_orders o JOIN l ON o.order_id = l.order_id JOIN raw_shops s ON o.shop_id = s.shop_id
+      WHERE o.order_date IS NOT NULL),
+g AS (SELECT shop_id, shop, year, quarter, month,
+             CASE WHEN GROUPING(month) = 0 THEN 'month' WHEN GROUPING(quarter) = 0 THEN 'quarter' ELSE 'year' END
+               AS period_level,
+             GROUPING(year) AS gy,
+             CAST(SUM(CASE WHEN sales_event IN ('webshop_order', 'manual_order', 're_order') THEN a ELSE 0 END)
+                  AS DECIMAL(38,4)) AS intake,
+             CAST(SUM(CASE WHEN sales_event = 'shipped' THEN a ELSE 0 END)
+                  - SUM(CASE WHEN sales_event = 'return' THEN a ELSE 0 END)
+                  - SUM(CASE WHEN sales_event = 'credit_note' THEN a ELSE 0 END) AS DECIMAL(38,4)) AS net
+      FROM x GROUP BY ROLLUP (shop_id, shop, year, quarter, month))
+SELECT shop_id, shop, year, quarter, month, period_level, intake AS total_order_intake, net AS total_net_revenue,
+       {sql_rounded_ratio('intake - net', 'intake', 4, 4)} AS drop_off_rate
+FROM g WHERE gy = 0
+"""
