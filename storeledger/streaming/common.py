@@ -47,11 +47,19 @@ class BatchLedger:
             return self.spark.createDataFrame([], _LEDGER_SCHEMA)
 
     def is_committed(self, batch_id: int) -> bool:
-        return not self.committed().where(F.col("batch_id") == batch_id).isEmpty()
+        return not self.committed().where((F.col("batch_id") == batch_id) & ~self._is_note()).isEmpty()
 
     def last(self) -> int | None:
-        row = self.committed().agg(F.max("batch_id").alias("m")).first()
+        row = self.committed().where(~self._is_note()).agg(F.max("batch_id").alias("m")).first()
         return None if row is None else row["m"]
 
+    @staticmethod
+    def _is_note():
+        return F.coalesce(F.col("info").startswith("base:"), F.lit(False))
+
+    def record(self, batch_id: int, info: str) -> None:
+        """Append a note about a committed batch (such as a compacted snapshot)."""
+        self.commit(batch_id, info)
+
     def commit(self, batch_id: int, info: str = "") -> None:
         self.spark.createDataFrame([(batch_id, info)], _LEDGER_SCHEMA).coalesce(1).write.mode("append").json(self.path)

@@ -46,16 +46,37 @@ class KeyedTable:
         self.keys = keys
         self.ledger = BatchLedger(spark, self.root)
 
+    def _base(self) -> tuple[int, str] | None:
+        """The latest compacted snapshot: (batch id it covers, path)."""
+        done = self.ledger.committed().where(F.col("info").startswith("base:"))
+        row = done.orderBy(F.desc("batch_id")).select("batch_id", "info").first()
+        return None if row is None else (row["batch_id"], row["info"][len("base:"):])
+
     def current(self) -> DataFrame | None:
         last = self.ledger.last()
         if last is None:
             return None
         changes = self.spark.read.parquet(f"{self.root}/changes").where(F.col("batch_id") <= last)
+        base = self._base()
+        if base is not None:
+            # A snapshot replaces every change up to the batch it covers.
+            snapshot = self.spark.read.parquet(base[1]).withColumn("batch_id", F.lit(base[0]))
+            changes = snapshot.unionByName(changes.where(F.col("batch_id") > base[0]))
         cols = [c for c in changes.columns if c != "batch_id"]
         payload = F.struct(*[F.col(c) for c in cols if c not in self.keys])
         latest = changes.groupBy(*self.keys).agg(F.max_by(payload, "batch_id").alias("row"))
         return latest.select(*self.keys, *[F.col(f"row.{c}").alias(c) for c in cols if c not in self.keys]).select(*cols)
 
+    def compact(self) -> None:
+        """Write the current table as a snapshot, so later reads skip the changes it covers."""
+        last = self.ledger.last()
+        table = self.current()
+        if table is None:
+            return
+        path = f"{self.root}/base/covers={last}"
+        table.write.mode("overwrite").parquet(path)
+        self.ledger.record(last, f"base:{path}")
+
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Record the changed rows of a micro-batch and commit it; a committed batch is skipped."""
         if self.ledger.is_committed(batch_id):

@@ -60,3 +60,15 @@ def test_stage_files_load_exactly_once(spark, medium, scratch):
     validation = ingest.stage_file_validation(spark, medium).select("file_id", "entity", "records")
     assert rows_of(first) == rows_of(validation)
     assert rows_of(again) == rows_of(first)
+
+
+def test_compacted_table_reads_the_same(spark, medium, scratch):
+    orders = read_raw(spark, medium, "raw_orders")
+    src, root = f"{scratch}/orders", f"{scratch}/run"
+    _write_files(orders.where(F.col("order_id") % 2 == 0), src, 2)
+    streams.maintain_latest_order_status(spark, src, root, max_files=1)
+    table = streams.KeyedTable(spark, f"{root}/latest_order_status", ["order_id"])
+    table.compact()
+    _write_files(orders.where((F.col("order_id") % 2 != 0) | F.col("order_id").isNull()), src, 2)
+    status = streams.maintain_latest_order_status(spark, src, root, max_files=1)
+    assert rows_of(status) == rows_of(reports.latest_order_status(spark, medium))
