@@ -29,9 +29,8 @@ def check_price_not_negative(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All checks in one report. The rows are computed once and returned from memory."""
-    report = quality.quality_report(read_all_raw(spark, folder))
-    return spark.createDataFrame(report.collect(), report.schema)
+    """All 49 source checks in one report, with ``passed`` per check."""
+    return quality.quality_report(read_all_raw(spark, folder))
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:

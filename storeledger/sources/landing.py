@@ -124,7 +124,7 @@ class RawLanding:
         batch = batch or f"b{seq:020d}"
         files = f"{self.root}/_files/{batch}-{uuid.uuid4().hex[:8]}"
         new.select("file_id", "entity").write.mode("errorifexists").parquet(files)
-        typed = self.typed_batch(new, f"{self.root}/_parsed/{batch}")
+        typed = self.typed_batch(new, f"{self.root}/_parsed/{batch}-{uuid.uuid4().hex[:8]}")
         written = {table: f"{self.root}/{table}/{batch}-{uuid.uuid4().hex[:8]}" for table in typed}
         # The five tables are written by concurrent jobs; nothing is visible before the commit below.
         with ThreadPoolExecutor(max_workers=len(typed)) as pool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +31,11 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
 class BatchLedger:
     """Append-only record of micro-batches whose effects are committed.
 
-    ``foreachBatch`` may run a batch again after a failure; a batch whose id
-    is recorded here is skipped, and a batch that failed before its record
-    was written is redone from scratch, because everything it wrote before
-    goes to folders named by its id and is overwritten.
+    ``foreachBatch`` may run a batch again after a failure. A batch writes
+    into a fresh attempt folder and commits by recording the attempt here;
+    readers use committed attempts only, so the leftovers of a failed
+    attempt are never read, and a batch already recorded is skipped.
+    Nothing is overwritten or deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -57,6 +59,22 @@ class BatchLedger:
     def _is_note():
         return F.coalesce(F.col("info").startswith("base:"), F.lit(False))
 
+    @staticmethod
+    def new_attempt() -> str:
+        return f"a{uuid.uuid4().hex}"
+
+    def commit_attempt(self, batch_id: int, attempt: str) -> None:
+        self.commit(batch_id, f"attempt:{attempt}")
+
+    def attempts(self) -> DataFrame:
+        """(batch_id, attempt) of every committed batch."""
+        done = self.committed().where(F.col("info").startswith("attempt:"))
+        return done.select("batch_id", F.regexp_extract("info", "^attempt:(.*)$", 1).alias("attempt"))
+
+    def attempt_of(self, batch_id: int) -> str | None:
+        row = self.attempts().where(F.col("batch_id") == batch_id).first()
+        return None if row is None else row["attempt"]
+
     def record(self, batch_id: int, info: str) -> None:
         """Append a note about a committed batch (such as a compacted snapshot)."""
         self.commit(batch_id, info)

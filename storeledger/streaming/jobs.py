@@ -56,7 +56,9 @@ class KeyedTable:
         last = self.ledger.last()
         if last is None:
             return None
-        changes = self.spark.read.parquet(f"{self.root}/changes").where(F.col("batch_id") <= last)
+        done = self.ledger.attempts().where(F.col("batch_id") <= last)
+        changes = self.spark.read.parquet(f"{self.root}/changes").join(done, ["batch_id", "attempt"], "left_semi")
+        changes = changes.drop("attempt")
         base = self._base()
         if base is not None:
             # A snapshot replaces every change up to the batch it covers.
@@ -73,16 +75,17 @@ class KeyedTable:
         table = self.current()
         if table is None:
             return
-        path = f"{self.root}/base/covers={last}"
-        table.write.mode("overwrite").parquet(path)
+        path = f"{self.root}/base/snapshot-{last}-{self.ledger.new_attempt()}"
+        table.write.parquet(path)
         self.ledger.record(last, f"base:{path}")
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Record the changed rows of a micro-batch and commit it; a committed batch is skipped."""
         if self.ledger.is_committed(batch_id):
             return
-        changed.write.mode("overwrite").parquet(f"{self.root}/changes/batch_id={batch_id}")
-        self.ledger.commit(batch_id)
+        attempt = self.ledger.new_attempt()
+        changed.write.parquet(f"{self.root}/changes/batch_id={batch_id}/attempt={attempt}")
+        self.ledger.commit_attempt(batch_id, attempt)
 
 
 def _run_update(aggregated: DataFrame, table: KeyedTable, checkpoint: str) -> None:
@@ -167,27 +170,33 @@ def maintain_shop_revenue(spark: SparkSession, orders_path: str, lines_path: str
     def apply(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch_id):
             return
+        attempt = ledger.new_attempt()
         bucket = F.pmod(F.xxhash64("order_id"), F.lit(SEEN_BUCKETS)).alias("bucket")
-        batch.select("*", bucket).write.mode("overwrite").partitionBy("bucket").parquet(f"{seen_root}/batch_id={batch_id}")
-        delta = spark.read.parquet(f"{seen_root}/batch_id={batch_id}")
+        delta_path = f"{seen_root}/batch_id={batch_id}/attempt={attempt}"
+        batch.select("*", bucket).write.partitionBy("bucket").parquet(delta_path)
+        delta = spark.read.parquet(delta_path)
         last = ledger.last()
         d_orders, d_lines = delta.where(F.col("kind") == "o"), delta.where(F.col("kind") == "l")
         parts = [marts.revenue_contributions(d_orders.drop("bucket"), d_lines.drop("bucket"), shops)]
         if last is not None:
             # Only buckets this batch touches can hold partners of its rows; at most SEEN_BUCKETS values.
             touched = [r["bucket"] for r in delta.select("bucket").distinct().collect()]
-            prior = spark.read.parquet(seen_root).where((F.col("batch_id") <= last) & F.col("bucket").isin(touched))
+            done = ledger.attempts().where(F.col("batch_id") <= last)
+            prior = (
+                spark.read.parquet(seen_root).where(F.col("bucket").isin(touched))
+                .join(done, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+            )
             p_orders, p_lines = prior.where(F.col("kind") == "o"), prior.where(F.col("kind") == "l")
             p_lines_hit = p_lines.join(d_orders.select("order_id", "bucket").distinct(), ["bucket", "order_id"], "left_semi")
             p_orders_hit = p_orders.join(d_lines.select("order_id", "bucket").distinct(), ["bucket", "order_id"], "left_semi")
             cols = [c for c in delta.columns if c != "bucket"]
             parts += [
-                spark.read.parquet(f"{state_root}/batch_id={last}"),
+                spark.read.parquet(f"{state_root}/{last}-{ledger.attempt_of(last)}"),
                 marts.revenue_contributions(d_orders.select(*cols), p_lines_hit.select(*cols), shops),
                 marts.revenue_contributions(p_orders_hit.select(*cols), d_lines.select(*cols), shops),
             ]
-        marts.add_contributions(*parts).write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
-        ledger.commit(batch_id)
+        marts.add_contributions(*parts).write.parquet(f"{state_root}/{batch_id}-{attempt}")
+        ledger.commit_attempt(batch_id, attempt)
 
     query = (
         orders.unionByName(lines).writeStream.foreachBatch(apply)
@@ -199,7 +208,7 @@ def maintain_shop_revenue(spark: SparkSession, orders_path: str, lines_path: str
     last = ledger.last()
     if last is None:
         return marts.finish_revenue(marts.revenue_contributions(orders.limit(0), lines.limit(0), shops))
-    return marts.finish_revenue(spark.read.parquet(f"{state_root}/batch_id={last}"))
+    return marts.finish_revenue(spark.read.parquet(f"{state_root}/{last}-{ledger.attempt_of(last)}"))
 
 
 def stream_stage_loads(spark: SparkSession, folder: str, stage_path: str, root: str,
