@@ -152,10 +152,15 @@ def maintain_latest_order_status(spark: SparkSession, orders_path: str, root: st
 
 def maintain_shop_revenue(spark: SparkSession, orders_path: str, lines_path: str, shops: DataFrame, root: str,
                           max_files: int | None = None) -> DataFrame:
-    """The revenue mart kept current while order rows and order lines arrive as two streams."""
+    """The revenue mart kept current while order rows and order lines arrive as two streams.
+
+    Every micro-batch stores the per-group contributions and the finished
+    mart under its committed attempt; the latest committed mart is returned.
+    """
     ledger = BatchLedger(spark, f"{root}/shop_revenue")
     seen_root = f"{root}/shop_revenue/seen"
     state_root = f"{root}/shop_revenue/state"
+    mart_root = f"{root}/shop_revenue/mart"
     amount = "decimal(26,4)"
     orders = stream_parquet(spark, orders_path, max_files).select(
         F.lit("o").alias("kind"), "order_id", "sales_event", "order_date", "delivery_date", "shop_id",
@@ -196,6 +201,8 @@ def maintain_shop_revenue(spark: SparkSession, orders_path: str, lines_path: str
                 marts.revenue_contributions(p_orders_hit.select(*cols), d_lines.select(*cols), shops),
             ]
         marts.add_contributions(*parts).write.parquet(f"{state_root}/{batch_id}-{attempt}")
+        state = spark.read.parquet(f"{state_root}/{batch_id}-{attempt}")
+        marts.finish_revenue(state).write.parquet(f"{mart_root}/{batch_id}-{attempt}")
         ledger.commit_attempt(batch_id, attempt)
 
     query = (
@@ -208,7 +215,7 @@ def maintain_shop_revenue(spark: SparkSession, orders_path: str, lines_path: str
     last = ledger.last()
     if last is None:
         return marts.finish_revenue(marts.revenue_contributions(orders.limit(0), lines.limit(0), shops))
-    return marts.finish_revenue(spark.read.parquet(f"{state_root}/{last}-{ledger.attempt_of(last)}"))
+    return marts.sort_revenue_mart(spark.read.parquet(f"{mart_root}/{last}-{ledger.attempt_of(last)}"))
 
 
 def stream_stage_loads(spark: SparkSession, folder: str, stage_path: str, root: str,
