@@ -10,6 +10,7 @@ than re-running its lineage.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,9 +144,23 @@ def build_warehouse(spark: SparkSession, folder: str, store: TableStore) -> Data
         "f_order_positions": core.fact_order_positions(stg["order_positions"]),
     })
     orders, lines, shops = core_tables["f_orders"], core_tables["f_order_positions"], core_tables["d_shops"]
+    return _publish_marts(store, orders, lines, store.publish(REVENUE_PARTS, marts.revenue_contributions(
+        orders, lines, shops), note=_basis(store)))
+
+
+REVENUE_PARTS = "rep_order_shop_revenue_parts"
+_BASIS_TABLES = ("f_orders", "f_order_positions", "d_shops")
+
+
+def _basis(store: TableStore) -> str:
+    """The versions of the facts and shops that a stored revenue state was computed from."""
+    return json.dumps({name: store.current_version(name) for name in _BASIS_TABLES})
+
+
+def _publish_marts(store: TableStore, orders: DataFrame, lines: DataFrame, parts: DataFrame) -> DataFrame:
     mart_tables = store.publish_many({
         "rep_customer_retention": marts.customer_retention(orders),
-        "rep_order_shop_revenue": marts.shop_revenue(orders, lines, shops),
+        "rep_order_shop_revenue": marts.finish_revenue(parts),
     })
     return marts.sort_revenue_mart(mart_tables["rep_order_shop_revenue"])
 
@@ -163,10 +178,13 @@ def update_warehouse(spark: SparkSession, folder: str, root: str) -> DataFrame:
     loaded once into the raw tables; files loaded but not yet merged are
     merged into the customer, product, order and order-line tables by
     high-water mark and upsert; the shop dimension is rebuilt from the
-    widened raw shops and both marts from the updated facts. A stop at any
-    point is safe: loads commit per run, a table merged twice stays the same
-    because its mark already covers the files, and the ledger of merged
-    files is written last.
+    widened raw shops. The revenue mart is kept in additive form: only the
+    orders touched by the merged files (or by changed shop rows) are
+    recomputed, their old contributions taken out and the new ones added;
+    the retention mart is rebuilt. A stop at any point is safe: loads commit
+    per run, a table merged twice stays the same because its mark already
+    covers the files, the revenue state names the table versions it was
+    computed from, and the ledger of merged files is written last.
     """
     from storeledger.jobs.incremental import MERGES
     from storeledger.sources.landing import RawLanding
@@ -193,19 +211,51 @@ def update_warehouse(spark: SparkSession, folder: str, root: str) -> DataFrame:
         )
         updates[name] = merge(store.read(name), records)
     updates["d_shops"] = core.dim_shop(staging.stg_shops(landing.table("raw_shops")))
+    basis = json.loads(store.current_note(REVENUE_PARTS))
+    old_orders, old_lines, old_shops = (spark.read.parquet(basis[name]) for name in _BASIS_TABLES)
     current = store.publish_many(updates)
     orders = current.get("f_orders", store.read("f_orders"))
     lines = current.get("f_order_positions", store.read("f_order_positions"))
-    mart_tables = store.publish_many({
-        "rep_customer_retention": marts.customer_retention(orders),
-        "rep_order_shop_revenue": marts.shop_revenue(orders, lines, current["d_shops"]),
-    })
-    mart = mart_tables["rep_order_shop_revenue"]
+    shops = current["d_shops"]
+    # Only orders touched by pending records or by changed shop rows can change the revenue
+    # mart; their old contributions are taken out and their new ones added.
+    touched = _touched_orders(landing, pending, old_lines, old_orders, orders, old_shops, shops)
+    parts = marts.live_groups(marts.add_contributions(
+        store.read(REVENUE_PARTS),
+        marts.negate_contributions(marts.revenue_contributions(
+            old_orders.join(touched, "order_id", "left_semi"), old_lines.join(touched, "order_id", "left_semi"), old_shops)),
+        marts.revenue_contributions(
+            orders.join(touched, "order_id", "left_semi"), lines.join(touched, "order_id", "left_semi"), shops),
+    ))
+    mart = _publish_marts(store, orders, lines, store.publish(REVENUE_PARTS, parts, note=_basis(store)))
     done = pending.select("file_id")
     if merged_before is not None:
         done = merged_before.unionByName(done)
     store.publish("merged_files", done.distinct())
-    return marts.sort_revenue_mart(mart)
+    return mart
+
+
+def _touched_orders(landing, pending, old_lines, old_orders, orders, old_shops, shops) -> DataFrame:
+    """Distinct order ids whose order rows, lines or shop rows may differ after the merge."""
+    ids = []
+    for table, key in (("raw_orders", None), ("raw_order_positions", "order_pos_id")):
+        loaded = landing.loaded(table)
+        if loaded is None:
+            continue
+        records = loaded.join(pending.select("file_id"), "file_id", "left_semi")
+        ids.append(records.select("order_id"))
+        if key:
+            ids.append(old_lines.join(records.select(key).where(F.col(key).isNotNull()), key, "left_semi").select("order_id"))
+    shop_cols = ["shop_id", "shop", "platform"]
+    changed = old_shops.select(*shop_cols).exceptAll(shops.select(*shop_cols)).unionByName(
+        shops.select(*shop_cols).exceptAll(old_shops.select(*shop_cols))
+    ).select("shop_id").where(F.col("shop_id").isNotNull())
+    for frame in (old_orders, orders):
+        ids.append(frame.join(changed, "shop_id", "left_semi").select("order_id"))
+    out = ids[0]
+    for frame in ids[1:]:
+        out = out.unionByName(frame)
+    return out.where(F.col("order_id").isNotNull()).distinct()
 
 
 def incremental_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -315,6 +315,17 @@ def add_contributions(*parts: DataFrame) -> DataFrame:
     )
 
 
+def negate_contributions(contributions: DataFrame) -> DataFrame:
+    """Contributions with every sum and count negated, to take a piece out of a total."""
+    return contributions.select(*REVENUE_GROUP, *[(-F.col(c)).alias(c) for c in CONTRIBUTION_COLUMNS])
+
+
+def live_groups(contributions: DataFrame) -> DataFrame:
+    """Groups that still hold at least one order-line pair (every pair counts in three or four classes)."""
+    pairs = sum((F.col(f"n_{c}") for c in _CLASSES), F.lit(0))
+    return contributions.where(pairs > 0)
+
+
 def finish_revenue(contributions: DataFrame) -> DataFrame:
     """The revenue mart from contributions: a class sum is NULL when it saw no non-NULL amount."""
 

@@ -61,6 +61,15 @@ class TableStore:
         top = log.orderBy(F.desc("seq")).select("version").limit(1).collect()
         return top[0]["version"] if top else None
 
+    def current_note(self, name: str) -> str | None:
+        """The note recorded with the current version of ``name``."""
+        try:
+            log = self.spark.read.schema(_LOG_SCHEMA).json(self._log(name))
+        except Exception:
+            return None
+        top = log.orderBy(F.desc("seq")).select("note").limit(1).collect()
+        return top[0]["note"] if top else None
+
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 

@@ -1,5 +1,6 @@
 """Type 2 histories merged batch by batch, and the daily warehouse run against its parts."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from storeledger.jobs import incremental, warehouse
@@ -21,7 +22,9 @@ def test_history_merge_equals_full_rebuild(spark, medium):
     assert per_key.where(F.col("current") != 1).count() == 0
 
 
-def test_daily_run_equals_its_parts(spark, medium, scratch):
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_daily_run_equals_its_parts(spark, data_root, folder_name, scratch):
+    medium = f"{data_root}/{folder_name}"
     got = warehouse.update_warehouse(spark, medium, scratch)
     stage = read_raw(spark, medium, "stage_files")
     facts = {}
