@@ -144,23 +144,27 @@ def build_warehouse(spark: SparkSession, folder: str, store: TableStore) -> Data
         "f_order_positions": core.fact_order_positions(stg["order_positions"]),
     })
     orders, lines, shops = core_tables["f_orders"], core_tables["f_order_positions"], core_tables["d_shops"]
-    return _publish_marts(store, orders, lines, store.publish(REVENUE_PARTS, marts.revenue_contributions(
-        orders, lines, shops), note=_basis(store)))
+    parts = store.publish_many({
+        REVENUE_PARTS: marts.revenue_contributions(orders, lines, shops),
+        RETENTION_PARTS: marts.retention_contributions(orders),
+    }, note=_basis(store))
+    return _publish_marts(store, parts)
 
 
 REVENUE_PARTS = "rep_order_shop_revenue_parts"
+RETENTION_PARTS = "rep_customer_retention_parts"
 _BASIS_TABLES = ("f_orders", "f_order_positions", "d_shops")
 
 
 def _basis(store: TableStore) -> str:
-    """The versions of the facts and shops that a stored revenue state was computed from."""
+    """The versions of the facts and shops that a stored mart state was computed from."""
     return json.dumps({name: store.current_version(name) for name in _BASIS_TABLES})
 
 
-def _publish_marts(store: TableStore, orders: DataFrame, lines: DataFrame, parts: DataFrame) -> DataFrame:
+def _publish_marts(store: TableStore, parts: dict[str, DataFrame]) -> DataFrame:
     mart_tables = store.publish_many({
-        "rep_customer_retention": marts.customer_retention(orders),
-        "rep_order_shop_revenue": marts.finish_revenue(parts),
+        "rep_customer_retention": marts.finish_retention(parts[RETENTION_PARTS]),
+        "rep_order_shop_revenue": marts.finish_revenue(parts[REVENUE_PARTS]),
     })
     return marts.sort_revenue_mart(mart_tables["rep_order_shop_revenue"])
 
@@ -178,12 +182,12 @@ def update_warehouse(spark: SparkSession, folder: str, root: str) -> DataFrame:
     loaded once into the raw tables; files loaded but not yet merged are
     merged into the customer, product, order and order-line tables by
     high-water mark and upsert; the shop dimension is rebuilt from the
-    widened raw shops. The revenue mart is kept in additive form: only the
-    orders touched by the merged files (or by changed shop rows) are
-    recomputed, their old contributions taken out and the new ones added;
-    the retention mart is rebuilt. A stop at any point is safe: loads commit
+    widened raw shops. Both marts are kept in additive form: only the orders
+    touched by the merged files (or by changed shop rows), and only their
+    customers, are recomputed, their old contributions taken out and the new
+    ones added. A stop at any point is safe: loads commit
     per run, a table merged twice stays the same because its mark already
-    covers the files, the revenue state names the table versions it was
+    covers the files, each mart state names the table versions it was
     computed from, and the ledger of merged files is written last.
     """
     from storeledger.jobs.incremental import MERGES
@@ -211,23 +215,34 @@ def update_warehouse(spark: SparkSession, folder: str, root: str) -> DataFrame:
         )
         updates[name] = merge(store.read(name), records)
     updates["d_shops"] = core.dim_shop(staging.stg_shops(landing.table("raw_shops")))
-    basis = json.loads(store.current_note(REVENUE_PARTS))
-    old_orders, old_lines, old_shops = (spark.read.parquet(basis[name]) for name in _BASIS_TABLES)
+    revenue_basis = json.loads(store.current_note(REVENUE_PARTS))
+    retention_basis = json.loads(store.current_note(RETENTION_PARTS))
+    old_orders, old_lines, old_shops = (spark.read.parquet(revenue_basis[name]) for name in _BASIS_TABLES)
     current = store.publish_many(updates)
     orders = current.get("f_orders", store.read("f_orders"))
     lines = current.get("f_order_positions", store.read("f_order_positions"))
     shops = current["d_shops"]
     # Only orders touched by pending records or by changed shop rows can change the revenue
-    # mart; their old contributions are taken out and their new ones added.
+    # mart, and only their customers the retention mart; old contributions are taken out and
+    # new ones added.
     touched = _touched_orders(landing, pending, old_lines, old_orders, orders, old_shops, shops)
-    parts = marts.live_groups(marts.add_contributions(
+    revenue = marts.live_groups(marts.add_contributions(
         store.read(REVENUE_PARTS),
         marts.negate_contributions(marts.revenue_contributions(
             old_orders.join(touched, "order_id", "left_semi"), old_lines.join(touched, "order_id", "left_semi"), old_shops)),
         marts.revenue_contributions(
             orders.join(touched, "order_id", "left_semi"), lines.join(touched, "order_id", "left_semi"), shops),
     ))
-    mart = _publish_marts(store, orders, lines, store.publish(REVENUE_PARTS, parts, note=_basis(store)))
+    orders_before = spark.read.parquet(retention_basis["f_orders"])
+    customers = _touched_customers(landing, pending, orders_before)
+    retention = marts.add_retention(
+        store.read(RETENTION_PARTS),
+        marts.retention_contributions(_of_customers(orders_before, customers)),
+        marts.retention_contributions(_of_customers(orders, customers)),
+        signs=[1, -1, 1],
+    )
+    parts = store.publish_many({REVENUE_PARTS: revenue, RETENTION_PARTS: retention}, note=_basis(store))
+    mart = _publish_marts(store, parts)
     done = pending.select("file_id")
     if merged_before is not None:
         done = merged_before.unionByName(done)
@@ -235,6 +250,22 @@ def update_warehouse(spark: SparkSession, folder: str, root: str) -> DataFrame:
     return mart
 
 
+def _of_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Order rows of the given customers; a NULL in ``customers`` selects the rows without a customer."""
+    o, c = orders.alias("o"), customers.alias("c")
+    return o.join(c, F.col("o.customer_id").eqNullSafe(F.col("c.customer_id")), "left_semi")
+
+
+def _touched_customers(landing, pending, orders_before: DataFrame) -> DataFrame:
+    """Customers (NULL included) of pending order records and of the stored rows those records may replace."""
+    loaded = landing.loaded("raw_orders")
+    if loaded is None:
+        return orders_before.select("customer_id").limit(0)
+    records = loaded.join(pending.select("file_id"), "file_id", "left_semi")
+    replaced = orders_before.join(records.select("order_id").where(F.col("order_id").isNotNull()), "order_id", "left_semi")
+    return records.select("customer_id").unionByName(replaced.select("customer_id")).distinct()
+
+
 def _touched_orders(landing, pending, old_lines, old_orders, orders, old_shops, shops) -> DataFrame:
     """Distinct order ids whose order rows, lines or shop rows may differ after the merge."""
     ids = []

@@ -162,6 +162,65 @@ def customer_retention(orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     ).orderBy(*[F.asc_nulls_last(k) for k in keys], F.asc_nulls_last("date"))
 
 
+RETENTION_PARTS = ["date", "new_customers", "total_customers", "returning_customers", "order_rows"]
+
+
+def retention_contributions(orders: DataFrame) -> DataFrame:
+    """Retention counts per order day plus the day's order rows, additive over disjoint sets of customers.
+
+    Each customer's days are judged against that customer's own first day,
+    so counts of disjoint customer sets (the NULL customer being one set) add
+    up to the counts of their union; ``order_rows`` keeps days that only
+    rows of unknown customers have.
+    """
+    day = F.to_date("order_date").alias("day")
+    per_customer = (
+        orders.select("customer_id", day)
+        .groupBy("customer_id")
+        .agg(F.collect_set("day").alias("days"), F.max(F.col("day").isNull()).alias("null_day"))
+    )
+    rows_per_day = orders.groupBy(F.to_date("order_date").alias("date")).agg(F.count(F.lit(1)).alias("order_rows"))
+    days = F.when(F.col("null_day"), F.concat("days", F.array(F.lit(None).cast("date")))).otherwise(F.col("days"))
+    exploded = per_customer.select("customer_id", F.array_min("days").alias("first_day"), F.explode(days).alias("date"))
+    known = F.col("customer_id").isNotNull()
+    counts = exploded.groupBy("date").agg(
+        F.count_if(known & (F.col("date") == F.col("first_day"))).alias("new_customers"),
+        F.count("customer_id").alias("total_customers"),
+        F.count_if(known & (F.col("date") > F.col("first_day"))).alias("returning_customers"),
+    )
+    c, r = counts.alias("c"), rows_per_day.alias("r")
+    return c.join(r, F.col("c.date").eqNullSafe(F.col("r.date")), "full").select(
+        F.coalesce(F.col("c.date"), F.col("r.date")).alias("date"),
+        *[F.coalesce(F.col(f"c.{n}"), F.lit(0)).cast("bigint").alias(n) for n in RETENTION_PARTS[1:4]],
+        F.coalesce(F.col("r.order_rows"), F.lit(0)).cast("bigint").alias("order_rows"),
+    )
+
+
+def add_retention(*parts: DataFrame, signs: Sequence[int] | None = None) -> DataFrame:
+    """Sum retention contributions day by day; ``signs`` of -1 take a part out."""
+    signs = signs or [1] * len(parts)
+    union = None
+    for part, sign in zip(parts, signs):
+        signed = part.select("date", *[(F.col(c) * sign).alias(c) for c in RETENTION_PARTS[1:]])
+        union = signed if union is None else union.unionByName(signed)
+    return union.groupBy("date").agg(*[F.sum(c).cast("bigint").alias(c) for c in RETENTION_PARTS[1:]]).where(
+        F.col("order_rows") > 0
+    )
+
+
+def finish_retention(parts: DataFrame) -> DataFrame:
+    """The retention mart from its contributions."""
+
+    def share(c):
+        return rounded_ratio(c, "total_customers", 2, precision=10, operand_type="decimal(20,0)")
+
+    return parts.select(
+        "date", "new_customers", "total_customers", "returning_customers",
+        share("new_customers").alias("new_customer_share"),
+        share("returning_customers").alias("returning_customer_share"),
+    ).orderBy(F.asc_nulls_last("date"))
+
+
 def cohort_retention(orders: DataFrame, customer_ids: Sequence[str]) -> DataFrame:
     """:func:`customer_retention` over the listed customers' dated orders only."""
     rows = orders.where(F.col("customer_id").isin(*customer_ids) & F.col("order_date").isNotNull())

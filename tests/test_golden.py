@@ -159,3 +159,16 @@ def test_calendar_covers_the_orders(spark, small):
     orders = raw_frame(spark, small, "raw_orders", [dict(order_id=1, order_date=dt.datetime(2070, 1, 1), created_at=ts(1))])
     assert calendar_days(orders) == (dt.date(2070, 1, 1) - dt.date(1990, 1, 1)).days + 1
     assert calendar_days(spark.read.parquet(f"{small}/raw_orders.parquet")) == 25550
+
+
+def test_retention_contributions_add_up(shop_case, spark, medium):
+    raw_orders, _, _ = shop_case
+    orders = staging.stg_orders(raw_orders)
+    whole = marts.finish_retention(marts.add_retention(marts.retention_contributions(orders)))
+    assert [tuple(r) for r in whole.collect()] == [tuple(r) for r in marts.customer_retention(orders).collect()]
+    real = staging.stg_orders(spark.read.parquet(f"{medium}/raw_orders.parquet"))
+    first = real.where(F.col("customer_id") < "st-100000900")
+    rest = real.where(~(F.col("customer_id") < "st-100000900") | F.col("customer_id").isNull())
+    summed = marts.finish_retention(marts.add_retention(
+        marts.retention_contributions(first), marts.retention_contributions(rest)))
+    assert sorted(map(tuple, summed.collect()), key=str) == sorted(map(tuple, marts.customer_retention(real).collect()), key=str)

@@ -7,6 +7,7 @@ from storeledger.jobs import incremental, warehouse
 from storeledger.plans import history, marts, staging
 from storeledger.sources.landing import RawLanding
 from storeledger.sources.raw import read_raw
+from storeledger.sources.tables import TableStore
 
 from helpers import rows_of
 
@@ -35,6 +36,8 @@ def test_daily_run_equals_its_parts(spark, data_root, folder_name, scratch):
     shops = staging.stg_shops(RawLanding(spark, medium, f"{scratch}/landing").table("raw_shops"))
     want = marts.shop_revenue(facts["raw_orders"], facts["raw_order_positions"], shops)
     assert rows_of(got) == rows_of(want)
+    stored = TableStore(spark, f"{scratch}/tables").read("rep_customer_retention")
+    assert rows_of(stored) == rows_of(marts.customer_retention(facts["raw_orders"]))
 
 
 def test_product_history_merge_equals_full_rebuild(spark, medium):
@@ -47,7 +50,6 @@ def test_product_history_merge_equals_full_rebuild(spark, medium):
 
 def test_daily_run_restarted_after_a_stop(spark, small, scratch):
     from storeledger.jobs.incremental import MERGES
-    from storeledger.sources.tables import TableStore
 
     clean = rows_of(warehouse.update_warehouse(spark, small, f"{scratch}/clean"))
     # stop 1: the warehouse is built and the staged files are loaded, nothing merged yet
