@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeledger.plans.marts import customer_retention
+from storeledger.plans.marts import CUSTOMER_RETENTION_SQL, customer_retention
 
 
 def approx_retention_counts(orders: DataFrame) -> DataFrame:
@@ -87,3 +87,11 @@ def approx_top_products(raw_lines: DataFrame, k: int = 20, counters: int = 2048)
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "product_id", F.col("est_lines").cast("bigint"),
     )
+
+
+# Reference SQL (DuckDB): the exact counts the estimates above return.
+APPROX_RETENTION_COUNTS_SQL = f"""
+SELECT date, CAST(total_customers AS DOUBLE) AS total_customers, CAST(new_customers AS DOUBLE) AS new_customers,
+       CAST(returning_customers AS DOUBLE) AS returning_customers
+FROM ({CUSTOMER_RETENTION_SQL})
+"""
