@@ -100,24 +100,11 @@ def shop_revenue(orders: DataFrame, lines: DataFrame, shops: DataFrame) -> DataF
 
     Groups are the raw order and delivery timestamps with the shop's id, name
     and platform, so two times on one day give two rows with equal day keys.
-    Rows are ordered by order_date_id and shop, NULLs last.
+    Line amounts are summed per order before the join (see
+    :func:`revenue_contributions`). Rows are ordered by order_date_id and
+    shop, NULLs last.
     """
-    grouped = (
-        order_amounts(orders, lines)
-        .join(shops.select("shop_id", "shop", "platform"), "shop_id")
-        .groupBy("order_date", "delivery_date", "shop_id", "shop", "platform")
-        .agg(*class_sums())
-    )
-    report = (
-        grouped.select(
-            date_key("order_date").alias("order_date_id"),
-            date_key("delivery_date").alias("delivery_date_id"),
-            "shop_id", "shop", "platform", "total_order_intake", "total_net_revenue",
-            days_between("order_date", "delivery_date").cast("int").alias("shipping_lag_days"),
-            drop_off_rate(),
-        )
-    )
-    return sort_revenue_mart(report)
+    return finish_revenue(revenue_contributions(orders, lines, shops))
 
 
 def sort_revenue_mart(mart: DataFrame) -> DataFrame:
