@@ -172,3 +172,24 @@ def test_retention_contributions_add_up(shop_case, spark, medium):
     summed = marts.finish_retention(marts.add_retention(
         marts.retention_contributions(first), marts.retention_contributions(rest)))
     assert sorted(map(tuple, summed.collect()), key=str) == sorted(map(tuple, marts.customer_retention(real).collect()), key=str)
+
+
+def test_empty_target_keeps_every_record(spark, small):
+    target = core.fact_orders(staging.stg_orders(raw_frame(spark, small, "raw_orders", [])))
+    source = raw_frame(spark, small, "raw_orders", [
+        dict(order_id=k, updated_at=None if d is None else ts(d), created_at=ts(1)) for k, d in [(1, 3), (2, None)]
+    ])
+    records = source.select(F.lit("orders").alias("entity"), F.lit(1).cast("bigint").alias("file_id"),
+                            F.lit(ts(10)).cast("timestamp_ntz").alias("arrived_at"), "*")
+    got = sorted(r.order_id for r in merge_orders(target, records).collect())
+    assert got == [1, 2]
+
+
+def test_calendar_exact_period_ends(spark):
+    cal = core.dim_date(spark, start="2012-12-31", days=1, run_ts=dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc),
+                        user="etl", role="analyst", exact_period_ends=True)
+    row = cal.first()
+    eod = dt.time(23, 59, 59)
+    assert row.quarter_end_date == dt.datetime.combine(dt.date(2012, 12, 31), eod)
+    assert row.year_end_date == dt.datetime.combine(dt.date(2012, 12, 31), eod)
+    assert row.days_in_quarter == 92 and row.days_in_year == 366
