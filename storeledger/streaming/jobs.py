@@ -88,7 +88,8 @@ class KeyedTable:
         self.ledger.commit_attempt(batch_id, attempt)
 
 
-def _run_update(aggregated: DataFrame, table: KeyedTable, checkpoint: str) -> None:
+def _run_update(aggregated: DataFrame, table: KeyedTable, checkpoint: str) -> DataFrame:
+    """Run the streaming aggregate over all available input and return the stored table (empty if none)."""
     query = (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: table.upsert(df, batch_id))
@@ -97,6 +98,8 @@ def _run_update(aggregated: DataFrame, table: KeyedTable, checkpoint: str) -> No
         .start()
     )
     query.awaitTermination()
+    current = table.current()
+    return current if current is not None else table.spark.createDataFrame([], aggregated.schema)
 
 
 def maintain_orders_by_event(spark: SparkSession, orders_path: str, root: str, max_files: int | None = None) -> DataFrame:
@@ -105,8 +108,7 @@ def maintain_orders_by_event(spark: SparkSession, orders_path: str, root: str, m
     counts = stream_parquet(spark, orders_path, max_files).groupBy("sales_event").agg(
         F.count(F.lit(1)).alias("order_count")
     )
-    _run_update(counts, table, f"{root}/checkpoints/orders_by_event")
-    return table.current()
+    return _run_update(counts, table, f"{root}/checkpoints/orders_by_event")
 
 
 def maintain_daily_delivered_revenue(spark: SparkSession, orders_path: str, root: str,
@@ -119,8 +121,7 @@ def maintain_daily_delivered_revenue(spark: SparkSession, orders_path: str, root
         .groupBy(F.to_date("delivery_date").alias("date"))
         .agg(F.count("order_id").alias("shipped_orders"), F.sum("total_amount").cast("decimal(24,2)").alias("revenue"))
     )
-    _run_update(daily, table, f"{root}/checkpoints/daily_delivered_revenue")
-    return table.current()
+    return _run_update(daily, table, f"{root}/checkpoints/daily_delivered_revenue")
 
 
 # Hash buckets of order_id for the rows the revenue stream has seen.
@@ -146,8 +147,7 @@ def maintain_latest_order_status(spark: SparkSession, orders_path: str, root: st
         F.min_by(payload, recency_order(rows, "updated_at", tiebreak)).alias("row"),
         F.count(F.lit(1)).alias("status_rows"),
     ).select("order_id", *[F.col(f"row.{c}").alias(c) for c in STATUS_COLUMNS[1:]], "status_rows")
-    _run_update(latest, table, f"{root}/checkpoints/latest_order_status")
-    return table.current()
+    return _run_update(latest, table, f"{root}/checkpoints/latest_order_status")
 
 
 def maintain_shop_revenue(spark: SparkSession, orders_path: str, lines_path: str, shops: DataFrame, root: str,

@@ -72,3 +72,11 @@ def test_compacted_table_reads_the_same(spark, medium, scratch):
     _write_files(orders.where((F.col("order_id") % 2 != 0) | F.col("order_id").isNull()), src, 2)
     status = streams.maintain_latest_order_status(spark, src, root, max_files=1)
     assert rows_of(status) == rows_of(reports.latest_order_status(spark, medium))
+
+
+def test_empty_stream_gives_empty_table(spark, medium, scratch):
+    orders = read_raw(spark, medium, "raw_orders")
+    src = f"{scratch}/orders"
+    orders.limit(0).write.parquet(src)
+    got = streams.maintain_orders_by_event(spark, src, f"{scratch}/run")
+    assert got.count() == 0 and got.columns == ["sales_event", "order_count"]
