@@ -33,7 +33,11 @@ def _store(spark: SparkSession, name: str) -> TableStore:
 
 def staged(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The five staging relations over a folder of raw tables."""
-    raw = read_all_raw(spark, folder)
+    return staged_from(read_all_raw(spark, folder))
+
+
+def staged_from(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five staging relations over raw tables given by name."""
     return {
         "customers": staging.stg_customers(raw["raw_customers"]),
         "products": staging.stg_products(raw["raw_products"]),
@@ -122,7 +126,8 @@ def rep_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return stored.orderBy(F.asc_nulls_last("date"))
 
 
-def build_warehouse(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+def build_warehouse(spark: SparkSession, folder: str, store: TableStore,
+                    raw: dict[str, DataFrame] | None = None) -> DataFrame:
     """Rebuild every table of the warehouse in dependency order into ``store``.
 
     Dimensions, facts and the not-null source checks do not depend on each
@@ -132,8 +137,8 @@ def build_warehouse(spark: SparkSession, folder: str, store: TableStore) -> Data
     the same tables as a clean run. Check results are stored with the tables,
     so a run over dirty extracts is visible but not blocked.
     """
-    raw = read_all_raw(spark, folder)
-    stg = staged(spark, folder)
+    raw = raw or read_all_raw(spark, folder)
+    stg = staged_from(raw)
     core_tables = store.publish_many({
         "source_checks": check_not_null(raw),
         "d_customer": core.dim_customer(stg["customers"]),
@@ -289,6 +294,19 @@ def _touched_orders(landing, pending, old_lines, old_orders, orders, old_shops,
     return out.where(F.col("order_id").isNotNull()).distinct()
 
 
+def refresh_warehouse(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Full refresh: rebuild every table of the warehouse at ``root`` from all inputs.
+
+    The inputs are the raw extracts plus every staged file loaded so far, so
+    rows the high-water mark skipped (late or equal timestamps) are taken
+    into account again. Files merged before stay recorded as merged.
+    """
+    from storeledger.sources.landing import RawLanding
+
+    landing = RawLanding(spark, folder, f"{root}/landing")
+    return build_warehouse(spark, folder, TableStore(spark, f"{root}/tables"), raw=landing.tables())
+
+
 def incremental_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
     """Entry point for the daily run over a fresh warehouse folder; returns the revenue mart."""
     return update_warehouse(spark, folder, new_run_dir(spark, "incremental_warehouse"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeledger.jobs import incremental, warehouse
-from storeledger.plans import history, marts, staging
+from storeledger.plans import core, history, marts, staging
 from storeledger.sources.landing import RawLanding
 from storeledger.sources.raw import read_raw
 from storeledger.sources.tables import TableStore
@@ -66,3 +66,14 @@ def test_daily_run_restarted_after_a_stop(spark, small, scratch):
     )
     store.publish(name, merge(store.read(name), records))
     assert rows_of(warehouse.update_warehouse(spark, small, stopped)) == clean
+
+
+def test_full_refresh_takes_all_inputs(spark, small, scratch):
+    warehouse.update_warehouse(spark, small, scratch)
+    refreshed = warehouse.refresh_warehouse(spark, small, scratch)
+    tables = RawLanding(spark, small, f"{scratch}/landing").tables()
+    orders = core.fact_orders(staging.stg_orders(tables["raw_orders"]))
+    want = marts.shop_revenue(orders, staging.stg_order_positions(tables["raw_order_positions"]),
+                              staging.stg_shops(tables["raw_shops"]))
+    assert orders.count() > read_raw(spark, small, "raw_orders").count()
+    assert rows_of(refreshed) == rows_of(want)
