@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.settings import ensure_checkpoint_dir
+
 
 def connected_labels(edges: DataFrame, member: str, group: str) -> DataFrame:
     """(member, label): the smallest member id of each member's connected component.
@@ -24,6 +26,7 @@ def connected_labels(edges: DataFrame, member: str, group: str) -> DataFrame:
     partitioned by member and by group, so every round shuffles only the
     label tables, never the edges again.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     by_member = edges.repartition(member).checkpoint()
     by_group = edges.repartition(group).checkpoint()
     labels = by_member.select(member).distinct().select(member, F.col(member).alias("label")).checkpoint()

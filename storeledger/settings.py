@@ -21,6 +21,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give ``DataFrame.checkpoint`` a folder under the shared folder when the context has none."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/storeledger/checkpoints")
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
