@@ -193,3 +193,13 @@ def test_calendar_exact_period_ends(spark):
     assert row.quarter_end_date == dt.datetime.combine(dt.date(2012, 12, 31), eod)
     assert row.year_end_date == dt.datetime.combine(dt.date(2012, 12, 31), eod)
     assert row.days_in_quarter == 92 and row.days_in_year == 366
+
+
+def test_single_batch_upsert(spark):
+    from storeledger.operators.upsert import merge_upsert
+
+    # made-up rows: key 1 twice in the target, key 2 once, a NULL key in both
+    target = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "n")], "k long, v string")
+    batch = spark.createDataFrame([(1, "x"), (3, "y"), (None, "m")], "k long, v string")
+    got = sorted(merge_upsert(target, batch, "k").collect(), key=str)
+    assert sorted(map(tuple, got), key=str) == sorted([(1, "x"), (2, "c"), (3, "y"), (None, "n"), (None, "m")], key=str)
