@@ -40,27 +40,51 @@ class LanguageModel:
     """Log10 relative frequencies per language, by word and by character n-gram."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, list[float]]
+    grams: dict[str, list[float]]
 
-    def word_scores(self, word: str) -> np.ndarray | None:
-        """Score per language, or None when the word holds no letter."""
-        if not any(c.isalpha() for c in word):
-            return None
+    def word_scores(self, word: str) -> list[float]:
+        """Score per language of a word with a letter."""
         if (known := self.words.get(word)) is not None:
             return known
         padded = f" {word} "
         for n in range(LONGEST_GRAM, 0, -1):
             found = [g for i in range(len(padded) - n + 1) if (g := self.grams.get(padded[i : i + n])) is not None]
             if found:
-                return np.mean(found, axis=0)
-        return np.full(len(self.languages), UNSEEN_LOG, dtype=np.float32)
+                return [sum(scores) / len(found) for scores in zip(*found)]
+        return [UNSEEN_LOG] * len(self.languages)
 
 
-def _log_frequencies(counts: dict[str, np.ndarray], totals: np.ndarray) -> dict[str, np.ndarray]:
+class WordMemory(dict):
+    """Row of ``scores`` for each word met; the last column counts words with a letter."""
+
+    def __init__(self, model: LanguageModel):
+        self.model = model
+        self.scores = np.zeros((_CACHED_WORDS, len(model.languages) + 1), dtype=np.float32)
+
+    def __missing__(self, word: str) -> int:
+        row = self[word] = len(self)
+        if any(c.isalpha() for c in word):
+            self.scores[row, :-1] = self.model.word_scores(word)
+            self.scores[row, -1] = 1
+        return row
+
+    def total(self, words: list[str]) -> np.ndarray:
+        """Summed scores and number of the words; forgets all words before the memory overflows."""
+        if len(words) > _CACHED_WORDS // 2:
+            half = len(words) // 2
+            return self.total(words[:half]) + self.total(words[half:])
+        if len(self) + len(words) > _CACHED_WORDS:
+            self.clear()
+            self.scores[:] = 0
+        rows = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
+        return self.scores[rows].sum(axis=0, dtype=np.float64)
+
+
+def _log_frequencies(counts: dict[str, np.ndarray], totals: np.ndarray) -> dict[str, list[float]]:
     with np.errstate(divide="ignore"):
         return {
-            k: np.where(c > 0, np.log10(c / np.maximum(totals, 1)), UNSEEN_LOG).astype(np.float32)
+            k: np.where(c > 0, np.log10(c / np.maximum(totals, 1)), UNSEEN_LOG).tolist()
             for k, c in counts.items()
         }
 
@@ -104,22 +128,14 @@ def fit_language_model(labelled: DataFrame, known_words: int = KNOWN_WORDS) -> L
     return LanguageModel(languages, _log_frequencies(word_counts, sum(word_counts.values())), grams)
 
 
-def detect(text: str | None, model: LanguageModel, cache: dict) -> tuple[str, float]:
+def detect(text: str | None, memory: WordMemory) -> tuple[str, float]:
     """(language, score) of one text; the score is the languages' softmax at the mean word score."""
-    total, letters = np.zeros(len(model.languages)), 0
-    for word, n in Counter(_WORD.findall((text or "").lower())).items():
-        if word not in cache:
-            if len(cache) >= _CACHED_WORDS:
-                cache.clear()
-            cache[word] = model.word_scores(word)
-        if (scores := cache[word]) is not None:
-            total += n * scores
-            letters += n
+    *total, letters = memory.total(_WORD.findall((text or "").lower()))
     if not letters:
         return UNDETERMINED, 0.0
-    mean = total / letters
+    mean = np.array(total) / letters
     best = int(np.argmax(mean))
-    return model.languages[best], float(1 / np.sum(10 ** (mean - mean[best])))
+    return memory.model.languages[best], float(1 / np.sum(10 ** (mean - mean[best])))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -132,9 +148,9 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
 
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        cache: dict = {}
+        memory = WordMemory(model) if model else None
         for texts in batches:
-            found = [detect(t, model, cache) if model else (UNDETERMINED, 0.0) for t in texts]
+            found = [detect(t, memory) if memory is not None else (UNDETERMINED, 0.0) for t in texts]
             yield pd.DataFrame(found, columns=["lang", "score"])
 
     found = docs.withColumn("lang_pred", predict(F.col("text")))
