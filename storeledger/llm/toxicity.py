@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from storeledger.llm.common import bounded_sample, fold_of
 from storeledger.sources.raw import read_raw
 
-# Rows of labelled text the classifier is fitted on.
-TRAINING_ROWS = 8_000
+# Labelled rows, at about most, that the classifier is fitted on.
+TRAINING_ROWS = 30_000
 TOXIC_FROM = 0.7
 GRAM_LENGTHS = (3, 4, 5, 6)
 SLOT_BITS = 18
+# A slot counts only if its toxic count lies further than chance from what its
+# total leads to expect, in standard deviations, and its rates differ enough.
 NOISE = 4.0
+LEAST_RATIO = 0.7
 
 _CHUNK = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -71,39 +74,55 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-margin)))
 
 
-def log_count_ratios(slots: np.ndarray, toxic_slots: np.ndarray, toxic_share: float) -> np.ndarray:
+def log_count_ratios(total: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.ndarray:
     """Per slot: log of its rate among toxic texts over its rate among clean ones.
 
-    A slot whose toxic count is within ``NOISE`` standard deviations of what
-    its total count leads to expect tells nothing and gets 0.
+    Slots that tell little, by ``NOISE`` and ``LEAST_RATIO``, get 0.
     """
-    toxic = np.bincount(toxic_slots, minlength=1 << SLOT_BITS)
-    total = np.bincount(slots, minlength=1 << SLOT_BITS)
     ratios = np.log((toxic + toxic_share) / toxic_share)
     ratios -= np.log((total - toxic + 1 - toxic_share) / (1 - toxic_share))
     deviation = np.abs(toxic - total * toxic_share) / np.sqrt(total * toxic_share * (1 - toxic_share) + 1)
-    return np.where(deviation > NOISE, ratios, 0.0)
+    return np.where((deviation > NOISE) & (np.abs(ratios) > LEAST_RATIO), ratios, 0.0)
 
 
-def fit_weights(features: list[np.ndarray], labels: np.ndarray, passes: int = 200) -> ToxicityModel:
+def count_slots(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """(texts, toxic texts) that hold each slot, over all rows; each task sends one count per slot at most."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        grams, counts = GramSlots(), np.zeros((2, 1 << SLOT_BITS), dtype=np.int64)
+        for batch in batches:
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                slots = grams.of(text)
+                counts[0, slots] += 1
+                counts[1, slots] += toxic
+        used = np.flatnonzero(counts[0])
+        yield pd.DataFrame({"slot": used, "total": counts[0, used], "toxic": counts[1, used]})
+
+    sums = (
+        labelled.select("text", F.col("toxic").cast("long")).mapInPandas(count, "slot long, total long, toxic long")
+        .groupBy("slot").agg(F.sum("total").alias("total"), F.sum("toxic").alias("toxic")).toArrow()
+    )
+    total, toxic = np.zeros((2, 1 << SLOT_BITS))
+    slots = sums["slot"].to_numpy()
+    total[slots], toxic[slots] = sums["total"].to_numpy(), sums["toxic"].to_numpy()
+    return total, toxic
+
+
+def fit_weights(features: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, passes: int = 200) -> ToxicityModel:
     """Logistic regression on ratio-scaled features of unit length, by accelerated gradient descent.
 
     Rows of unit length bound the curvature, so one fixed step size is safe.
     """
-    n, size = len(features), 1 << SLOT_BITS
+    n = len(features)
     slots, rows = np.concatenate(features), np.repeat(np.arange(n), [len(f) for f in features])
-    share = float(np.clip(labels.mean(), 1e-3, 1 - 1e-3))
-    ratios = log_count_ratios(slots, slots[labels[rows] == 1], share)
-    told = ratios[slots] != 0
-    slots, rows = slots[told], rows[told]
     norms = np.sqrt(np.bincount(rows, ratios[slots] ** 2, minlength=n)).clip(1e-9)
     values = ratios[slots] / norms[rows]
-    weights = ahead = np.zeros(size + 1)  # the last is the intercept
-    weights[-1] = np.log(share / (1 - share))
+    share = float(np.clip(labels.mean(), 1e-3, 1 - 1e-3))
+    weights = ahead = np.append(np.zeros(len(ratios)), np.log(share / (1 - share)))  # the last is the intercept
     for k in range(1, passes + 1):
         margin = np.bincount(rows, values * ahead[slots], minlength=n) + ahead[-1]
         error = (1 / (1 + np.exp(-margin)) - labels) / n
-        gradient = np.append(np.bincount(slots, values * error[rows], minlength=size), error.sum())
+        gradient = np.append(np.bincount(slots, values * error[rows], minlength=len(ratios)), error.sum())
         new = ahead - 2.0 * gradient
         ahead = new + (k - 1) / (k + 2) * (new - weights)
         weights = new
@@ -111,19 +130,23 @@ def fit_weights(features: list[np.ndarray], labels: np.ndarray, passes: int = 20
 
 
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel | None:
-    """Fit on rows of (text, toxic), which must be bounded; None without a toxic and a clean row."""
+    """Fit on a bounded number of rows of (text, toxic); None without a toxic and a clean row."""
+    labelled = labelled.where("toxic IS NOT NULL")
+    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return None
+    ratios = log_count_ratios(*count_slots(labelled), sizes[1] / sum(sizes.values()))
+    telling = ratios != 0
 
     @F.pandas_udf("array<int>")
     def slots(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         grams = GramSlots()
         for texts in batches:
-            yield pd.Series([grams.of(t).astype(np.int32) for t in texts])
+            yield pd.Series([s[telling[s]].astype(np.int32) for s in map(grams.of, texts)])
 
-    rows = labelled.where("toxic IS NOT NULL").select("toxic", slots("text").alias("slots")).toArrow()
-    labels = rows["toxic"].to_numpy().astype(np.int64)
-    if len(set(labels.tolist())) < 2:
-        return None
-    return fit_weights([x.values.to_numpy() for x in rows["slots"]], labels)
+    sample = labelled.select("toxic", slots("text").alias("slots")).toArrow()
+    features = [x.values.to_numpy() for x in sample["slots"]]
+    return fit_weights(features, sample["toxic"].to_numpy().astype(np.int64), ratios)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
@@ -146,8 +169,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_raw(spark, folder, "documents").select("doc_id", "text")
     held_out = fold_of("doc_id", 3) == 1
     labels = read_raw(spark, folder, "labels").select("doc_id", "toxic").where(~held_out & F.col("toxic").isNotNull())
-    sample = bounded_sample(labels, "doc_id", TRAINING_ROWS)
-    model = fit_toxicity(docs.join(F.broadcast(sample), "doc_id").select("text", "toxic"))
+    model = fit_toxicity(docs.join(F.broadcast(bounded_sample(labels, "doc_id", TRAINING_ROWS)), "doc_id"))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
