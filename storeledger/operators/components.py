@@ -1,13 +1,11 @@
-"""Connected components of a bipartite graph, by minimum-label propagation.
-
-Each member starts with its own id as label. In every round each group (for
-example an address) takes the smallest label of its members, and each
-member takes the smallest label of its groups. Labels only decrease, and a
-round moves them two hops, so the loop ends after about half the longest
-shortest path of the graph; it runs until no label changes, without a round
-limit. Every round is checkpointed to the shared folder, which cuts the
-lineage and lets a lost executor recompute only the last round. The only
-value taken to the driver per round is the count of changed labels.
+"""Connected components by alternating stars.
+
+Every node points its larger neighbours at the smallest node it knows (large
+star), then all its smaller neighbours and itself (small star). Each pair of
+steps shortens every path to its component's smallest node by a large factor,
+so even chains of thousands of nodes need about as many rounds as their length
+has binary digits. Edges are checkpointed to the shared folder after every
+round, and only a checksum of them goes to the driver.
 """
 
 from __future__ import annotations
@@ -18,25 +16,38 @@ from pyspark.sql import functions as F
 from storeledger.settings import ensure_checkpoint_dir
 
 
-def connected_labels(edges: DataFrame, member: str, group: str) -> DataFrame:
-    """(member, label): the smallest member id of each member's connected component.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(node, label): the smallest node of each node's connected component.
 
-    ``edges`` holds distinct (member, group) pairs without NULLs. Members
-    without edges are not returned. The edges are checkpointed twice, hash
-    partitioned by member and by group, so every round shuffles only the
-    label tables, never the edges again.
+    ``edges`` has two columns of one orderable type, in either direction;
+    repeated edges and loops do no harm, edges with a NULL are ignored. A
+    component's smallest node, and nodes with loops only, are not returned.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    by_member = edges.repartition(member).checkpoint()
-    by_group = edges.repartition(group).checkpoint()
-    labels = by_member.select(member).distinct().select(member, F.col(member).alias("label")).checkpoint()
+    a, b = (F.col(c) for c in edges.columns)
+    current = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("label")).where(
+        a.isNotNull() & b.isNotNull() & (a != b)
+    ).distinct().checkpoint()
+    before = None
     while True:
-        group_min = by_member.join(labels, member).groupBy(group).agg(F.min("label").alias("label"))
-        member_min = by_group.join(group_min, group).groupBy(member).agg(F.min("label").alias("new_label"))
-        step = labels.join(member_min, member).select(
-            member, F.least("label", "new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("moved")
-        ).checkpoint()
-        changed = step.where("moved").count()
-        labels = step.select(member, "label")
-        if changed == 0:
-            return labels
+        state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "label").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            return current
+        before = state
+        current = _small_star(_large_star(current)).checkpoint()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Each node's larger neighbours point at the smallest of the node and its neighbours."""
+    both = edges.union(edges.select(F.col("label").alias("node"), F.col("node").alias("label")))
+    least = both.groupBy("node").agg(F.min("label").alias("least"))
+    return both.join(least, "node").where("label > node").select(
+        F.col("label").alias("node"), F.least("least", "node").alias("label")
+    ).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node and its smaller neighbours point at the smallest of these."""
+    least = edges.groupBy("node").agg(F.min("label").alias("least"))
+    moved = edges.join(least, "node").where("label != least").select(F.col("label").alias("node"), F.col("least").alias("label"))
+    return moved.union(least.select("node", F.col("least").alias("label"))).distinct()

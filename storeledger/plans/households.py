@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.operators.components import connected_labels
+from storeledger.operators.components import component_labels
 
 
 def household_clusters(raw_customers: DataFrame) -> DataFrame:
@@ -17,14 +17,17 @@ def household_clusters(raw_customers: DataFrame) -> DataFrame:
     """
     customers = raw_customers.where(F.col("customer_id").isNotNull())
     edges = customers.where(F.col("address_hash_id").isNotNull()).select("customer_id", "address_hash_id").distinct()
-    labels = connected_labels(edges, "customer_id", "address_hash_id")
+    # One link from each customer to the smallest at the address connects an address as well as all pairs would.
+    first = edges.groupBy("address_hash_id").agg(F.min("customer_id").alias("first_customer"))
+    links = edges.join(first, "address_hash_id").select("customer_id", "first_customer")
+    labels = component_labels(links).withColumnRenamed("node", "customer_id")
     everyone = customers.select("customer_id").distinct()
     members = everyone.join(labels, "customer_id", "left").select(
         "customer_id", F.coalesce("label", "customer_id").alias("household_id")
     )
     sizes = members.groupBy("household_id").agg(F.count(F.lit(1)).alias("household_size"))
     addresses = (
-        edges.join(labels, "customer_id").select(F.col("label").alias("household_id"), "address_hash_id").distinct()
+        edges.join(members, "customer_id").select("household_id", "address_hash_id").distinct()
         .groupBy("household_id").agg(F.count(F.lit(1)).alias("address_count"))
     )
     return members.join(sizes, "household_id").join(addresses, "household_id", "left").select(
