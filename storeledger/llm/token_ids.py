@@ -12,6 +12,7 @@ import os
 import re
 import unicodedata
 from functools import cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -51,13 +52,16 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a NULL text counts as empty."""
         split = [self.words(t) if t else [] for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        if len(self.known) + len(new) <= self.remembered:
-            found = self.known
-            found.update(self._encode_words(new))
-        else:
-            found = self.known | self._encode_words(new)
-        return [b"".join(map(found.__getitem__, words)) for words in split]
+        # The texts' own words first: a small dictionary answers faster than all remembered ones.
+        ids = dict.fromkeys(chain.from_iterable(split))
+        known = self.known
+        new = [w for w in ids if w not in known]
+        found = self._encode_words(new)
+        if len(known) + len(new) <= self.remembered:
+            known.update(found)
+        for w in ids:
+            ids[w] = known[w] if w in known else found[w]
+        return [b"".join(map(ids.__getitem__, words)) for words in split]
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         out: dict[str, bytes] = {}

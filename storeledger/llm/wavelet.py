@@ -53,7 +53,7 @@ class WaveletMatrix:
             one = (values & values.dtype.type(1 << level)).astype(bool)
             packed = np.packbits(one, bitorder="little")
             planes.append(np.pad(packed, (0, -len(packed) % 8)).view(np.uint64))
-            values = np.concatenate((values[~one], values[one]))
+            values = np.concatenate((values.compress(~one), values.compress(one)))
         return cls(len(values), planes)
 
     def values(self) -> np.ndarray:
@@ -63,8 +63,8 @@ class WaveletMatrix:
             one = np.unpackbits(plane.view(np.uint8), count=self.size, bitorder="little").astype(bool)
             values[zeros:] |= values.dtype.type(1 << level)
             before = np.empty_like(values)
-            before[~one] = values[:zeros]
-            before[one] = values[zeros:]
+            before[np.flatnonzero(~one)] = values[:zeros]
+            before[np.flatnonzero(one)] = values[zeros:]
             values = before
         return values
 
@@ -230,7 +230,8 @@ def read_token_files(files: DataFrame, key_type: str = "bigint") -> DataFrame:
                         "ids": pa.array([raw[4 * a : 4 * b] for a, b in zip(first, ends[some])], pa.binary()),
                     })
 
-    spread = files.select("path", "start").repartition("path")
+    # One task a file at most: adaptive execution would merge these few short rows into one task.
+    spread = files.select("path", "start").repartition(max(1, files.count()), "path")
     return spread.mapInArrow(decode, f"doc_id {key_type}, start long, n_tokens long, ids binary")
 
 
