@@ -21,8 +21,11 @@ from tokenizers import Tokenizer
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 _SPACED_WORDS = re.compile(rf"{_SPACE}*{_OTHER}+|{_SPACE}+")
 _WORDS = re.compile(rf"{_OTHER}+")
-_JOINABLE = re.compile(rf"{_SPACE}{_OTHER}+")
+_AFTER_BLANK, _AFTER_BREAK = re.compile(rf" {_OTHER}+"), re.compile(rf"\n{_OTHER}+")
 _WORDS_PER_CALL = 100
+# White space besides blank and line break, and what only Python takes for it.
+_RARE_SPACE = "\t\r\x0b\x0c\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+_NO_SPACE = "\x1c\x1d\x1e\x1f"
 
 
 class WordEncoder:
@@ -32,7 +35,7 @@ class WordEncoder:
     or drops it together with case (word-end BPE).
     """
 
-    def __init__(self, path: str, spaces: bool, remembered: int = 500_000):
+    def __init__(self, path: str, spaces: bool, remembered: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.spaces, self.remembered = spaces, remembered
@@ -43,11 +46,33 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def words(self, text: str) -> list[str]:
-        """The text's words; a word keeps the white space before it where that counts."""
-        if self.spaces:
-            return _SPACED_WORDS.findall(text)
-        # Only A-Z: what the tokenizer's own lower-casing turns into the same word.
-        return _WORDS.findall(text.encode().lower().decode())
+        """Keys of the text's words.
+
+        Where white space counts, a key without a line break stands for the
+        word after one blank, ``\\n`` and a word for that word after a line
+        break, and any other piece of text has two line breaks before it.
+        """
+        plain = not any(c in text for c in _NO_SPACE)
+        if not self.spaces:
+            # Only A-Z: what the tokenizer's own lower-casing turns into the same word.
+            text = text.encode().lower().decode()
+            return text.split() if plain else _WORDS.findall(text)
+        if plain and not any(c in text for c in ("  ", "\n\n", " \n", "\n ", *_RARE_SPACE)) and text.strip(" \n") == text:
+            lines = text.split("\n")
+            words = lines[0].split(" ")
+            words[0] = f"\n\n{words[0]}"
+            for line in lines[1:]:
+                more = line.split(" ")
+                more[0] = f"\n{more[0]}"
+                words += more
+            return words
+        return [p[1:] if _AFTER_BLANK.fullmatch(p) else p if _AFTER_BREAK.fullmatch(p) else f"\n\n{p}" for p in _SPACED_WORDS.findall(text)]
+
+    def _text(self, word: str) -> str:
+        """The piece of text that a key stands for."""
+        if not self.spaces:
+            return word
+        return word[2:] if word.startswith("\n\n") else word if word.startswith("\n") else f" {word}"
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a NULL text counts as empty."""
@@ -65,24 +90,24 @@ class WordEncoder:
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         out: dict[str, bytes] = {}
-        together, alone = (words, []) if not self.spaces else ([], [])
-        if self.spaces:
-            for w in words:
-                (together if _JOINABLE.fullmatch(w) else alone).append(w)
+        alone = [w for w in words if self.spaces and w.startswith("\n\n")]
+        together = [w for w in words if not w.startswith("\n\n")] if alone else words
         for at in range(0, len(together), _WORDS_PER_CALL):
             part = together[at : at + _WORDS_PER_CALL]
             if (ids := self._encode_joined(part)) is None:
                 alone += part
             else:
                 out.update(zip(part, ids, strict=True))
-        for word, e in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
+        texts = list(map(self._text, alone))
+        for word, e in zip(alone, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
             out[word] = np.array(e.ids, dtype="<u4").tobytes()
         return out
 
     def _encode_joined(self, words: list[str]) -> list[bytes] | None:
         """Ids of each word from one call, cut where the tokens' bytes reach the words' ends; None if they never do."""
         if self.spaces:
-            text, sizes = "".join(words), [len(w.encode()) for w in words]
+            texts = list(map(self._text, words))
+            text, sizes = "".join(texts), [len(t.encode()) for t in texts]
         else:
             text, sizes = " ".join(words), [len(w.lower().encode()) for w in words]
             if not unicodedata.is_normalized("NFC", text):
