@@ -18,7 +18,6 @@ GROSS_EVENTS = ("shipped",)
 RETURN_EVENTS = ("return",)
 CREDIT_EVENTS = ("credit_note",)
 
-_TS_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def _col(c: str | Column) -> Column:
@@ -93,6 +92,12 @@ def class_amounts(event: str | Column, amount: str | Column, signed: bool = Fals
     return out
 
 
+def _timestamp_text(value: Column) -> Column:
+    """A ``timestamp_ntz`` as yyyy-MM-dd HH:mm:ss.SSSSSS, whatever the session's time zone."""
+    text = value.cast("string")
+    return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
+
+
 def sorted_text_list(c: str | Column, sep: str, timestamp: bool = False) -> Column:
     """Aggregate: distinct non-NULL values sorted in their own type, as text joined by ``sep``.
 
@@ -101,12 +106,7 @@ def sorted_text_list(c: str | Column, sep: str, timestamp: bool = False) -> Colu
     """
     values = F.array_sort(F.collect_set(_col(c)))
     if timestamp:
-        text = F.transform(values, lambda v: F.date_format(v, _TS_TEXT))
+        text = F.transform(values, _timestamp_text)
     else:
         text = values.cast("array<string>")
     return F.array_join(text, sep)
-
-
-def timestamp_text(c: str | Column) -> Column:
-    """A timestamp written as yyyy-MM-dd HH:mm:ss.SSSSSS."""
-    return F.date_format(_col(c), _TS_TEXT)

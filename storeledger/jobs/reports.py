@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeledger.jobs.warehouse import calendar, calendar_days, fact_order_positions, fact_orders
-from storeledger.plans import analyses, approx, core, flows, history, households, kpis, marts, staging
+from storeledger.jobs.warehouse import fact_order_positions, fact_orders
+from storeledger.plans import analyses, approx, core, flows, history, households, kpis, marts, staging, views
 from storeledger.settings import new_run_dir
 from storeledger.sources.tables import TableStore
 from storeledger.sources.raw import read_raw
@@ -177,7 +177,19 @@ def late_entered_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_calendar_period(spark: SparkSession, folder: str) -> DataFrame:
-    orders = core.fact_orders(_orders(spark, folder))
-    return flows.revenue_by_calendar_period(
-        orders, fact_order_positions(spark, folder), _shops(spark, folder), calendar(spark, calendar_days(orders))
+    return flows.revenue_by_calendar_period(_orders(spark, folder), fact_order_positions(spark, folder), _shops(spark, folder))
+
+
+def current_shop_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return views.current_shop_revenue(read_raw(spark, folder, "raw_orders"), fact_order_positions(spark, folder), _shops(spark, folder))
+
+
+def intake_vs_revenue_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    customers = core.dim_customer(staging.stg_customers(read_raw(spark, folder, "raw_customers")))
+    return views.intake_vs_revenue_by_location(
+        _orders(spark, folder), fact_order_positions(spark, folder), _shops(spark, folder), customers
     )
+
+
+def acquisition_cohort_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return views.acquisition_cohort_matrix(_orders(spark, folder), fact_order_positions(spark, folder))

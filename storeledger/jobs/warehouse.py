@@ -9,23 +9,18 @@ than re-running its lineage.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.plans import core, marts, staging
+from storeledger.plans.calendar import calendar, days_of
 from storeledger.plans.quality import check_not_null
 from storeledger.settings import new_run_dir
 from storeledger.sources.raw import read_all_raw, read_raw
 from storeledger.sources.tables import TableStore
 
-# Fixed audit values for the calendar, so that repeated builds are identical.
-CALENDAR_RUN_TS = dt.datetime(2024, 7, 1, 10, 0, 0, tzinfo=dt.timezone.utc)
-CALENDAR_USER = "etl"
-CALENDAR_ROLE = "analyst"
-
 
 def _store(spark: SparkSession, name: str) -> TableStore:
     return TableStore(spark, new_run_dir(spark, name))
@@ -52,7 +47,7 @@ def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_order_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return core.fact_order_positions(staging.stg_order_positions(read_raw(spark, folder, "raw_order_positions")))
+    return staging.stg_order_positions(read_raw(spark, folder, "raw_order_positions"))
 
 
 def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,22 +68,14 @@ def build_dim_shop(spark: SparkSession, folder: str) -> DataFrame:
     return _store(spark, "build_dim_shop").publish("d_shops", dim)
 
 
-def calendar_days(orders: DataFrame, start: str = "1990-01-01", days: int = 25550) -> int:
-    """Days the calendar must hold: the default span, extended to the latest order, booking or delivery day."""
-    latest = orders.agg(F.greatest(F.max("order_date"), F.max("booking_date"), F.max("delivery_date")).alias("d"))
-    row = latest.select(F.datediff(F.to_date("d"), F.lit(start).cast("date")).alias("n")).first()
-    needed = (row["n"] + 1) if row and row["n"] is not None else 0
-    return max(days, needed)
-
-
-def calendar(spark: SparkSession, days: int = 25550) -> DataFrame:
-    return core.dim_date(spark, days=days, run_ts=CALENDAR_RUN_TS, user=CALENDAR_USER, role=CALENDAR_ROLE)
+def calendar_of(spark: SparkSession, orders: DataFrame) -> DataFrame:
+    """The calendar, with every day on which something happened to an order."""
+    return calendar(spark, days_of(orders, "order_date", "booking_date", "delivery_date"))
 
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Write and return the calendar from 1990-01-01: 25,550 days, more if the orders reach further."""
-    days = calendar_days(read_raw(spark, folder, "raw_orders"))
-    return _store(spark, "build_dim_date").publish("d_date", calendar(spark, days))
+    """Write and return the calendar: 25,550 days from 1990-01-01, and any other days in the orders."""
+    return _store(spark, "build_dim_date").publish("d_date", calendar_of(spark, read_raw(spark, folder, "raw_orders")))
 
 
 def build_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,9 +131,9 @@ def build_warehouse(spark: SparkSession, folder: str, store: TableStore,
         "d_customer": core.dim_customer(stg["customers"]),
         "d_products": core.dim_product(stg["products"]),
         "d_shops": core.dim_shop(stg["shops"]),
-        "d_date": calendar(spark, calendar_days(raw["raw_orders"])),
+        "d_date": calendar_of(spark, raw["raw_orders"]),
         "f_orders": core.fact_orders(stg["orders"]),
-        "f_order_positions": core.fact_order_positions(stg["order_positions"]),
+        "f_order_positions": stg["order_positions"],
     })
     orders, lines, shops = core_tables["f_orders"], core_tables["f_order_positions"], core_tables["d_shops"]
     parts = store.publish_many({

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,45 +46,17 @@ def approx_line_amount_quantiles(orders: DataFrame, lines: DataFrame, accuracy:
     )
 
 
-def frequent_items(df: DataFrame, column: str, counters: int = 2048) -> DataFrame:
-    """Approximate counts of the most frequent values of ``column``: (value, count) lower bounds.
+def approx_top_products(raw_lines: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` products on the most order lines, with their line counts.
 
-    Each task reduces its values to a Misra-Gries summary of at most
-    ``counters`` entries (its exact counts less its (counters+1)-th largest
-    count, positives kept), so the shuffle carries at most ``counters`` rows
-    per task however many distinct values there are. Summaries merge by
-    addition; a value's merged count undercounts by at most N/(counters+1).
+    Counts are exact: each task sends one partial count per product it meets,
+    which is no more than the product table itself holds.
     """
-    schema = f"{column} long, cnt long"
-
-    def summarize(batches):
-        parts = [b[column].value_counts() for b in batches]
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(level=0).sum()
-        if len(counts) > counters:
-            cut = counts.nlargest(counters + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
-        yield pd.DataFrame({column: counts.index.astype("int64"), "cnt": counts.to_numpy(dtype="int64")})
-
-    summaries = df.select(column).where(F.col(column).isNotNull()).mapInPandas(summarize, schema)
-    return summaries.groupBy(column).agg(F.sum("cnt").alias("cnt"))
-
-
-def approx_top_products(raw_lines: DataFrame, k: int = 20, counters: int = 2048) -> DataFrame:
-    """The ``k`` products on the most order lines, with estimated line counts.
-
-    Estimates come from mergeable frequent-item summaries (see
-    :func:`frequent_items`); each is at most N/(counters+1) below the exact
-    count, which keeps every product well clear of the ranking bounds.
-    """
-    counts = frequent_items(raw_lines, "product_id", counters).withColumnRenamed("cnt", "est_lines")
+    counts = raw_lines.where("product_id IS NOT NULL").groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines"))
     order = [F.desc("est_lines"), F.asc("product_id")]
-    top = counts.orderBy(*order).limit(k)
     # Numbering the k rows left after the limit needs no partitioning.
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        "product_id", F.col("est_lines").cast("bigint"),
+    return counts.orderBy(*order).limit(k).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "product_id", "est_lines"
     )
 
 

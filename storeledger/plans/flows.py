@@ -103,21 +103,17 @@ FROM g
 """
 
 
-def revenue_by_calendar_period(orders: DataFrame, lines: DataFrame, shops: DataFrame, calendar: DataFrame) -> DataFrame:
+def revenue_by_calendar_period(orders: DataFrame, lines: DataFrame, shops: DataFrame) -> DataFrame:
     """Intake, net revenue and drop-off per shop and calendar period of the order date, with subtotals.
 
-    Orders meet the calendar on the yyyymmdd key of their order date and are
-    rolled up year > quarter > month; ``period_level`` names the level of a
-    row. The calendar has one row per day of a fixed span, so its size is
-    bounded and it is broadcast. NULL amounts count as 0.
+    Year, quarter and month come from the order date itself and are rolled up;
+    ``period_level`` names the level of a row. Orders without a date make up
+    one row per shop with a NULL year. NULL amounts count as 0.
     """
-    days = F.broadcast(calendar.select(
-        F.col("dwh_date_id").alias("order_date_id"),
-        F.col("year_value").cast("int").alias("year"),
-        F.col("quarter_value").cast("int").alias("quarter"),
-        F.col("month_value").cast("int").alias("month"),
-    ))
-    rows = order_amounts(orders, lines).join(shops.select("shop_id", "shop"), "shop_id").join(days, "order_date_id")
+    day = F.col("order_date")
+    rows = order_amounts(orders, lines).join(shops.select("shop_id", "shop"), "shop_id").withColumns(
+        {"year": F.year(day), "quarter": F.quarter(day), "month": F.month(day)}
+    )
     level = (
         F.when(F.grouping("month") == 0, F.lit("month"))
         .when(F.grouping("quarter") == 0, F.lit("quarter"))
@@ -126,7 +122,7 @@ def revenue_by_calendar_period(orders: DataFrame, lines: DataFrame, shops: DataF
     return (
         rows.rollup("shop_id", "shop", "year", "quarter", "month")
         .agg(*class_sums(null_as_zero=True), level.alias("period_level"))
-        .where(F.grouping("year") == 0)
+        .where((F.grouping("year") == 0) & (F.col("year").isNotNull() | (F.grouping("quarter") == 1)))
         .select("shop_id", "shop", "year", "quarter", "month", "period_level",
                 "total_order_intake", "total_net_revenue", drop_off_rate())
     )
@@ -138,8 +134,7 @@ WITH l AS (SELECT order_id, SUM(position_amount) AS a FROM ({FACT_ORDER_POSITION
            GROUP BY order_id),
 x AS (SELECT o.shop_id, s.shop, CAST(year(o.order_date) AS INTEGER) AS year, CAST(quarter(o.order_date) AS INTEGER) AS quarter,
              CAST(month(o.order_date) AS INTEGER) AS month, o.sales_event, COALESCE(l.a, 0) AS a
-      FROM raw_orders o JOIN l ON o.order_id = l.order_id JOIN raw_shops s ON o.shop_id = s.shop_id
-      WHERE o.order_date IS NOT NULL),
+      FROM raw_orders o JOIN l ON o.order_id = l.order_id JOIN raw_shops s ON o.shop_id = s.shop_id),
 g AS (SELECT shop_id, shop, year, quarter, month,
              CASE WHEN GROUPING(month) = 0 THEN 'month' WHEN GROUPING(quarter) = 0 THEN 'quarter' ELSE 'year' END
                AS period_level,
@@ -152,5 +147,5 @@ g AS (SELECT shop_id, shop, year, quarter, month,
       FROM x GROUP BY ROLLUP (shop_id, shop, year, quarter, month))
 SELECT shop_id, shop, year, quarter, month, period_level, intake AS total_order_intake, net AS total_net_revenue,
        {sql_rounded_ratio('intake - net', 'intake', 4, 4)} AS drop_off_rate
-FROM g WHERE gy = 0
+FROM g WHERE gy = 0 AND (year IS NOT NULL OR period_level = 'year')
 """

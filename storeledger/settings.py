@@ -5,7 +5,8 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,6 +34,20 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/storeledger/{name}/{stamp}-{uuid.uuid4().hex[:10]}"
 
 
+def read_log(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """Records appended as JSON under ``path``; none if nothing was written there yet.
+
+    Only a missing path counts as empty. Any other error is raised, as taking
+    it for an empty log would repeat or lose work.
+    """
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 # Settings recommended for large clusters. Adaptive execution re-plans joins
 # from measured sizes (broadcasting only sides under the threshold), splits
 # skewed join partitions and coalesces small shuffle partitions; sizes are in

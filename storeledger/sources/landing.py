@@ -7,7 +7,9 @@ Readers and later loads see only committed folders, so a load stopped
 before its commit leaves nothing visible and is simply repeated; a load
 that committed is never repeated, because committed file ids are skipped.
 Batches are read with Parquet schema merging, so a batch that brings a new
-column widens the table and earlier rows read NULL there.
+column widens the table and earlier rows read NULL there. Such added columns
+are stored as text and typed on reading, by what all values loaded so far
+allow: loads keep every value, whatever order and batches they come in.
 """
 
 from __future__ import annotations
@@ -16,12 +18,13 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storeledger.settings import read_log
 from storeledger.sources.raw import ENTITY_TABLES, RAW_TABLES, read_raw
-from storeledger.sources.stage_csv import infer_schema_parsed, parse_once, typed_records
+from storeledger.sources.stage_csv import convert, infer_schema_parsed, inferred_type, parse_once, typed_records
 
 _COMMIT_SCHEMA = "seq long, batch string, files string, tables map<string,string>"
 _TYPES = {
@@ -41,10 +44,10 @@ def parse_type(name: str) -> T.DataType:
 
 
 def widened_schema(base: T.StructType, inferred: list, entity: str) -> T.StructType:
-    """``base`` plus the entity's inferred columns it lacks, in their inferred order."""
+    """``base`` plus the entity's columns it lacks as text, in the order of their first appearance."""
     names = {f.name for f in base.fields}
     extra = sorted((r for r in inferred if r["entity"] == entity and r["column_name"] not in names), key=lambda r: r["ordinal"])
-    return T.StructType(list(base.fields) + [T.StructField(r["column_name"], parse_type(r["data_type"]), True) for r in extra])
+    return T.StructType(list(base.fields) + [T.StructField(r["column_name"], T.StringType(), True) for r in extra])
 
 
 class RawLanding:
@@ -60,10 +63,7 @@ class RawLanding:
         return f"{self.root}/_commits"
 
     def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits_path)
-        except Exception:
-            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+        return read_log(self.spark, _COMMIT_SCHEMA, self._commits_path)
 
     def loaded_file_ids(self) -> DataFrame:
         """file_id and entity of every committed file."""
@@ -84,7 +84,16 @@ class RawLanding:
         paths = self.batches(table)
         if not paths:
             return None
-        return self.spark.read.option("mergeSchema", "true").parquet(*paths)
+        rows = self.spark.read.option("mergeSchema", "true").parquet(*paths)
+        return rows.withColumns(self._added(table, rows))
+
+    def _added(self, table: str, rows: DataFrame) -> dict[str, Column]:
+        """The columns of all loaded ``rows`` that the initial extract lacks, typed by their values."""
+        names = [c for c in rows.columns if c not in (*self.base(table).columns, "file_id", "record_no")]
+        if not names:
+            return {}
+        types = rows.agg(*[inferred_type(F.col(c)).alias(c) for c in names]).first()
+        return {c: convert(F.col(c), parse_type(types[c])) for c in names}
 
     def table(self, table: str) -> DataFrame:
         """The raw table: initial extract plus loaded rows, widened by new columns (lineage dropped)."""
@@ -105,8 +114,7 @@ class RawLanding:
         inferred = infer_schema_parsed(files, rows).collect()
         out = {}
         for entity, table in ENTITY_TABLES.items():
-            current = self.table(table).schema
-            schema = widened_schema(current, inferred, entity)
+            schema = widened_schema(self.base(table).schema, inferred, entity)
             mine = rows.where(F.col("entity") == entity)
             out[table] = typed_records(mine, schema, keep=["file_id", "record_no"])
         return out
@@ -130,10 +138,10 @@ class RawLanding:
         with ThreadPoolExecutor(max_workers=len(typed)) as pool:
             for f in [pool.submit(rows.write.mode("errorifexists").parquet, written[t]) for t, rows in typed.items()]:
                 f.result()
-        appended = {table: self.spark.read.schema(typed[table].schema).parquet(path) for table, path in written.items()}
         commit = self.spark.createDataFrame([(seq, batch, files, written)], _COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").json(self._commits_path)
-        return appended
+        ids = self.spark.read.parquet(files).select("file_id")
+        return {table: self.loaded(table).join(ids, "file_id", "left_semi") for table in written}
 
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.table(t) for t in RAW_TABLES}

@@ -16,6 +16,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeledger.settings import read_log
+
 _LOG_SCHEMA = "seq long, version string, note string"
 
 
@@ -54,19 +56,13 @@ class TableStore:
 
     def current_version(self, name: str) -> str | None:
         """Path of the current version of ``name``, or None if never published."""
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(self._log(name))
-        except Exception:
-            return None
+        log = read_log(self.spark, _LOG_SCHEMA, self._log(name))
         top = log.orderBy(F.desc("seq")).select("version").limit(1).collect()
         return top[0]["version"] if top else None
 
     def current_note(self, name: str) -> str | None:
         """The note recorded with the current version of ``name``."""
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(self._log(name))
-        except Exception:
-            return None
+        log = read_log(self.spark, _LOG_SCHEMA, self._log(name))
         top = log.orderBy(F.desc("seq")).select("note").limit(1).collect()
         return top[0]["note"] if top else None
 

@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeledger.settings import read_log
+
 _LEDGER_SCHEMA = "batch_id long, info string"
 
 
@@ -43,10 +45,7 @@ class BatchLedger:
         self.path = f"{root.rstrip('/')}/_batches"
 
     def committed(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_LEDGER_SCHEMA).json(self.path)
-        except Exception:
-            return self.spark.createDataFrame([], _LEDGER_SCHEMA)
+        return read_log(self.spark, _LEDGER_SCHEMA, self.path)
 
     def is_committed(self, batch_id: int) -> bool:
         return not self.committed().where((F.col("batch_id") == batch_id) & ~self._is_note()).isEmpty()

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeledger.jobs.incremental import merge_orders, merge_products
-from storeledger.plans import core, marts, staging
+from storeledger.plans import approx, core, flows, marts, staging
+from storeledger.plans.calendar import calendar, days_of
 
 
 def ts(day, month=1, year=2024):
@@ -131,34 +132,43 @@ def test_incremental_load_marks(spark, small):
     assert got == [(1, 6), (2, 5), (3, 7)]
 
 
-def test_calendar_edges(spark):
-    cal = core.dim_date(spark, run_ts=dt.datetime(2024, 7, 1, 10, tzinfo=dt.timezone.utc), user="etl", role="analyst")
-    assert cal.count() == 25550
-    assert len(cal.columns) == 59
-    rows = cal.where(F.col("date_time_start").isin(
-        dt.date(2012, 12, 31), dt.date(2021, 1, 1), dt.date(2021, 1, 4), dt.date(2024, 2, 29)
-    )).orderBy("date_time_start").collect()
-    got = [(r.day_of_week_number, r.week_in_month_number, r.week_in_year_number, r.iso_week_number,
-            r.quarter_end_date, r.year_end_date) for r in rows]
-    eod = dt.time(23, 59, 59)
-    assert got == [
-        (1, 6, 54, 1, dt.datetime.combine(dt.date(2012, 12, 29), eod), dt.datetime.combine(dt.date(2012, 12, 30), eod)),
-        (5, 1, 1, 53, dt.datetime.combine(dt.date(2021, 3, 31), eod), dt.datetime.combine(dt.date(2021, 12, 31), eod)),
-        (1, 2, 2, 1, dt.datetime.combine(dt.date(2021, 3, 31), eod), dt.datetime.combine(dt.date(2021, 12, 31), eod)),
-        (4, 5, 9, 9, dt.datetime.combine(dt.date(2024, 3, 30), eod), dt.datetime.combine(dt.date(2024, 12, 30), eod)),
+def test_calendar_periods_end_where_they_end(spark):
+    days = [dt.date(2012, 12, 31), dt.date(2021, 1, 1), dt.date(2024, 2, 29)]
+    rows = calendar(spark).where(F.col("date").isin(days)).orderBy("date").collect()
+    assert [(r.weekday, r.iso_year, r.iso_week, r.month_end, r.quarter_end, r.year_end) for r in rows] == [
+        (1, 2013, 1, dt.date(2012, 12, 31), dt.date(2012, 12, 31), dt.date(2012, 12, 31)),
+        (5, 2020, 53, dt.date(2021, 1, 31), dt.date(2021, 3, 31), dt.date(2021, 12, 31)),
+        (4, 2024, 9, dt.date(2024, 2, 29), dt.date(2024, 3, 31), dt.date(2024, 12, 31)),
     ]
-    first = cal.orderBy("dwh_date_id").first()
-    assert first.dwh_date_id == 19900101 and first.date_value == "01-Jan-1990"
-    assert first.dwh_trace_run_id == 20240701120000
-    assert cal.agg(F.max("dwh_date_id")).first()[0] == 20591214
 
 
-def test_calendar_covers_the_orders(spark, small):
-    from storeledger.jobs.warehouse import calendar_days
+def test_calendar_adds_days_outside_its_span(spark, small):
+    # made-up orders long before and after the calendar's own days
+    orders = raw_frame(spark, small, "raw_orders", [
+        dict(order_id=1, order_date=dt.datetime(1970, 1, 1), delivery_date=dt.datetime(9999, 12, 31), created_at=ts(1)),
+        dict(order_id=2, order_date=dt.datetime(2024, 1, 1), created_at=ts(1)),
+    ])
+    days = calendar(spark, days_of(orders, "order_date", "delivery_date"))
+    assert days.count() == 25550 + 2 == days.select("date_id").distinct().count()
+    assert days.agg(F.min("date_id"), F.max("date_id")).first()[:] == (19700101, 99991231)
+
+
+def test_old_and_undated_orders_count_in_the_period_report(spark, small):
+    # made-up orders: one from 1970, one without a date
+    orders = raw_frame(spark, small, "raw_orders", [
+        dict(order_id=1, shop_id=1, sales_event="webshop_order", order_date=dt.datetime(1970, 1, 1), created_at=ts(1)),
+        dict(order_id=2, shop_id=1, sales_event="webshop_order", created_at=ts(1)),
+    ])
+    lines = spark.createDataFrame([(1, Decimal(5)), (2, Decimal(7))], "order_id long, position_amount decimal(26,4)")
+    shops = spark.createDataFrame([(1, "s")], "shop_id long, shop string")
+    rows = flows.revenue_by_calendar_period(orders, lines, shops).collect()
+    assert sorted((r.year or 0, r.period_level, r.total_order_intake) for r in rows) == [
+        (0, "year", 7), (1970, "month", 5), (1970, "quarter", 5), (1970, "year", 5)]
+
 
-    orders = raw_frame(spark, small, "raw_orders", [dict(order_id=1, order_date=dt.datetime(2070, 1, 1), created_at=ts(1))])
-    assert calendar_days(orders) == (dt.date(2070, 1, 1) - dt.date(1990, 1, 1)).days + 1
-    assert calendar_days(spark.read.parquet(f"{small}/raw_orders.parquet")) == 25550
+def test_top_products_of_many_equal_ones(spark):
+    lines = spark.range(40_000).selectExpr("id % 10000 AS product_id")
+    assert [tuple(r) for r in approx.approx_top_products(lines).collect()] == [(i + 1, i, 4) for i in range(20)]
 
 
 def test_retention_contributions_add_up(shop_case, spark, medium):
@@ -185,16 +195,6 @@ def test_empty_target_keeps_every_record(spark, small):
     assert got == [1, 2]
 
 
-def test_calendar_exact_period_ends(spark):
-    cal = core.dim_date(spark, start="2012-12-31", days=1, run_ts=dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc),
-                        user="etl", role="analyst", exact_period_ends=True)
-    row = cal.first()
-    eod = dt.time(23, 59, 59)
-    assert row.quarter_end_date == dt.datetime.combine(dt.date(2012, 12, 31), eod)
-    assert row.year_end_date == dt.datetime.combine(dt.date(2012, 12, 31), eod)
-    assert row.days_in_quarter == 92 and row.days_in_year == 366
-
-
 def test_single_batch_upsert(spark):
     from storeledger.operators.upsert import merge_upsert
 
