@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SAMPLE_SLOTS = 1 << 30
+_BITMAP_SLOTS = 1 << 25
 
 
 def bounded_sample(rows: DataFrame, key: str, expected_rows: int) -> DataFrame:
@@ -24,3 +29,31 @@ def bounded_sample(rows: DataFrame, key: str, expected_rows: int) -> DataFrame:
 def fold_of(key: str, folds: int) -> Column:
     """Fold of a row: the CRC-32 of its key, written as text, modulo ``folds``."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def may_be_among(keys: DataFrame) -> Callable[[str], Column]:
+    """A condition on a key column: false only for keys that are not in the one column of ``keys``.
+
+    The keys are hashed to a bitmap of fixed size, so it can go to every task
+    however many there are. It spares a shuffle to rows that a join by the key
+    would not change; with very many keys it spares fewer, and stays right.
+    """
+    slots = _slot(keys.columns[0]) + 1  # these functions count from 1
+    rows = keys.groupBy(F.bitmap_bucket_number(slots).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slots)).alias("bits")
+    ).collect()
+    bitmap = np.zeros((_BITMAP_SLOTS >> 15, 1 << 12), dtype=np.uint8)
+    for r in rows:
+        bitmap[r["bucket"] - 1] = np.frombuffer(r["bits"], dtype=np.uint8)
+    bits = bitmap.reshape(-1)
+
+    @F.arrow_udf("boolean")
+    def among(slot: pa.Array) -> pa.Array:
+        slot = slot.to_numpy()
+        return pa.array((bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool))
+
+    return lambda key: among(_slot(key))
+
+
+def _slot(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_BITMAP_SLOTS))

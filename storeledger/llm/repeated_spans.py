@@ -6,27 +6,29 @@ in their beginning, so equal beginnings meet whatever surrounds them. Spark's
 external sort brings them into text order, and each task marks all but the
 first of equal ones.
 
-Texts travel only where a passage may repeat: a first pass over all documents
-counts the least hashes in cells of fixed number.
+Texts travel only where they have to be compared: a first pass over all
+documents counts the least hashes in cells of fixed number, a second one sends
+digests, which settle passages that repeat as a whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm.words import mix
+from storeledger.llm.common import may_be_among
+from storeledger.llm.words import mix, range_hashes
 from storeledger.settings import ensure_checkpoint_dir
 from storeledger.sources.raw import read_raw
 
 SPAN = 100
 _GRAM = 16
 _GRAMS = SPAN - _GRAM + 1
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 _CELL_BITS, _SEGMENTS = 26, 64
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,6 +63,13 @@ def _chosen(data: np.ndarray) -> np.ndarray:
     return grams[_sliding(np.maximum, least) == grams]
 
 
+def _runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first start, end start, hash) of the runs of strings with one least hash."""
+    least = _sliding(np.minimum, _gram_hashes(data))
+    first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+    return first, np.append(first[1:], len(least)), least[first]
+
+
 def _string_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``SPAN`` bytes from each start on."""
     word, n = _words(data), len(data) - SPAN + 1
@@ -84,14 +93,13 @@ def repeated_cells(docs: DataFrame) -> np.ndarray:
     size = 1 << _CELL_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, size), dtype=bool)  # once, more than once
+        times = np.zeros(size, dtype=np.uint8)  # 2 stands for more than once
         for batch in batches:
             for _, _, data in _blocks(batch["text"]):
                 cells, counts = np.unique(_chosen(data) >> np.uint64(64 - _CELL_BITS), return_counts=True)
-                seen[1, cells] |= seen[0, cells] | (counts > 1)
-                seen[0, cells] = True
-        once, more = (np.packbits(s).reshape(_SEGMENTS, -1) for s in seen)
-        packed = [[pa.compress(r.tobytes(), "zstd", asbytes=True) for r in rows] for rows in (once, more)]
+                times[cells] = np.minimum(times[cells] + counts, 2)
+        parts = times.reshape(_SEGMENTS, -1)
+        packed = [[pa.compress(np.packbits(p >= least).tobytes(), "zstd", asbytes=True) for p in parts] for least in (1, 2)]
         yield pa.RecordBatch.from_pydict({"segment": np.arange(_SEGMENTS), "once": packed[0], "more": packed[1]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +114,7 @@ def repeated_cells(docs: DataFrame) -> np.ndarray:
 
     rows = (
         docs.select("text").mapInArrow(count, "segment long, once binary, more binary")
-        .repartition(_SEGMENTS, "segment").mapInArrow(add, "segment long, more binary").collect()
+        .repartition("segment").mapInArrow(add, "segment long, more binary").collect()
     )
     bits = np.zeros((_SEGMENTS, size // 8 // _SEGMENTS), dtype=np.uint8)
     for r in rows:
@@ -114,23 +122,79 @@ def repeated_cells(docs: DataFrame) -> np.ndarray:
     return bits.reshape(-1)
 
 
+def _settle(names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For runs sorted by least hash, digest and place: mark copies as repeated, and pass on what must be compared.
+
+    Of runs with equal text only the first can hold anything new. It has to be
+    compared if its least hash has other texts too, or comes back in its own.
+    """
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, waiting, met = None, None, False  # last (hash, digest); first run that waits for its successor
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            least, digest = batch["least"].to_numpy(), batch["digest"].to_numpy()
+            copy = np.zeros(len(least), dtype=bool)
+            copy[1:] = (least[1:] == least[:-1]) & (digest[1:] == digest[:-1])
+            copy[0] = seen == (least[0], digest[0])
+            seen = (least[-1], digest[-1])
+            yield batch.filter(pa.array(copy)).select(names).append_column("compare", pa.array(np.zeros(copy.sum(), dtype=bool)))
+            firsts = pa.Table.from_batches([batch.filter(pa.array(~copy))])
+            firsts = firsts if waiting is None else pa.concat_tables([waiting, firsts])
+            if not len(firsts):
+                continue
+            keys = firsts["least"].to_numpy()
+            same = keys[1:] == keys[:-1]
+            compare = np.concatenate(([met], same)) | np.append(same, False) | firsts["again"].to_numpy()
+            waiting, met = firsts.slice(len(firsts) - 1), bool(np.append(met, same)[-1])
+            yield from _compared(firsts.slice(0, len(firsts) - 1), compare[:-1], names)
+        if waiting is not None:
+            yield from _compared(waiting, np.array([met]) | waiting["again"].to_numpy(), names)
+
+    return settle
+
+
+def _compared(rows: pa.Table, compare: np.ndarray, names: list[str]) -> Iterator[pa.RecordBatch]:
+    picked = rows.filter(pa.array(compare)).select(names)
+    yield from picked.append_column("compare", pa.array(np.ones(len(picked), dtype=bool))).to_batches()
+
+
 def repeated_starts(docs: DataFrame) -> DataFrame:
     """(doc_id, first, end): starts of strings that also start earlier, in runs."""
     bits = repeated_cells(docs)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
+    def in_repeated_cells(least: np.ndarray) -> np.ndarray:
+        cell = least >> np.uint64(64 - _CELL_BITS)
+        return np.flatnonzero(bits[cell >> np.uint64(3)] >> (7 - (cell & np.uint64(7))).astype(np.uint8) & 1)
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for i, at, data in _blocks(batch["text"]):
+                first, end, least = _runs(data)
+                places, times = np.unique(_chosen(data), return_counts=True)
+                kept = in_repeated_cells(least)
+                first, end, least = first[kept], end[kept], least[kept]
+                again = np.isin(least, places[times > 1])
+                digest = range_hashes(data, first, end + SPAN - 1)
+                parts.append((np.full(len(kept), i), least.view(np.int64), digest.view(np.int64), at + first, at + end, again))
+            if parts:
+                doc, *columns = (np.concatenate(c) for c in zip(*parts))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(pa.array(doc)), *map(pa.array, columns)],
+                    names=["doc_id", "least", "digest", "first", "end", "again"],
+                )
+
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for i, at, data in _blocks(batch["text"]):
-                least = _sliding(np.minimum, _gram_hashes(data))
-                first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-                end, least = np.append(first[1:], len(least)), least[first]
-                cell = least >> np.uint64(64 - _CELL_BITS)
-                kept = np.flatnonzero(bits[cell >> np.uint64(3)] >> (7 - (cell & np.uint64(7))).astype(np.uint8) & 1)
-                raw = data.data
+                first, end, least = _runs(data)
+                kept, raw = in_repeated_cells(least), data.data
                 rows += [(i, k, at + a, raw[a : b + SPAN - 1]) for k, a, b in zip(least[kept].view(np.int64).tolist(), first[kept].tolist(), end[kept].tolist())]
-                if len(rows) > 50_000:
+                if len(rows) > 10_000:
                     yield _contexts(batch["doc_id"], rows)
                     rows = []
             if rows:
@@ -139,8 +203,8 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, met = None, np.zeros(0, np.uint64)  # strings of the last key, which may go on
         for batch in batches:
-            for at in range(0, batch.num_rows, 20_000):
-                some = batch.slice(at, 20_000)
+            for at in range(0, batch.num_rows, 5_000):
+                some = batch.slice(at, 5_000)
                 keys = some["least"].to_numpy()
                 text = some["text"].cast(pa.large_binary())
                 offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
@@ -170,9 +234,19 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
                     names=["doc_id", "first", "end"],
                 )
 
+    runs = docs.select("doc_id", "text").mapInArrow(
+        digests, f"doc_id {kind}, least long, digest long, first long, end long, again boolean"
+    ).repartition("least").sortWithinPartitions("least", "digest", "doc_id", "first")
+    settled = runs.mapInArrow(
+        _settle(["doc_id", "first", "end"]), f"doc_id {kind}, first long, end long, compare boolean"
+    ).checkpoint()
+    place = F.xxhash64("doc_id", "first")
+    asked = may_be_among(settled.where("compare").select(place.alias("place")))
     found = docs.select("doc_id", "text").mapInArrow(contexts, f"doc_id {kind}, least long, first long, text binary")
+    found = found.withColumn("place", place).where(asked("place")).drop("place")
     ordered = found.repartition("least").sortWithinPartitions("least", "doc_id", "first")
-    return ordered.mapInArrow(mark, f"doc_id {kind}, first long, end long")
+    marked = ordered.mapInArrow(mark, f"doc_id {kind}, first long, end long")
+    return marked.union(settled.where("NOT compare").drop("compare"))
 
 
 def _contexts(ids: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
@@ -193,7 +267,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     columns of these names are replaced.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    spans = repeated_starts(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("_starts"))
+    # All strings of a copy start earlier, in the first text like it: only that one has to be searched.
+    size = F.octet_length("text")
+    texts = docs.where(size >= SPAN).select("doc_id", size.alias("size"), F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    firsts = texts.groupBy("size", "a", "b").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = texts.join(firsts, ["size", "a", "b"]).where("doc_id != first_id").select("doc_id", "size").checkpoint()
+    may_be_copy = may_be_among(copies.select("doc_id"))
+    searched = docs.select("doc_id", "text").where(size >= SPAN)
+    searched = searched.where(~may_be_copy("doc_id")).union(
+        searched.where(may_be_copy("doc_id")).join(copies, "doc_id", "left_anti")
+    )
+    whole = copies.select("doc_id", F.lit(0).cast("long").alias("first"), (F.col("size") - SPAN + 1).cast("long").alias("end"))
+    spans = repeated_starts(searched).union(whole).groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("first", "end"))).alias("_starts")
+    ).checkpoint()
 
     @F.arrow_udf("struct<kept:binary,removed:array<struct<first:bigint,end:bigint>>>")
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
@@ -211,7 +298,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         span = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
         return pa.array(out, pa.struct([("kept", pa.binary()), ("removed", span)]))
 
-    joined = docs.join(spans, "doc_id", "left").withColumn("_cut", cut("text", "_starts"))
+    may_have_spans = may_be_among(spans.select("doc_id"))
+    joined = docs.where(may_have_spans("doc_id")).join(spans, "doc_id", "left").unionByName(
+        docs.where(~may_have_spans("doc_id")).withColumn("_starts", F.lit(None).cast(spans.schema["_starts"].dataType))
+    )
+    joined = joined.withColumn("_cut", cut("text", "_starts"))
     return joined.withColumns({"kept": F.col("_cut.kept"), "removed": F.col("_cut.removed")}).drop("_cut", "_starts")
 
 

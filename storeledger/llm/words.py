@@ -12,7 +12,7 @@ import pyarrow as pa
 
 NGRAM = 5
 _SPACE = 32
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -109,6 +109,14 @@ def word_hashes(texts: pa.Array, table: np.ndarray = WORDS) -> tuple[np.ndarray,
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), breaks)
 
 
+def range_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes from each ``first`` up to its ``end``; equal ranges have equal hashes."""
+    _Powers.reach(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data + np.uint64(1)) * _Powers.up[: len(data)], out=sums[1:])
+    return mix((sums[end] - sums[first]) * _Powers.down[first])
+
+
 def ngram_hashes(words: np.ndarray, first: np.ndarray, n: int = NGRAM) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's ``n`` successive words, and where each text's begin.
 
