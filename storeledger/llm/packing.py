@@ -28,7 +28,7 @@ from storeledger.sources.raw import read_raw
 
 CAPACITY = 2048
 END_ID = 0
-_TEXTS_PER_CALL = 500
+_TEXTS_PER_CALL = 1000
 _RANK_BITS = 48
 
 

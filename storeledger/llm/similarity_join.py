@@ -21,6 +21,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ from storeledger.sources.raw import read_raw
 # Links need 100 * shared >= PERCENT * union.
 PERCENT = 75
 # Word counts are kept in this many cells, whatever the size of the corpus.
-CELL_BITS, SEGMENT_BITS = 22, 16
+CELL_BITS, SEGMENT_BITS = 24, 17
 # Sets of one n-gram compared in one task; larger groups are split into pairs of blocks.
 BLOCK_SETS = 4_000
 
@@ -59,8 +60,8 @@ def _set_id(grams: np.ndarray) -> int:
 
 
 def _parity(grams: np.ndarray) -> bytes:
-    """Bitmap of at least two bits per n-gram; a bit tells whether an odd number of n-grams fall on it."""
-    bits = max(64, 1 << (2 * len(grams) - 1).bit_length())
+    """Bitmap of at least four bits per n-gram; a bit tells whether an odd number of n-grams fall on it."""
+    bits = max(64, 1 << (4 * len(grams) - 1).bit_length())
     odd = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool), bitorder="little").tobytes()
 
@@ -88,36 +89,37 @@ def word_levels(docs: DataFrame) -> np.ndarray:
     size = 1 << SEGMENT_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << CELL_BITS, dtype=np.int64)
+        counts = np.zeros(1 << CELL_BITS, dtype=np.uint32)
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS_PER_CALL):
                 words, _ = word_hashes(batch["text"][at : at + _TEXTS_PER_CALL])
-                counts += np.bincount((words >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(counts))
-        yield pa.RecordBatch.from_pydict({
-            "segment": np.arange(len(counts) // size), "counts": [c.tobytes() for c in counts.reshape(-1, size)]
-        })
+                cells, found = np.unique(words >> np.uint64(64 - CELL_BITS), return_counts=True)
+                counts[cells] += found.astype(np.uint32)
+        packed = [pa.compress(c.tobytes(), "zstd", asbytes=True) for c in counts.reshape(-1, size)]
+        yield pa.RecordBatch.from_pydict({"segment": np.arange(len(packed)), "counts": packed})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for segment, counts in zip(batch["segment"].to_pylist(), batch["counts"]):
-                sums[segment] = sums.get(segment, 0) + np.frombuffer(counts.as_buffer(), dtype=np.int64)
-        levels = [np.frexp(c)[1].astype(np.uint8).tobytes() for c in sums.values()]
+            for segment, packed in zip(batch["segment"].to_pylist(), batch["counts"]):
+                counts = pa.decompress(packed.as_buffer(), 4 * size, "zstd", asbytes=True)
+                sums[segment] = sums.get(segment, 0) + np.frombuffer(counts, dtype=np.uint32).astype(np.int64)
+        levels = [pa.compress(np.frexp(c)[1].astype(np.uint8).tobytes(), "zstd", asbytes=True) for c in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int64()), pa.array(levels, pa.binary())], names=["segment", "levels"])
 
     segments = (1 << CELL_BITS) // size
     rows = (
         docs.select("text").mapInArrow(count, "segment long, counts binary")
-        .repartition(segments, "segment").mapInArrow(add, "segment long, levels binary").collect()
+        .repartition("segment").mapInArrow(add, "segment long, levels binary").collect()
     )
     levels = np.zeros((segments, size), dtype=np.uint8)
     for r in rows:
-        levels[r["segment"]] = np.frombuffer(r["levels"], dtype=np.uint8)
+        levels[r["segment"]] = np.frombuffer(pa.decompress(bytes(r["levels"]), size, "zstd", asbytes=True), dtype=np.uint8)
     return levels.reshape(-1)
 
 
-def prefix_postings(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """(gram, set_id, size, at): the rare first n-grams of each set that more than one set may hold.
+def shared_postings(docs: DataFrame, levels: np.ndarray) -> DataFrame:
+    """(gram, set_id, size, at): the rare first n-grams of each set that are among those of another set too.
 
     An n-gram with a word that occurs once in all documents is left out. The
     top bits of ``gram`` hold the level of its rarest word, so its order is the
@@ -145,7 +147,27 @@ def prefix_postings(docs: DataFrame, levels: np.ndarray) -> DataFrame:
             columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["gram", "set_id", "size", "at"])
 
-    return docs.select("text").mapInArrow(postings, "gram long, set_id long, size long, at long").distinct()
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last row waits for the next batch: only then is it known whether its n-gram goes on.
+        last, goes_on = np.zeros((0, 4), dtype=np.int64), False
+        for batch in batches:
+            rows = np.concatenate((last, np.stack([c.to_numpy() for c in batch.columns], axis=1)))
+            if not len(rows):
+                continue
+            new = np.ones(len(rows), dtype=bool)
+            new[1:] = (rows[1:, :2] != rows[:-1, :2]).any(axis=1)  # copies of a set
+            rows = rows[new]
+            same = rows[1:, 0] == rows[:-1, 0]
+            kept = np.concatenate(([goes_on], same)) | np.append(same, False)
+            last, goes_on = rows[-1:], bool(kept[-1])
+            found = rows[:-1][kept[:-1]].T
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=batch.schema.names)
+        if goes_on:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in last.T], names=["gram", "set_id", "size", "at"])
+
+    schema = "gram long, set_id long, size long, at long"
+    rare = docs.select("text").mapInArrow(postings, schema).repartition("gram")
+    return rare.sortWithinPartitions("gram", "set_id").mapInArrow(shared, schema)
 
 
 def _may_link(a: str, b: str) -> str:
@@ -204,17 +226,12 @@ def _unconnected_pairs(postings: DataFrame, labels: DataFrame, parities: DataFra
     )
     opened = labelled.groupBy("gram").agg(
         F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("sets")
-    ).where("low != high").select("gram", F.ceil(F.col("sets") / BLOCK_SETS).alias("blocks"))
-    rows = labelled.join(opened, "gram").join(parities, "set_id")
-    # Sets that may link have bitmaps of equal or neighbouring width. A set meets
-    # the narrower ones with its bitmap folded in half.
-    wide = F.length("parity")
-    rows = rows.withColumn("width", F.explode(F.when(wide > 8, F.array(wide, wide / 2)).otherwise(F.array(wide.cast("double"))))).withColumn(
-        "width", F.col("width").cast("int")
-    )
+    ).where("low != high")
+    rows = labelled.join(opened.select("gram", F.ceil(F.col("sets") / BLOCK_SETS).alias("blocks")), "gram")
+    rows = rows.join(parities, "set_id")
     own = F.pmod("set_id", "blocks")
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    group = F.xxhash64("gram", "width", F.least(own, "other"), F.greatest(own, "other"))
+    group = F.xxhash64("gram", F.least(own, "other"), F.greatest(own, "other"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -229,21 +246,22 @@ def _unconnected_pairs(postings: DataFrame, labels: DataFrame, parities: DataFra
         if held is not None:
             yield from _close_pairs(held)
 
-    ordered = rows.select(group.alias("group"), "width", "set_id", "label", "size", "reach", "at", "parity").repartition("group")
+    ordered = rows.select(group.alias("group"), "set_id", "label", "size", "reach", "at", "parity").repartition("group")
     return ordered.sortWithinPartitions("group").mapInArrow(compare, "a long, b long").distinct()
 
 
 def _close_pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     """Pairs of sets in the same group that the filters let pass."""
-    columns = {c: rows[c].to_numpy() for c in ("group", "width", "set_id", "label", "size", "reach", "at")}
+    columns = [rows[c].to_numpy() for c in ("group", "set_id", "label", "size", "reach", "at")]
     parities = rows["parity"].combine_chunks()
-    for width in np.unique(columns["width"]).tolist():
-        picked = np.flatnonzero(columns["width"] == width)
-        group, _, ids, labels, sizes, reach, at = (c[picked] for c in columns.values())
-        bits, folded = np.zeros((len(picked), width // 8), np.uint64), np.zeros(len(picked), bool)
+    widths = pa.compute.binary_length(parities).to_numpy()
+    # Sets that may link have bitmaps of equal or neighbouring width; the wider one is folded in half.
+    for width in np.unique(widths).tolist():
+        picked = np.flatnonzero((widths == width) | (widths == 2 * width))
+        group, ids, labels, sizes, reach, at = (c[picked] for c in columns)
+        bits, folded = np.zeros((len(picked), width // 8), np.uint64), widths[picked] > width
         for i, p in enumerate(picked.tolist()):
             own = np.frombuffer(parities[p].as_buffer(), dtype=np.uint64)
-            folded[i] = len(own) > width // 8
             bits[i] = own[: width // 8] ^ own[width // 8 :] if folded[i] else own
         ends = np.searchsorted(group, group, side="right")
         found = []
@@ -274,13 +292,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     sets = ngram_sets(docs).checkpoint()
     parities = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("parity").alias("parity"))
-    postings = prefix_postings(docs, word_levels(docs)).checkpoint()
-    shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("gram")
-    shared = postings.join(shared, "gram")
+    shared = shared_postings(docs, word_levels(docs)).checkpoint()
     # N-grams that no other set shares cannot be in an overlap: the others are a set's reach.
     prefix = F.col("size") - F.ceil(F.col("size") * PERCENT / 100) + 1
     reach = shared.groupBy("set_id").agg((F.first("size") - F.first(prefix) + F.count(F.lit(1))).alias("reach"))
-    shared = shared.join(reach, "set_id").where(f"100 * reach >= {PERCENT} * size").checkpoint()
+    # The n-grams of a shared passage have the same sets: one of them will do.
+    members = shared.groupBy("gram").agg(
+        F.bit_xor(F.xxhash64("set_id")).alias("members"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("again"),
+        F.count(F.lit(1)).alias("sets"),
+    )
+    grams = members.groupBy("members", "again", "sets").agg(F.min("gram").alias("gram")).select("gram")
+    shared = shared.join(grams, "gram").join(reach, "set_id").where(f"100 * reach >= {PERCENT} * size").checkpoint()
     first = F.min(F.struct(F.expr("size - reach").alias("own"), "set_id", "size", "reach", "at"))
     pivots = shared.groupBy("gram").agg(first.alias("pivot")).select("gram", "pivot.*")
     pairs = shared.alias("x").join(pivots.alias("p"), "gram").where("x.set_id != p.set_id AND " + _may_link("x", "p"))

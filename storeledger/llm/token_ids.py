@@ -77,15 +77,13 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a NULL text counts as empty."""
         split = [self.words(t) if t else [] for t in texts]
-        # The texts' own words first: a small dictionary answers faster than all remembered ones.
+        # A small dictionary of the texts' own words answers faster than the one of all remembered words.
         ids = dict.fromkeys(chain.from_iterable(split))
-        known = self.known
-        new = [w for w in ids if w not in known]
-        found = self._encode_words(new)
-        if len(known) + len(new) <= self.remembered:
-            known.update(found)
-        for w in ids:
-            ids[w] = known[w] if w in known else found[w]
+        ids = dict(zip(ids, map(self.known.get, ids)))
+        found = self._encode_words([w for w, known in ids.items() if known is None])
+        ids.update(found)
+        if len(self.known) + len(found) <= self.remembered:
+            self.known.update(found)
         return [b"".join(map(ids.__getitem__, words)) for words in split]
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:

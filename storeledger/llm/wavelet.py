@@ -32,7 +32,7 @@ MAGIC = b"WVMX0001"
 END_ID = 1
 # A shard is closed once it holds this many ids; one document is never split.
 SHARD_IDS = 4_000_000
-_TEXTS_PER_CALL = 500
+_TEXTS_PER_CALL = 1000
 
 
 class WaveletMatrix:
