@@ -14,14 +14,21 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.plans import core, marts, staging
+from storeledger.plans import core, history, marts, staging
 from storeledger.plans.calendar import calendar, days_of
-from storeledger.plans.quality import check_not_null
+from storeledger.plans.quality import check_not_null, quality_report, raise_on_errors
 from storeledger.settings import new_run_dir
 from storeledger.sources.raw import read_all_raw, read_raw
 from storeledger.sources.tables import TableStore
 
 
+# Type 2 histories kept by the daily run: table name, staging projection, first build and merge, by raw table.
+HISTORIES = {
+    "raw_customers": ("d_customer_history", staging.stg_customers, history.customer_history, history.merge_customer_history),
+    "raw_products": ("d_products_history", staging.stg_products, history.product_history, history.merge_product_history),
+}
+
+
 def _store(spark: SparkSession, name: str) -> TableStore:
     return TableStore(spark, new_run_dir(spark, name))
 
@@ -173,7 +180,8 @@ def update_warehouse(spark: SparkSession, folder: str, root: str) -> DataFrame:
     run the warehouse is built from the raw extracts. Every staged file is
     loaded once into the raw tables; files loaded but not yet merged are
     merged into the customer, product, order and order-line tables by
-    high-water mark and upsert; the shop dimension is rebuilt from the
+    high-water mark and upsert, and their customer and product rows join the
+    version histories, closing the versions they replace; the shop dimension is rebuilt from the
     widened raw shops. Both marts are kept in additive form: only the orders
     touched by the merged files (or by changed shop rows), and only their
     customers, are recomputed, their old contributions taken out and the new
@@ -206,6 +214,10 @@ def update_warehouse(spark: SparkSession, folder: str, root: str) -> DataFrame:
             "entity", "file_id", "arrived_at", *base_columns
         )
         updates[name] = merge(store.read(name), records)
+    for table, (name, stage_rows, build, merge) in HISTORIES.items():
+        stored = store.read(name) if store.exists(name) else build(stage_rows(landing.base(table)))
+        loaded = landing.loaded(table)
+        updates[name] = stored if loaded is None else merge(stored, stage_rows(loaded.join(pending, "file_id", "left_semi")))
     updates["d_shops"] = core.dim_shop(staging.stg_shops(landing.table("raw_shops")))
     revenue_basis = json.loads(store.current_note(REVENUE_PARTS))
     retention_basis = json.loads(store.current_note(RETENTION_PARTS))
@@ -307,3 +319,18 @@ def register_staging_views(spark: SparkSession, folder: str) -> list[str]:
         df.createOrReplaceTempView(name)
         names.append(name)
     return names
+
+
+def checked_daily_run(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """:func:`update_warehouse`, then the source checks over the widened raw tables.
+
+    The report is stored as ``quality_report`` first; then error-severity
+    failures end the run with
+    :class:`~storeledger.plans.quality.DataQualityError`.
+    """
+    from storeledger.sources.landing import RawLanding
+
+    mart = update_warehouse(spark, folder, root)
+    report = quality_report(RawLanding(spark, folder, f"{root}/landing").tables())
+    raise_on_errors(TableStore(spark, f"{root}/tables").publish("quality_report", report))
+    return mart

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from storeledger.operators.latest import recency_order
 from storeledger.plans import marts, staging
@@ -179,8 +180,10 @@ def maintain_shop_revenue(spark: SparkSession, orders_path: str, lines_path: str
         bucket = F.pmod(F.xxhash64("order_id"), F.lit(SEEN_BUCKETS)).alias("bucket")
         delta_path = f"{seen_root}/batch_id={batch_id}/attempt={attempt}"
         batch.select("*", bucket).write.partitionBy("bucket").parquet(delta_path)
-        delta = spark.read.parquet(delta_path)
+        # A batch may hold no rows; the known schema lets it be read back all the same.
+        delta = spark.read.schema(batch.select("*", bucket).schema).parquet(delta_path)
         last = ledger.last()
+        seen_schema = StructType([*delta.schema.fields, StructField("batch_id", LongType()), StructField("attempt", StringType())])
         d_orders, d_lines = delta.where(F.col("kind") == "o"), delta.where(F.col("kind") == "l")
         parts = [marts.revenue_contributions(d_orders.drop("bucket"), d_lines.drop("bucket"), shops)]
         if last is not None:
@@ -188,7 +191,8 @@ def maintain_shop_revenue(spark: SparkSession, orders_path: str, lines_path: str
             touched = [r["bucket"] for r in delta.select("bucket").distinct().collect()]
             done = ledger.attempts().where(F.col("batch_id") <= last)
             prior = (
-                spark.read.parquet(seen_root).where(F.col("bucket").isin(touched))
+                spark.read.schema(seen_schema).parquet(seen_root)
+                .where(F.col("bucket").isin(touched))
                 .join(done, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
             )
             p_orders, p_lines = prior.where(F.col("kind") == "o"), prior.where(F.col("kind") == "l")

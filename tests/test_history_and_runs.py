@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeledger.jobs import incremental, warehouse
-from storeledger.plans import core, history, marts, staging
+from storeledger.plans import core, history, marts, quality, staging
 from storeledger.sources.landing import RawLanding
 from storeledger.sources.raw import read_raw
 from storeledger.sources.tables import TableStore
@@ -77,3 +77,13 @@ def test_full_refresh_takes_all_inputs(spark, small, scratch):
                               staging.stg_shops(tables["raw_shops"]))
     assert orders.count() > read_raw(spark, small, "raw_orders").count()
     assert rows_of(refreshed) == rows_of(want)
+
+
+def test_checked_run_stores_histories_and_report_before_it_fails(spark, small, scratch):
+    with pytest.raises(quality.DataQualityError):
+        warehouse.checked_daily_run(spark, small, scratch)
+    store = TableStore(spark, f"{scratch}/tables")
+    assert store.read("quality_report").count() == 49
+    landed = RawLanding(spark, small, f"{scratch}/landing")
+    whole = history.customer_history(staging.stg_customers(landed.table("raw_customers")))
+    assert rows_of(store.read("d_customer_history")) == rows_of(whole)

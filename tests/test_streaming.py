@@ -48,6 +48,19 @@ def test_revenue_with_partners_far_apart(spark, medium, scratch):
     assert rows_of(mart) == rows_of(warehouse.shop_revenue_report(spark, medium))
 
 
+def test_revenue_survives_empty_batches(spark, small, scratch):
+    orders, lines = read_raw(spark, small, "raw_orders"), read_raw(spark, small, "raw_order_positions")
+    shops = staging.stg_shops(read_raw(spark, small, "raw_shops"))
+    o_src, l_src, root = f"{scratch}/orders", f"{scratch}/lines", f"{scratch}/run"
+    _write_files(orders.limit(0), o_src, 1)
+    _write_files(lines.limit(0), l_src, 1)
+    streams.maintain_shop_revenue(spark, o_src, l_src, shops, root, max_files=1)
+    _write_files(orders, o_src, 1)
+    _write_files(lines, l_src, 1)
+    mart = streams.maintain_shop_revenue(spark, o_src, l_src, shops, root, max_files=1)
+    assert rows_of(mart) == rows_of(warehouse.shop_revenue_report(spark, small))
+
+
 def test_stage_files_load_exactly_once(spark, medium, scratch):
     stage = read_raw(spark, medium, "stage_files")
     src, root = f"{scratch}/stage", f"{scratch}/run"
