@@ -102,7 +102,8 @@ class PageReader(HTMLParser):
             if self.open[-1].digest is not None:
                 self.open[-1].digest.update(digest)
             if element.tag in (BOX_TAGS if element.inside else BLOCK_TAGS - ARTICLE_TAGS - {"body", "html"}):
-                self.elements.append((int.from_bytes(digest, "little", signed=True), element.first, len(self.blocks)))
+                # The last block is the empty one that what follows will fill.
+                self.elements.append((int.from_bytes(digest, "little", signed=True), element.first, len(self.blocks) - 1))
 
     def _close_to(self, tags: set[str], within: set[str]) -> None:
         """End the innermost open element of ``tags``, unless one of ``within`` encloses it more closely."""

@@ -168,7 +168,8 @@ def test_wavelet_matrix_lookups():
         assert [matrix.locate(value, k) for k in range(len(places) + 1)] == [*places.tolist(), -1]
 
 
-def test_token_files_round_trip(docs, no_docs, texts, scratch):
+def test_token_files_round_trip(docs, no_docs, texts, scratch, monkeypatch):
+    monkeypatch.setattr(wavelet, "_TEXTS_PER_CALL", 3)
     path = tokenizer_file("word_bpe_49k.json")
     files = wavelet.write_token_files(docs, f"{scratch}/tokens", path, shard_ids=500)
     assert files.count() > 3
