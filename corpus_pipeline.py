@@ -66,7 +66,7 @@ def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 STAGES = [
     ("language ID", known_language),
     ("n-gram Jaccard join", one_of_each_group),
-    ("suffix-array dedup", without_repeats),
+    ("repeated passages", without_repeats),
     ("benchmark decontamination", without_benchmarks),
     ("best-fit packing", packed),
 ]

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SAMPLE_SLOTS = 1 << 30
@@ -57,3 +57,14 @@ def may_be_among(keys: DataFrame) -> Callable[[str], Column]:
 
 def _slot(key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(_BITMAP_SLOTS))
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of 1,000 rows, unless the session has a setting of its own.
+
+    Spark's default of 10,000 rows is meant for rows of numbers; as many texts
+    take a good part of a worker's memory.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, "1000")

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm.common import bounded_sample, fold_of
+from storeledger.llm.common import bound_batches, bounded_sample, fold_of
 from storeledger.sources.raw import read_raw
 
 UNDETERMINED = "und"
@@ -146,6 +146,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     languages go to the first in alphabetical order.
     """
 
+    bound_batches(docs.sparkSession)
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         memory = WordMemory(model) if model else None

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from storeledger.llm.common import bound_batches
 from storeledger.llm.token_ids import tokenizer_file, word_encoder
 from storeledger.settings import new_run_dir
 from storeledger.sources.raw import read_raw
@@ -121,6 +122,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     every text; a NULL text counts as empty. Of a longer document, only the
     first piece may be shorter than ``capacity``. Repeated rows stay repeated.
     """
+    bound_batches(docs.sparkSession)
     schema = StructType([docs.schema["doc_id"]]).fields
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

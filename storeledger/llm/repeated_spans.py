@@ -1,10 +1,9 @@
 """Removal of passages that an earlier document, or the same one earlier, already has.
 
-Passages are compared as bytes. Every string of ``SPAN`` bytes is a suffix's
-beginning; suffixes are dealt to tasks by the least hash among the short grams
-in their beginning, so equal beginnings meet whatever surrounds them. Spark's
-external sort brings them into text order, and each task marks all but the
-first of equal ones.
+Passages are compared as bytes. Every string of ``SPAN`` bytes is dealt to a
+task by the least hash among the short grams in it, so equal strings meet
+whatever surrounds them. Spark's external sort brings them into the order of
+the corpus, and each task marks all but the first of equal ones.
 
 Texts travel only where they have to be compared: a first pass over all
 documents counts the least hashes in cells of fixed number, a second one sends
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm.common import may_be_among
+from storeledger.llm.common import bound_batches, may_be_among
 from storeledger.llm.words import mix, range_hashes
 from storeledger.settings import ensure_checkpoint_dir
 from storeledger.sources.raw import read_raw
@@ -266,6 +265,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     NULL text counts as empty. ``removed`` holds (first, end) of maximal runs;
     columns of these names are replaced.
     """
+    bound_batches(docs.sparkSession)
     ensure_checkpoint_dir(docs.sparkSession)
     # All strings of a copy start earlier, in the first text like it: only that one has to be searched.
     size = F.octet_length("text")

@@ -25,6 +25,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeledger.llm.common import bound_batches
 from storeledger.llm.words import NGRAM, ngram_hashes, word_hashes
 from storeledger.operators.components import component_labels
 from storeledger.settings import ensure_checkpoint_dir
@@ -289,6 +290,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     than five words has all of them as its one n-gram; a NULL or blank text has
     none and no links. Repeated rows stay repeated.
     """
+    bound_batches(docs.sparkSession)
     ensure_checkpoint_dir(docs.sparkSession)
     sets = ngram_sets(docs).checkpoint()
     parities = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("parity").alias("parity"))

@@ -24,6 +24,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storeledger.llm.common import bound_batches
 from storeledger.llm.token_ids import tokenizer_file, word_encoder
 from storeledger.settings import new_run_dir
 from storeledger.sources.raw import read_raw
@@ -201,6 +202,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, shard_ids: i
         if texts:
             yield close()
 
+    bound_batches(docs.sparkSession)
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     files = ordered.mapInArrow(encode, "path string, part long, shard long, n_docs long, n_tokens long")
     files.write.parquet(f"{folder}/files")
