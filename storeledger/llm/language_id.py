@@ -26,7 +26,7 @@ from storeledger.sources.raw import read_raw
 UNDETERMINED = "und"
 # Rows of labelled text the model is fitted on, and distinct words it keeps.
 TRAINING_ROWS = 20_000
-KNOWN_WORDS = 50_000
+KNOWN_WORDS = 20_000
 LONGEST_GRAM = 4
 # Log10 frequency given to a word or n-gram that a language never showed.
 UNSEEN_LOG = -7.0
