@@ -3,9 +3,8 @@
 An exact prefix-filter join. N-grams are ordered rare first, by the count of
 their rarest word, and only the first ones of each document are compared: two
 sets as similar as asked must share one of these. Equal sets count as one
-throughout. What meets in an n-gram is pruned by length, by the n-gram's
-position and by how many of its n-grams a set shares with anyone; each
-remaining pair is verified once.
+throughout. What meets in an n-gram is pruned by length and by the n-gram's
+position; each remaining pair is verified once.
 
 Copies of one text make huge groups, so links are found in two steps. First
 every set is held against one set per n-gram, the one with the fewest n-grams
@@ -172,11 +171,10 @@ def shared_postings(docs: DataFrame, levels: np.ndarray) -> DataFrame:
 
 
 def _may_link(a: str, b: str) -> str:
-    """SQL condition: the length, reach and position filters let sets ``a`` and ``b`` of one n-gram pass."""
+    """SQL condition: the length and position filters let sets ``a`` and ``b`` of one n-gram pass."""
     least = f"{PERCENT} * ({a}.size + {b}.size)"
     return (
         f"100 * least({a}.size, {b}.size) >= {PERCENT} * greatest({a}.size, {b}.size)"
-        f" AND {100 + PERCENT} * least({a}.reach, {b}.reach) >= {least}"
         f" AND {100 + PERCENT} * (least({a}.at, {b}.at) + least({a}.size - {a}.at, {b}.size - {b}.at)) >= {least}"
     )
 
@@ -247,19 +245,19 @@ def _unconnected_pairs(postings: DataFrame, labels: DataFrame, parities: DataFra
         if held is not None:
             yield from _close_pairs(held)
 
-    ordered = rows.select(group.alias("group"), "set_id", "label", "size", "reach", "at", "parity").repartition("group")
+    ordered = rows.select(group.alias("group"), "set_id", "label", "size", "at", "parity").repartition("group")
     return ordered.sortWithinPartitions("group").mapInArrow(compare, "a long, b long").distinct()
 
 
 def _close_pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     """Pairs of sets in the same group that the filters let pass."""
-    columns = [rows[c].to_numpy() for c in ("group", "set_id", "label", "size", "reach", "at")]
+    columns = [rows[c].to_numpy() for c in ("group", "set_id", "label", "size", "at")]
     parities = rows["parity"].combine_chunks()
     widths = pa.compute.binary_length(parities).to_numpy()
     # Sets that may link have bitmaps of equal or neighbouring width; the wider one is folded in half.
     for width in np.unique(widths).tolist():
         picked = np.flatnonzero((widths == width) | (widths == 2 * width))
-        group, ids, labels, sizes, reach, at = (c[picked] for c in columns)
+        group, ids, labels, sizes, at = (c[picked] for c in columns)
         bits, folded = np.zeros((len(picked), width // 8), np.uint64), widths[picked] > width
         for i, p in enumerate(picked.tolist()):
             own = np.frombuffer(parities[p].as_buffer(), dtype=np.uint64)
@@ -270,7 +268,7 @@ def _close_pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
             a = np.flatnonzero(np.arange(len(group)) + step < ends)
             b = a + step
             least = _least_overlap(sizes[a], sizes[b])
-            passed = (labels[a] != labels[b]) & ~(folded[a] & folded[b]) & (np.minimum(reach[a], reach[b]) >= least)
+            passed = (labels[a] != labels[b]) & ~(folded[a] & folded[b])
             passed &= 100 * np.minimum(sizes[a], sizes[b]) >= PERCENT * np.maximum(sizes[a], sizes[b])
             passed &= np.minimum(at[a], at[b]) + np.minimum(sizes[a] - at[a], sizes[b] - at[b]) >= least
             a, b, least = a[passed], b[passed], least[passed]
@@ -295,17 +293,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets = ngram_sets(docs).checkpoint()
     parities = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("parity").alias("parity"))
     shared = shared_postings(docs, word_levels(docs)).checkpoint()
-    # N-grams that no other set shares cannot be in an overlap: the others are a set's reach.
+    # How many of its first n-grams a set has to itself only serves to choose whom others are held against.
     prefix = F.col("size") - F.ceil(F.col("size") * PERCENT / 100) + 1
-    reach = shared.groupBy("set_id").agg((F.first("size") - F.first(prefix) + F.count(F.lit(1))).alias("reach"))
+    own = shared.groupBy("set_id").agg((F.first(prefix) - F.count(F.lit(1))).alias("own"))
     # The n-grams of a shared passage have the same sets: one of them will do.
     members = shared.groupBy("gram").agg(
         F.bit_xor(F.xxhash64("set_id")).alias("members"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("again"),
         F.count(F.lit(1)).alias("sets"),
     )
     grams = members.groupBy("members", "again", "sets").agg(F.min("gram").alias("gram")).select("gram")
-    shared = shared.join(grams, "gram").join(reach, "set_id").where(f"100 * reach >= {PERCENT} * size").checkpoint()
-    first = F.min(F.struct(F.expr("size - reach").alias("own"), "set_id", "size", "reach", "at"))
+    shared = shared.join(grams, "gram").join(own, "set_id").checkpoint()
+    first = F.min(F.struct("own", "set_id", "size", "at"))
     pivots = shared.groupBy("gram").agg(first.alias("pivot")).select("gram", "pivot.*")
     pairs = shared.alias("x").join(pivots.alias("p"), "gram").where("x.set_id != p.set_id AND " + _may_link("x", "p"))
     links = verified(docs, pairs.select(F.least("x.set_id", "p.set_id").alias("a"), F.greatest("x.set_id", "p.set_id").alias("b")))

@@ -65,6 +65,16 @@ def test_similarity_join_equals_all_pairs(docs, no_docs, texts):
     assert similarity_join.similar_documents(no_docs).count() == 0
 
 
+def test_similarity_join_links_a_text_with_its_longer_version(spark):
+    # 80 n-grams, the same with 20 more of rarer words, and a text that keeps those words from being unique.
+    common = [f"common{i}" for i in range(84)]
+    rare = [f"rare{i}" for i in range(20)]
+    rows = [(1, " ".join(common)), (2, " ".join(common + rare)), (3, " ".join(rare[::-1]))]
+    rows += [(10 + i, " ".join(common[::-1][i:] + common[::-1][:i])) for i in range(0, 84, 21)]
+    got = similarity_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.where("doc_id < 4").collect()} == {1: (80, 1), 2: (100, 1), 3: (16, 3)}
+
+
 def test_similarity_join_splits_large_groups(docs, monkeypatch):
     whole = sorted(map(tuple, similarity_join.similar_documents(docs).collect()))
     monkeypatch.setattr(similarity_join, "BLOCK_SETS", 2)
