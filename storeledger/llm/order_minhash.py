@@ -1,11 +1,14 @@
 """Document fingerprints by Order MinHash, built from SQL functions alone.
 
-A text's word pairs (and, in short texts, its runs of four characters) are
-its k-mers; a k-mer that occurs again counts as a new one, by its occurrence
-number. For every hash function the two least k-mers are taken in the order
-they have in the text, and hashed together. Two texts agree in a hash function
-only if they share both k-mers and their order, so moved passages tell as well
-as changed words.
+A text's word pairs (and, in short texts, its runs of four characters) are its
+k-mers; a k-mer that occurs again counts as a new one, by its occurrence number. For every hash
+function the two least k-mers are taken in the order they have in the text, and
+hashed together. Two texts agree in a hash function only if they share both
+k-mers and their order, so moved passages tell as well as changed words.
+
+The hash functions are turns of one: each counts from a start of its own, and
+past the greatest hash goes on at the least. So one sorting of all k-mers
+answers every function, however long the text.
 """
 
 from __future__ import annotations
@@ -18,11 +21,11 @@ from pyspark.sql import functions as F
 from storeledger.settings import ensure_checkpoint_dir
 
 HASHES = 64
-# The hash functions choose among so many k-mers of a text, the least ones by a common hash.
-SKETCH = 64
 # Texts up to this length also count their runs of characters.
 SHORT_CHARS = 200
 CHAR_RUN = 4
+# K-mers are sorted as single numbers: their hash in the upper 33 bits, their place in the text, from 1, in the lower ones.
+PLACE_BITS = 31
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -34,46 +37,65 @@ def _pairs(items: Column) -> Column:
     return F.zip_with(F.slice(items, 1, F.greatest(F.size(items) - 1, F.lit(0))), F.slice(items, 2, F.size(items)), lambda a, b: F.xxhash64(a, b))
 
 
+def _runs(chars: Column) -> Column:
+    """Hashes of all runs of characters; a shorter text is one run."""
+    first = F.slice(chars, 1, F.greatest(F.size(chars) - CHAR_RUN + 1, F.lit(1)))
+    return F.transform(first, lambda c, i: F.xxhash64(c, *(F.get(chars, i + k) for k in range(1, CHAR_RUN))))
+
+
 def _kmers(text: Column) -> Column:
-    """Hashes of the text's k-mers in text order."""
-    runs = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(text) - CHAR_RUN + 1, F.lit(1))),
-        lambda i: F.xxhash64(F.substring(text, i, F.lit(CHAR_RUN))),
-    )
-    short = F.when((F.length(text) > 0) & (F.length(text) <= SHORT_CHARS), runs).otherwise(F.array().cast("array<bigint>"))
-    return F.concat(_let(F.split(text, " "), _pairs), short)
+    """Hashes of the text's k-mers, word pairs first, each kind in text order."""
+    runs = F.when((F.length(text) > 0) & (F.length(text) <= SHORT_CHARS), _let(F.split(text, ""), _runs)).otherwise(F.array().cast("array<bigint>"))
+    return F.concat(_let(F.split(text, " "), _pairs), runs)
 
 
-def _numbered(kmers: Column) -> Column:
-    """The least k-mers as (k, at, occurrence), the occurrence counted from 0."""
-    placed = F.transform(kmers, lambda k, i: F.struct(k.alias("k"), i.alias("at")))
+def _placed(hashed: Column, place: Column) -> Column:
+    return F.shiftleft(hashed, PLACE_BITS).bitwiseOR(place)
 
-    def number(least: Column) -> Column:
-        # Equal k-mers follow each other, in text order.
-        return _let(F.transform(least, lambda e: e["k"]), lambda keys: F.transform(
-            least, lambda e, i: F.struct(e["k"].alias("k"), e["at"].alias("at"), (i + 1 - F.array_position(keys, e["k"])).alias("n"))
-        ))
 
-    return _let(F.slice(F.sort_array(placed), 1, SKETCH), number)
+def _place(kmer: Column) -> Column:
+    return kmer.bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+
 
+def _numbered(kmers: Column) -> Column:
+    """All k-mers, hashed with their occurrence numbers, with their places."""
+
+    def number(placed: Column, keys: Column, before: Column) -> Column:
+        # Equal k-mers follow each other, in text order; each group of them is numbered from 0.
+        firsts = F.filter(F.transform(keys, lambda k, i: F.when(k.eqNullSafe(F.get(before, i)), None).otherwise(i)), lambda i: i.isNotNull())
+        numbers = _let(firsts, lambda firsts: F.flatten(F.transform(
+            firsts, lambda a, j: F.sequence(F.lit(0), F.coalesce(F.get(firsts, j + 1), F.size(keys)) - a - 1)
+        )))
+        return F.zip_with(placed, numbers, lambda p, n: _placed(F.xxhash64(F.shiftright(p, PLACE_BITS), n), _place(p)))
+
+    placed = F.sort_array(F.transform(kmers, lambda k, i: _placed(k, (i + 1).cast("bigint"))))
+    return _let(placed, lambda placed: _let(F.transform(placed, lambda p: F.shiftright(p, PLACE_BITS)), lambda keys: _let(
+        F.concat(F.array(F.lit(None).cast("bigint")), keys), lambda before: number(placed, keys, before)
+    )))
 
-def _tuple_hash(kmers: Column, function: Column) -> Column:
-    ranked = F.transform(kmers, lambda e: F.struct(F.xxhash64(e["k"], e["n"], function).alias("v"), e["at"].alias("at"), e["k"].alias("k")))
 
-    def join(ranked: Column) -> Column:
-        return _let(F.array_min(ranked), lambda a: _let(
-            F.array_min(F.filter(ranked, lambda e: e["v"] > a["v"])),
-            lambda b: F.when(b.isNull(), F.xxhash64(a["k"])).when(a["at"] < b["at"], F.xxhash64(a["k"], b["k"])).otherwise(F.xxhash64(b["k"], a["k"])),
-        ))
+def _tuple_hashes(kmers: Column) -> Column:
+    """For each hash function, the hash of its two least k-mers in text order."""
+    # The functions' starts, evenly spaced, are sorted in among the k-mers; their place is 0.
+    starts = F.array(*(F.lit((f << 64) // HASHES - (1 << 63)).cast("bigint") for f in range(HASHES)))
 
-    return _let(ranked, join)
+    def join(a: Column, b: Column) -> Column:
+        x, y = F.shiftright(a, PLACE_BITS), F.shiftright(b, PLACE_BITS)
+        return F.when(a == b, F.xxhash64(x)).when(_place(a) < _place(b), F.xxhash64(x, y)).otherwise(F.xxhash64(y, x))
+
+    # Before the start of function f stand f other starts; the rest are k-mers.
+    return _let(F.sort_array(kmers), lambda ranked: _let(F.sort_array(F.concat(kmers, starts)), lambda mixed: F.transform(
+        starts, lambda start, f: _let(F.array_position(mixed, start).cast("int") - 1 - f, lambda i: join(
+            F.get(ranked, i % F.size(ranked)), F.get(ranked, (i + 1) % F.size(ranked))
+        ))
+    )))
 
 
 def signature(text: Column) -> Column:
     """``HASHES`` numbers from 0 to 65535; equal for equal texts, all 0 for a text without k-mers or NULL."""
-    functions = F.sequence(F.lit(1), F.lit(HASHES))
-    return _let(F.coalesce(text, F.lit("")), lambda t: _let(_numbered(_kmers(t)), lambda kmers: F.transform(
-        functions, lambda f: F.when(F.size(kmers) == 0, F.lit(0)).otherwise(F.pmod(_tuple_hash(kmers, f), F.lit(1 << 16))).cast("int")
+    none = F.array_repeat(F.lit(0), HASHES)
+    return _let(F.coalesce(text, F.lit("")), lambda t: _let(_kmers(t), lambda kmers: F.when(F.size(kmers) == 0, none).otherwise(
+        F.transform(_let(_numbered(kmers), _tuple_hashes), lambda h: F.pmod(h, F.lit(1 << 16)).cast("int"))
     )))
 
 

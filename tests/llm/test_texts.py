@@ -237,6 +237,12 @@ def test_fingerprints_tell_order(spark):
     assert 0 < by[2].near_edited < 0.5 and by[2].near_next == 0
 
 
+def test_fingerprints_see_past_repeated_words(spark):
+    rows = [(i, *(f"{'spam ham ' * 64}{prose(2 * i + k, 12, 10**6)}" for k in range(2)), None) for i in range(100)]
+    got = order_minhash.fingerprint_report(spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_id long"))
+    assert max(r.near_edited for r in got.collect()) < 1
+
+
 def test_events_fold_and_transcripts_restore_texts(spark):
     # a made-up log: a streamed answer, regenerated once, an edited question, an event delivered twice
     log = [
