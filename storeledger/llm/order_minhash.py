@@ -1,7 +1,7 @@
 """Document fingerprints by Order MinHash, built from SQL functions alone.
 
-A text's word pairs (and, in short texts, its runs of four characters) are its
-k-mers; a k-mer that occurs again counts as a new one, by its occurrence number. For every hash
+A text's word pairs and its runs of four characters are its k-mers; a k-mer
+that occurs again counts as a new one, by its occurrence number. For every hash
 function the two least k-mers are taken in the order they have in the text, and
 hashed together. Two texts agree in a hash function only if they share both
 k-mers and their order, so moved passages tell as well as changed words.
@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from storeledger.settings import ensure_checkpoint_dir
 
 HASHES = 64
-# Texts up to this length also count their runs of characters.
-SHORT_CHARS = 200
 CHAR_RUN = 4
 # K-mers are sorted as single numbers: their hash in the upper 33 bits, their place in the text, from 1, in the lower ones.
 PLACE_BITS = 31
@@ -45,7 +43,7 @@ def _runs(chars: Column) -> Column:
 
 def _kmers(text: Column) -> Column:
     """Hashes of the text's k-mers, word pairs first, each kind in text order."""
-    runs = F.when((F.length(text) > 0) & (F.length(text) <= SHORT_CHARS), _let(F.split(text, ""), _runs)).otherwise(F.array().cast("array<bigint>"))
+    runs = F.when(F.length(text) > 0, _let(F.split(text, ""), _runs)).otherwise(F.array().cast("array<bigint>"))
     return F.concat(_let(F.split(text, " "), _pairs), runs)
 
 

@@ -243,6 +243,16 @@ def test_fingerprints_see_past_repeated_words(spark):
     assert max(r.near_edited for r in got.collect()) < 1
 
 
+def test_fingerprints_of_long_texts_without_blanks(spark):
+    r = random.Random(3)
+    signs = ["".join(chr(0x4E00 + r.randint(0, 3000)) for _ in range(300)) for _ in range(2)]
+    plain = ["".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(400)) for _ in range(2)]
+    rows = [(i, a, b, None) for i, (a, b) in enumerate((signs, plain, (plain[0], plain[0][:200] + "-" + plain[0][200:])))]
+    got = order_minhash.fingerprint_report(spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_id long"))
+    near = {r.doc_id: r.near_edited for r in got.collect()}
+    assert near[0] < 0.1 and near[1] < 0.1 and 0.8 < near[2] < 1
+
+
 def test_events_fold_and_transcripts_restore_texts(spark):
     # a made-up log: a streamed answer, regenerated once, an edited question, an event delivered twice
     log = [
