@@ -13,9 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm.common import bounded_sample
 from storeledger.llm.decontamination import benchmark_items
-from storeledger.llm.language_id import TRAINING_ROWS, UNDETERMINED, fit_language_model, identify_language
+from storeledger.llm.language_id import UNDETERMINED, fit_language_model, identify_language, training_rows
 from storeledger.llm.packing import pack, token_pieces
 from storeledger.llm.repeated_spans import remove_repeats
 from storeledger.llm.similarity_join import similar_documents
@@ -27,7 +26,7 @@ from storeledger.sources.raw import read_raw
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any text in a language; ``lang`` stays as given."""
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL")
-    model = fit_language_model(bounded_sample(labelled, "doc_id", TRAINING_ROWS))
+    model = fit_language_model(training_rows(labelled, "doc_id"))
     return identify_language(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 

@@ -11,28 +11,46 @@ as a whole and cost no more memory than their distinct words.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storeledger.llm.common import bound_batches, bounded_sample, fold_of
+from storeledger.llm.common import bound_batches, fold_of
+from storeledger.settings import ensure_checkpoint_dir
 from storeledger.sources.raw import read_raw
 
 UNDETERMINED = "und"
-# Rows of labelled text the model is fitted on, and distinct words it keeps.
+# Rows of labelled text the model is fitted on, and frequent words it keeps, over all languages.
 TRAINING_ROWS = 20_000
 KNOWN_WORDS = 20_000
+# What every language has of both at least, however rare it is, if there is as much.
+LANGUAGE_ROWS = 1_000
+LANGUAGE_WORDS = 1_000
 LONGEST_GRAM = 4
 # Log10 frequency given to a word or n-gram that a language never showed.
 UNSEEN_LOG = -7.0
 
 _WORD = re.compile(r"[^\W\d_]+")
 _CACHED_WORDS = 200_000
+_SAMPLE_SLOTS = 1 << 30
+
+
+@dataclass
+class Frequencies:
+    """Log10 relative frequencies of words or n-grams: a row of ``scores`` each, a column per language."""
+
+    rows: dict[str, int]
+    scores: np.ndarray
+
+    def mean(self, items: list[str]) -> np.ndarray | None:
+        """Mean scores of the known ``items``; None when none is known."""
+        found = [row for i in items if (row := self.rows.get(i)) is not None]
+        return self.scores[found].mean(axis=0) if found else None
 
 
 @dataclass
@@ -40,19 +58,19 @@ class LanguageModel:
     """Log10 relative frequencies per language, by word and by character n-gram."""
 
     languages: list[str]
-    words: dict[str, list[float]]
-    grams: dict[str, list[float]]
+    words: Frequencies
+    grams: Frequencies
 
-    def word_scores(self, word: str) -> list[float]:
+    def word_scores(self, word: str) -> np.ndarray:
         """Score per language of a word with a letter."""
-        if (known := self.words.get(word)) is not None:
+        if (known := self.words.mean([word])) is not None:
             return known
         padded = f" {word} "
         for n in range(LONGEST_GRAM, 0, -1):
-            found = [g for i in range(len(padded) - n + 1) if (g := self.grams.get(padded[i : i + n])) is not None]
-            if found:
-                return [sum(scores) / len(found) for scores in zip(*found)]
-        return [UNSEEN_LOG] * len(self.languages)
+            found = self.grams.mean([padded[i : i + n] for i in range(len(padded) - n + 1)])
+            if found is not None:
+                return found
+        return np.full(len(self.languages), UNSEEN_LOG)
 
 
 class WordMemory(dict):
@@ -81,51 +99,69 @@ class WordMemory(dict):
         return self.scores[rows].sum(axis=0, dtype=np.float64)
 
 
-def _log_frequencies(counts: dict[str, np.ndarray], totals: np.ndarray) -> dict[str, list[float]]:
+def training_rows(labelled: DataFrame, key: str) -> DataFrame:
+    """About ``TRAINING_ROWS`` rows chosen by a hash of ``key``, and more of languages that would have too few."""
+    found = labelled.where("lang IS NOT NULL").groupBy("lang").count().collect()
+    total = sum(r["count"] for r in found)
+    if total <= TRAINING_ROWS:
+        return labelled
+    kept = []
+    for r in found:
+        share = min(1.0, max(TRAINING_ROWS / total, LANGUAGE_ROWS / r["count"]))
+        kept += [F.lit(r["lang"]), F.lit(int(_SAMPLE_SLOTS * share))]
+    return labelled.where(F.pmod(F.xxhash64(key), F.lit(_SAMPLE_SLOTS)) < F.create_map(*kept)[F.col("lang")])
+
+
+def _counts(rows: DataFrame, languages: list[str]) -> tuple[list[str], np.ndarray]:
+    """The items of (item, lang, n), and their counts with a column per language."""
+    found = rows.select("item", "lang", "n").toArrow()
+    items = pa.chunked_array(found["item"].chunks, pa.string()).combine_chunks().dictionary_encode()
+    place = {lang: i for i, lang in enumerate(languages)}
+    counts = np.zeros((len(items.dictionary), len(languages)))
+    counts[items.indices.to_numpy(), [place[lang] for lang in found["lang"].to_pylist()]] = found["n"].to_numpy()
+    return items.dictionary.to_pylist(), counts
+
+
+def _frequencies(items: list[str], counts: np.ndarray, totals: np.ndarray) -> Frequencies:
     with np.errstate(divide="ignore"):
-        return {
-            k: np.where(c > 0, np.log10(c / np.maximum(totals, 1)), UNSEEN_LOG).tolist()
-            for k, c in counts.items()
-        }
+        scores = np.where(counts > 0, np.log10(counts / np.maximum(totals, 1)), UNSEEN_LOG)
+    return Frequencies({item: row for row, item in enumerate(items)}, scores.astype(np.float32))
 
 
 def fit_language_model(labelled: DataFrame, known_words: int = KNOWN_WORDS) -> LanguageModel | None:
     """Fit on rows of (text, lang); None when no row has both a word and a language.
 
-    Word counts come from Spark; the driver receives the ``known_words`` most
-    frequent (word, language) pairs and derives the n-gram counts from them.
+    The model knows the words of the ``known_words`` most frequent (word,
+    language) pairs and the most frequent ones of each language, and the
+    n-grams of all words.
     """
+    ensure_checkpoint_dir(labelled.sparkSession)
     words = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select(
-        "lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}]+)"), F.lit(1))).alias("word")
+        "lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}]+)"), F.lit(1))).alias("item")
     )
-    rows = (
-        words.groupBy("word", "lang").agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), "word", "lang").limit(known_words).collect()
-    )
-    if not rows:
+    words = words.groupBy("item", "lang").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    totals = {r["lang"]: r["n"] for r in words.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    if not totals:
         return None
-    languages = sorted({r["lang"] for r in rows})
-    place = {lang: i for i, lang in enumerate(languages)}
-    word_counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    gram_counts = [Counter() for _ in languages]
-    for r in rows:
-        i, padded = place[r["lang"]], f" {r['word']} "
-        word_counts[r["word"]][i] += r["n"]
-        grams = gram_counts[i]
-        for n in range(1, LONGEST_GRAM + 1):
-            for at in range(len(padded) - n + 1):
-                grams[padded[at : at + n]] += r["n"]
-    by_gram: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    gram_totals = np.zeros((LONGEST_GRAM + 1, len(languages)))
-    for i, grams in enumerate(gram_counts):
-        for gram, n in grams.items():
-            by_gram[gram][i] += n
-            gram_totals[len(gram), i] += n
-    by_gram.pop(" ", None)
-    grams = {}
-    for n in range(1, LONGEST_GRAM + 1):
-        grams |= _log_frequencies({g: c for g, c in by_gram.items() if len(g) == n}, gram_totals[n])
-    return LanguageModel(languages, _log_frequencies(word_counts, sum(word_counts.values())), grams)
+    languages = sorted(totals)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "item"))
+    common = words.orderBy(F.desc("n"), "item", "lang").limit(known_words).select("item").union(
+        words.withColumn("place", place).where(F.col("place") <= LANGUAGE_WORDS).select("item")
+    )
+    known = _counts(words.join(common.distinct(), "item", "left_semi"), languages)
+
+    padded = F.concat(F.lit(" "), "item", F.lit(" "))
+    cut = F.flatten(F.transform(F.sequence(F.lit(1), F.length(padded)), lambda at: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(LONGEST_GRAM), F.length(padded) - at + 1)), lambda n: F.substring(padded, at, n)
+    )))
+    grams = words.select("lang", "n", F.explode(cut).alias("item")).groupBy("item", "lang").agg(F.sum("n").alias("n"))
+    grams, counts = _counts(grams, languages)
+    lengths = np.array([len(g) for g in grams])
+    of_length = np.zeros((LONGEST_GRAM + 1, len(languages)))
+    np.add.at(of_length, lengths, counts)
+    by_gram = _frequencies(grams, counts, of_length[lengths])
+    by_gram.rows.pop(" ", None)
+    return LanguageModel(languages, _frequencies(*known, np.array([totals[lang] for lang in languages])), by_gram)
 
 
 def detect(text: str | None, memory: WordMemory) -> tuple[str, float]:
@@ -163,7 +199,7 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_raw(spark, folder, "documents").select("doc_id", "text", "lang")
     held_out = fold_of("doc_id", 4) == 2
     labelled = docs.where(~held_out & F.col("lang").isNotNull())
-    model = fit_language_model(bounded_sample(labelled, "doc_id", TRAINING_ROWS))
+    model = fit_language_model(training_rows(labelled, "doc_id"))
     return identify_language(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
     )

@@ -145,6 +145,18 @@ def test_languages_and_texts_without_letters(spark, docs, no_docs):
     assert {r.lang_pred for r in language_id.identify_language(docs, None).collect()} == {"und"}
 
 
+def test_rare_languages_are_known(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_ROWS", 100)
+    # Made-up texts: the rare language has no blanks, so each of its words is seen once.
+    rows = [(i, f"the house and the river number {prose(i, 9)}", "en") for i in range(2000)]
+    rows += [(5000 + i, f"水山川{'木火土金日月'[i]}水山", "zh") for i in range(6)]
+    labelled = language_id.training_rows(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "doc_id")
+    assert labelled.where("lang = 'zh'").count() == 6
+    model = language_id.fit_language_model(labelled, known_words=5)
+    asked = spark.createDataFrame([("川水山川",), ("the houses",)], "text string")
+    assert [r.lang_pred for r in language_id.identify_language(asked, model).collect()] == ["zh", "en"]
+
+
 def test_toxicity_learns_marked_words(spark, docs):
     rows = [(f"{prose(i, 40)} {'vilething' if i % 4 == 0 else ''} {prose(i + 999, 40)}", int(i % 4 == 0)) for i in range(400)]
     model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
