@@ -6,12 +6,12 @@ different pages of a host each hash occurs, and elements that many pages share
 are deleted. Sentences of an article stay even if other articles have them
 too. Markup that names its purpose (``nav``, ``aside``, forms, scripts, blocks
 classed as adverts or comments) is deleted wherever it stands, and on pages
-that mark their article, nothing outside it is kept.
+that mark their article, nothing outside it is kept. A class or id never
+deletes what holds the article or most of the page's text.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -46,7 +46,7 @@ UNWANTED_TAGS = {
     "aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "script",
     "select", "style", "svg", "template", "textarea",
 }
-# Words in an element's class or id that tell the same.
+# Classes, ids and roles that tell the same.
 UNWANTED_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
@@ -55,14 +55,15 @@ UNWANTED_NAMES = {
 # Start tags that end an open element of the second set, as browsers do.
 _ENDS_P = BLOCK_TAGS - {"td", "th", "tr", "tbody", "thead", "tfoot", "html", "body"}
 _ENDS_SAME = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
-_NAME = re.compile(r"[a-z0-9]+")
 
 
 class _Element:
-    __slots__ = ("tag", "unwanted", "inside", "digest", "first")
+    __slots__ = ("tag", "unwanted", "inside", "digest", "first", "never", "named")
 
-    def __init__(self, tag: str, unwanted: bool, inside: bool, digest, first: int):
+    def __init__(self, tag: str, unwanted: bool, inside: bool, digest, first: int, never: bool, named: tuple[int, int] | None):
         self.tag, self.unwanted, self.inside, self.digest, self.first = tag, unwanted, inside, digest, first
+        # Unwanted by a tag, whatever the names; start tag and characters before it, if the name is unwanted.
+        self.never, self.named = never, named
 
 
 class PageReader(HTMLParser):
@@ -76,15 +77,29 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
 
     def read(self, html: str) -> PageReader:
+        """Read a page, and once more if an element deleted by its name holds the article or most of the text."""
+        self._read(html, set())
+        if spared := {
+            start for start, last, first, end in self.named
+            if 2 * (end - first) > self.chars or start < self.article <= last
+        }:
+            self._read(html, spared)
+        return self
+
+    def _read(self, html: str, spared: set[int]) -> None:
         self.reset()
+        # Start tags so far, characters outside of unwanted tags, and the start tag of the article, 0 if there is none.
+        self.starts = self.chars = self.article = 0
+        self.spared = spared
+        # Elements to delete by name: (start tag, last start tag inside, characters before and after).
+        self.named: list[tuple[int, int, int, int]] = []
         self.blocks: list[tuple[bool, list[str]]] = [(False, [])]
         self.elements: list[tuple[int, int, int]] = []
-        self.open: list[_Element] = [_Element("", False, False, blake2b(digest_size=8), 0)]
+        self.open: list[_Element] = [_Element("", False, False, blake2b(digest_size=8), 0, False, None)]
         self.feed(html)
         self.close()
         while len(self.open) > 1:
             self._end()
-        return self
 
     def _break(self) -> None:
         inside = self.open[-1].inside
@@ -95,6 +110,9 @@ class PageReader(HTMLParser):
 
     def _end(self) -> None:
         element = self.open.pop()
+        if element.named:
+            start, chars = element.named
+            self.named.append((start, self.starts, chars, self.chars))
         if element.tag in BLOCK_TAGS:
             self._break()
         if element.digest is not None:
@@ -129,14 +147,18 @@ class PageReader(HTMLParser):
                 self.handle_data(" ")
             return
         above = self.open[-1]
-        names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in _NAME.findall(v.lower())}
-        unwanted = (
-            above.unwanted or tag in UNWANTED_TAGS or (tag == "header" and not above.inside)
-            or (tag not in ("html", "body", *ARTICLE_TAGS) and not names.isdisjoint(UNWANTED_NAMES))
+        self.starts += 1
+        never = above.never or tag in UNWANTED_TAGS or (tag == "header" and not above.inside)
+        if tag in ARTICLE_TAGS and not never and not self.article:
+            self.article = self.starts
+        named = (
+            not never and tag not in ("html", "body", *ARTICLE_TAGS) and self.starts not in self.spared
+            and any(not UNWANTED_NAMES.isdisjoint(v.lower().split()) for k, v in attrs if k in ("class", "id", "role") and v)
         )
+        unwanted = above.unwanted or never or named
         inside = not unwanted and (above.inside or tag in ARTICLE_TAGS)
         digest = None if unwanted else blake2b(tag.encode(), digest_size=8)
-        self.open.append(_Element(tag, unwanted, inside, digest, len(self.blocks)))
+        self.open.append(_Element(tag, unwanted, inside, digest, len(self.blocks), never, (self.starts, self.chars) if named else None))
         if tag in BLOCK_TAGS:
             self._break()
             self.open[-1].first = len(self.blocks) - 1
@@ -149,6 +171,8 @@ class PageReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self.open[-1]
+        if not element.never:
+            self.chars += len(data) - data.count(" ") - data.count("\n")
         if element.unwanted:
             return
         if element.digest is not None:

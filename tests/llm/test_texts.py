@@ -295,6 +295,15 @@ def test_site_templates_are_removed(spark):
     assert texts[50] == "" and texts[51] == "T\n\na\n\nb"
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "no-comments", "with-nav", "sidebar"])
+def test_layout_names_do_not_empty_a_page(name):
+    def text(html):
+        return main_text.PageReader().read(html).text(np.zeros(0, np.int64), 0)
+
+    assert text(f"<div class='{name}'><article><p>Story</p></article><div class='comments'>I</div></div>") == "Story"
+    assert text(f"<p>Top</p><div class='{name}'><p>A long story</p><div id='ad'>Buy</div></div>") == "Top\n\nA long story"
+
+
 def test_checksums_of_the_jobs(spark, small):
     row = wavelet.token_files(spark, small).orderBy("doc_id").first()
     text = spark.read.parquet(f"{small}/documents.parquet").orderBy("doc_id").first()["text"]
