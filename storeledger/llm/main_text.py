@@ -25,9 +25,11 @@ from storeledger.settings import ensure_checkpoint_dir
 from storeledger.sources.raw import read_raw
 
 # An element belongs to the template when at least so many different pages of
-# its host hold it, and at least this share of them.
+# its host hold it, and at least this share of them. What many pages hold belongs
+# to it however large the host is: a section's menu may be on few of all pages.
 TEMPLATE_PAGES = 3
 TEMPLATE_SHARE = 0.2
+MANY_PAGES = 100
 # Template hashes sent to the tasks at once; with more, hosts are handled in several blocks.
 BLOCK_HASHES = 2_000_000
 
@@ -221,7 +223,7 @@ def template_elements(pages: DataFrame) -> DataFrame:
     counts = found.distinct().groupBy("site", "element").agg(F.count(F.lit(1)).alias("pages"))
     sites = counts.where("element IS NULL").select("site", F.col("pages").alias("all_pages"))
     return counts.where(F.col("element").isNotNull() & (F.col("pages") >= TEMPLATE_PAGES)).join(sites, "site").where(
-        F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages")
+        F.col("pages") >= F.least(TEMPLATE_SHARE * F.col("all_pages"), F.lit(float(MANY_PAGES)))
     ).select("site", "element")
 
 

@@ -295,6 +295,13 @@ def test_site_templates_are_removed(spark):
     assert texts[50] == "" and texts[51] == "T\n\na\n\nb"
 
 
+def test_a_sections_menu_goes_on_a_large_site(spark):
+    menu = "<div>News of the town</div>"
+    pages = [(i, f"https://large.example/{i}", f"{menu if i < 110 else ''}<p>Story {i}</p>") for i in range(1000)]
+    got = main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in got.collect()} == {i: f"Story {i}" for i in range(1000)}
+
+
 @pytest.mark.parametrize("name", ["has-sidebar", "no-comments", "with-nav", "sidebar"])
 def test_layout_names_do_not_empty_a_page(name):
     def text(html):
