@@ -250,7 +250,7 @@ def test_fingerprints_tell_order(spark):
 
 
 def test_fingerprints_see_past_repeated_words(spark):
-    rows = [(i, *(f"{'spam ham ' * 64}{prose(2 * i + k, 12, 10**6)}" for k in range(2)), None) for i in range(100)]
+    rows = [(i, *(f"{f'spam{i} ham{i} ' * 80}{prose(2 * i + k, 12, 10**6)}" for k in range(2)), None) for i in range(100)]
     got = order_minhash.fingerprint_report(spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_id long"))
     assert max(r.near_edited for r in got.collect()) < 1
 
