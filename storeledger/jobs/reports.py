@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.jobs.warehouse import fact_order_positions, fact_orders
-from storeledger.plans import analyses, approx, core, flows, history, households, kpis, marts, staging, views
+from storeledger.plans import analyses, approx, baskets, core, flows, history, households, kpis, marts, staging, views
 from storeledger.settings import new_run_dir
 from storeledger.sources.tables import TableStore
 from storeledger.sources.raw import read_raw
@@ -193,3 +193,17 @@ def intake_vs_revenue_by_location(spark: SparkSession, folder: str) -> DataFrame
 
 def acquisition_cohort_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return views.acquisition_cohort_matrix(_orders(spark, folder), fact_order_positions(spark, folder))
+
+
+def order_lines_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with the customer's and product's attributes on the order date."""
+    return baskets.order_lines_as_of(
+        fact_orders(spark, folder), fact_order_positions(spark, folder),
+        history.customer_history(staging.stg_customers(read_raw(spark, folder, "raw_customers"))),
+        history.product_history(staging.stg_products(read_raw(spark, folder, "raw_products"))),
+    )
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The five products most often ordered together with each product."""
+    return baskets.products_bought_together(read_raw(spark, folder, "raw_order_positions"))

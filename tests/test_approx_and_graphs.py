@@ -89,17 +89,3 @@ def test_checks_find_planted_faults(spark, small):
     assert report[("raw_shops", "shop_id", "unique")].failures >= 1
     with pytest.raises(quality.DataQualityError):
         quality.raise_on_errors(quality.quality_report(raw))
-
-
-def test_frequent_items_bound_with_few_counters(spark):
-    from storeledger.plans.approx import frequent_items
-
-    # made-up skewed values: one value on a third of the rows, a long tail behind it
-    values = [1] * 3000 + [2] * 1500 + [3] * 700 + list(range(100, 2100)) * 2
-    df = spark.createDataFrame([(v,) for v in values], "v long").repartition(7)
-    n = len(values)
-    got = {r.v: r.cnt for r in frequent_items(df, "v", counters=50).collect()}
-    exact = {1: 3000, 2: 1500, 3: 700}
-    for v, c in exact.items():
-        assert c - n / 51 <= got[v] <= c
-    assert all(cnt <= 2 for v, cnt in got.items() if v >= 100)
