@@ -8,12 +8,14 @@ cohort used in this project's examples.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storeledger.jobs.warehouse import fact_order_positions, fact_orders
-from storeledger.plans import analyses, approx, baskets, core, flows, history, households, kpis, marts, staging, views
+from storeledger.plans import analyses, approx, baskets, core, flows, history, households, kpis, marts, restatement, staging, views
 from storeledger.settings import new_run_dir
 from storeledger.sources.tables import TableStore
 from storeledger.sources.raw import read_raw
+from storeledger.sources.stage_csv import parse_once, typed_records
 
 TRACED_CUSTOMER = analyses.TRACED_CUSTOMER
 TRACED_ORDER = analyses.TRACED_ORDER
@@ -207,3 +209,13 @@ def order_lines_as_of(spark: SparkSession, folder: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """The five products most often ordered together with each product."""
     return baskets.products_bought_together(read_raw(spark, folder, "raw_order_positions"))
+
+
+def restated_shop_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Order days and shops whose figures all staged files together change."""
+    tables = {"orders": "raw_orders", "order_positions": "raw_order_positions", "shops": "raw_shops"}
+    raw = {t: read_raw(spark, folder, t) for t in tables.values()}
+    stage = read_raw(spark, folder, "stage_files").where(F.col("entity").isin(*tables))
+    _, records = parse_once(stage, f"{new_run_dir(spark, 'restated_shop_revenue')}/parsed")
+    new = {t: typed_records(records.where(F.col("entity") == entity), raw[t].schema) for entity, t in tables.items()}
+    return restatement.restated_shop_revenue(raw, new)
