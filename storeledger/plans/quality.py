@@ -101,12 +101,17 @@ def check_accepted_values(raw: dict[str, DataFrame], rules: list = ACCEPTED_VALU
     return _union(frames)
 
 
-def check_relationships(raw: dict[str, DataFrame], rules: list = RELATIONSHIPS) -> DataFrame:
-    """Child rows whose non-NULL key matches no parent key; repeated child rows each count."""
+def check_relationships(raw: dict[str, DataFrame], rules: list = RELATIONSHIPS,
+                        parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Child rows whose non-NULL key matches no parent key; repeated child rows each count.
+
+    Parent keys come from ``parents``, by default the same tables.
+    """
+    parent_tables = parents or raw
     frames = []
     for child, col, parent, key in rules:
-        parents = raw[parent].select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct()
-        orphans = raw[child].select(col).where(F.col(col).isNotNull()).join(parents, col, "left_anti")
+        keys = parent_tables[parent].select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct()
+        orphans = raw[child].select(col).where(F.col(col).isNotNull()).join(keys, col, "left_anti")
         frames.append(_rows(child, orphans.agg(F.count(F.lit(1)).alias(col)), [col], "relationships", ["error"]))
     return _union(frames)
 

@@ -43,7 +43,8 @@ class TableStore:
         record.coalesce(1).write.mode("append").json(self._log(name))
         return self.spark.read.schema(df.schema).parquet(version)
 
-    def publish_many(self, tables: dict[str, DataFrame], workers: int = 4, note: str = "") -> dict[str, DataFrame]:
+    def publish_many(self, tables: dict[str, DataFrame], workers: int = 4, note: str = "",
+                     partition_by: list[str] | None = None) -> dict[str, DataFrame]:
         """Publish independent tables as concurrent Spark jobs; returns them read back by name.
 
         Tables that do not depend on each other each start a job from their
@@ -51,7 +52,7 @@ class TableStore:
         cluster idle while another waits.
         """
         with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
-            futures = {name: pool.submit(self.publish, name, df, note) for name, df in tables.items()}
+            futures = {name: pool.submit(self.publish, name, df, note, partition_by) for name, df in tables.items()}
             return {name: f.result() for name, f in futures.items()}
 
     def current_version(self, name: str) -> str | None:
