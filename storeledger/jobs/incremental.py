@@ -1,7 +1,7 @@
 """Incremental jobs: bring dimensions and facts up to date with staged files.
 
-Each job starts from the full build over the raw tables, then merges every
-staged file of its entity as one batch, in (arrived_at, file_id) order, by a
+Each job stores the full build over the raw tables, then merges every
+staged file of its entity into it as one batch, in (arrived_at, file_id) order, by a
 strict high-water mark on updated_at and an upsert on the business key (see
 :mod:`storeledger.operators.upsert`). Records are typed to the raw table's
 columns; columns that files add are not carried into the model.
@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from storeledger.functions.columns import surrogate_key
 from storeledger.operators.latest import latest_per_key
-from storeledger.operators.upsert import merge_batches
-from storeledger.plans import core, staging
+from storeledger.operators.upsert import high_water_mark, merge_batches
+from storeledger.plans import core, history, staging
 from storeledger.settings import new_run_dir
 from storeledger.sources import stage_csv
-from storeledger.sources.raw import STAGED_COLUMNS, read_raw
-from storeledger.sources.tables import TableStore
+from storeledger.sources.raw import BUSINESS_KEYS, STAGED_COLUMNS, read_raw
+from storeledger.sources.tables import TableStore, parts_for
 
 LINEAGE = ["entity", "file_id", "arrived_at"]
 
@@ -30,7 +30,7 @@ def staged_records(stage: DataFrame, entity: str, raw: DataFrame) -> DataFrame:
     return stage_csv.typed_records(rows, raw.schema, keep=LINEAGE)
 
 
-def merge_customers(target: DataFrame, records: DataFrame) -> DataFrame:
+def merge_customers(target: DataFrame, records: DataFrame, marked_by: DataFrame | None = None) -> DataFrame:
     """Merge typed customer records (with lineage) into a customer dimension."""
     records = records.select(*LINEAGE, *STAGED_COLUMNS["raw_customers"])
 
@@ -38,10 +38,10 @@ def merge_customers(target: DataFrame, records: DataFrame) -> DataFrame:
         latest = latest_per_key(kept, [*LINEAGE, "customer_id"], "updated_at", core.CUSTOMER_TIEBREAK)
         return latest.select(*LINEAGE, surrogate_key("customer_id").alias("customer_sk"), *STAGED_COLUMNS["raw_customers"])
 
-    return merge_batches(target, records, "customer_id", select=latest_in_batch)
+    return merge_batches(target, records, "customer_id", select=latest_in_batch, marked_by=marked_by)
 
 
-def merge_products(target: DataFrame, records: DataFrame) -> DataFrame:
+def merge_products(target: DataFrame, records: DataFrame, marked_by: DataFrame | None = None) -> DataFrame:
     """Merge typed product records (with lineage) into a product dimension."""
     records = records.select(*LINEAGE, *core.PRODUCT_COLUMNS)
 
@@ -51,17 +51,17 @@ def merge_products(target: DataFrame, records: DataFrame) -> DataFrame:
 
     # Rows without is_variant never reach the dimension, so they do not move its mark.
     mark_value = F.when(F.col("is_variant").isNotNull(), F.col("updated_at"))
-    return merge_batches(target, records, "product_id", select=selection_in_batch, mark_value=mark_value)
+    return merge_batches(target, records, "product_id", select=selection_in_batch, mark_value=mark_value, marked_by=marked_by)
 
 
-def merge_orders(target: DataFrame, records: DataFrame) -> DataFrame:
+def merge_orders(target: DataFrame, records: DataFrame, marked_by: DataFrame | None = None) -> DataFrame:
     """Merge typed order records (with lineage) into an order fact."""
-    return merge_batches(target, core.fact_orders(records, keep=LINEAGE), "order_id")
+    return merge_batches(target, core.fact_orders(records, keep=LINEAGE), "order_id", marked_by=marked_by)
 
 
-def merge_order_positions(target: DataFrame, records: DataFrame) -> DataFrame:
+def merge_order_positions(target: DataFrame, records: DataFrame, marked_by: DataFrame | None = None) -> DataFrame:
     """Merge typed order-line records (with lineage) into an order-line fact."""
-    return merge_batches(target, staging.stg_order_positions(records, keep=LINEAGE), "order_pos_id")
+    return merge_batches(target, staging.stg_order_positions(records, keep=LINEAGE), "order_pos_id", marked_by=marked_by)
 
 
 MERGES = {
@@ -74,15 +74,60 @@ MERGES = {
 }
 
 
-def _run(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    entity, name, build, merge = MERGES[table]
-    run_dir = new_run_dir(spark, f"incremental_{name}")
+# Type 2 histories: stored table, staging projection, first build and merge, by raw table.
+HISTORIES = {
+    "raw_customers": ("d_customer_history", staging.stg_customers, history.customer_history, history.merge_customer_history),
+    "raw_products": ("d_products_history", staging.stg_products, history.product_history, history.merge_product_history),
+}
+
+
+def merge_stored(store: TableStore, table: str, records: DataFrame) -> DataFrame:
+    """Merge typed records of a raw table's files into its stored dimension or fact; return the new version.
+
+    Only parts that hold a key of a newer record are written. Merging the same
+    files again finds no newer record and writes nothing.
+    """
+    _, name, _, merge = MERGES[table]
+    stored = store.read(name)
+    mark = high_water_mark(stored)
+    newer = records if mark is None else records.where(F.col("updated_at") > mark)
+    return store.merge(name, newer.select(BUSINESS_KEYS[table]), lambda part: merge(part, newer, stored))
+
+
+def merge_stored_history(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
+    """Add rows of a raw table, however old, to its stored version history; return the new version.
+
+    A newer row closes the open version of its key, a late one takes its place
+    between others. Only parts that hold such a key are written.
+    """
+    name, stage_rows, _, merge = HISTORIES[table]
+    key = BUSINESS_KEYS[table]
+    dated = stage_rows(rows).where(F.col(key).isNotNull() & F.col("updated_at").isNotNull())
+    return store.merge(name, dated.select(key), lambda part: merge(part, dated))
+
+
+def _staged_once(spark: SparkSession, folder: str, table: str, run_dir: str) -> DataFrame:
+    """The table's staged records, parsed once into ``run_dir``, as merging reads them several times."""
     raw = read_raw(spark, folder, table)
-    # The typed records are read twice (batch marks, kept rows): parse them once.
+    entity = MERGES[table][0]
     staged_records(read_raw(spark, folder, "stage_files"), entity, raw).write.parquet(f"{run_dir}/staged")
-    records = spark.read.parquet(f"{run_dir}/staged")
-    merged = merge(build(raw), records)
-    return TableStore(spark, run_dir).publish(name, merged)
+    return spark.read.parquet(f"{run_dir}/staged")
+
+
+def _run(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    _, name, build, _ = MERGES[table]
+    run_dir = new_run_dir(spark, f"incremental_{name}")
+    store, raw = TableStore(spark, run_dir), read_raw(spark, folder, table)
+    store.publish_keyed(name, build(raw), BUSINESS_KEYS[table], parts_for(raw))
+    return merge_stored(store, table, _staged_once(spark, folder, table, run_dir))
+
+
+def _run_history(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    name, stage_rows, build, _ = HISTORIES[table]
+    run_dir = new_run_dir(spark, f"incremental_{name}")
+    store, raw = TableStore(spark, run_dir), read_raw(spark, folder, table)
+    store.publish_keyed(name, build(stage_rows(raw)), BUSINESS_KEYS[table], parts_for(raw))
+    return merge_stored_history(store, table, _staged_once(spark, folder, table, run_dir))
 
 
 def incremental_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +144,13 @@ def incremental_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_fact_order_positions(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, "raw_order_positions")
+
+
+def incremental_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored customer history with all staged records, late ones included."""
+    return _run_history(spark, folder, "raw_customers")
+
+
+def incremental_product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored product history with all staged records, late ones included."""
+    return _run_history(spark, folder, "raw_products")

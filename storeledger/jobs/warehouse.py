@@ -14,19 +14,14 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.plans import core, history, marts, staging
+from storeledger.jobs.incremental import HISTORIES, MERGES, merge_stored, merge_stored_history
+from storeledger.plans import core, marts, staging
 from storeledger.plans.calendar import calendar, days_of
 from storeledger.plans.quality import check_not_null, quality_report, raise_on_errors
 from storeledger.settings import new_run_dir
-from storeledger.sources.raw import read_all_raw, read_raw
-from storeledger.sources.tables import TableStore
-
-
-# Type 2 histories kept by the daily run: table name, staging projection, first build and merge, by raw table.
-HISTORIES = {
-    "raw_customers": ("d_customer_history", staging.stg_customers, history.customer_history, history.merge_customer_history),
-    "raw_products": ("d_products_history", staging.stg_products, history.product_history, history.merge_product_history),
-}
+from storeledger.sources.landing import RawLanding
+from storeledger.sources.raw import BUSINESS_KEYS, read_all_raw, read_raw
+from storeledger.sources.tables import TableStore, in_parallel, parts_for
 
 
 def _store(spark: SparkSession, name: str) -> TableStore:
@@ -133,15 +128,17 @@ def build_warehouse(spark: SparkSession, folder: str, store: TableStore,
     """
     raw = raw or read_all_raw(spark, folder)
     stg = staged_from(raw)
-    core_tables = store.publish_many({
+    plain = {
         "source_checks": check_not_null(raw),
-        "d_customer": core.dim_customer(stg["customers"]),
-        "d_products": core.dim_product(stg["products"]),
         "d_shops": core.dim_shop(stg["shops"]),
         "d_date": calendar_of(spark, raw["raw_orders"]),
-        "f_orders": core.fact_orders(stg["orders"]),
-        "f_order_positions": stg["order_positions"],
-    })
+    }
+    jobs = {name: lambda name=name, df=df: store.publish(name, df) for name, df in plain.items()}
+    for table, (_, name, build, _) in MERGES.items():
+        jobs[name] = lambda table=table, name=name, build=build: store.publish_keyed(
+            name, build(raw[table]), BUSINESS_KEYS[table], parts_for(raw[table])
+        )
+    core_tables = in_parallel(jobs)
     orders, lines, shops = core_tables["f_orders"], core_tables["f_order_positions"], core_tables["d_shops"]
     parts = store.publish_many({
         REVENUE_PARTS: marts.revenue_contributions(orders, lines, shops),
@@ -190,9 +187,6 @@ def update_warehouse(spark: SparkSession, folder: str, root: str) -> DataFrame:
     covers the files, each mart state names the table versions it was
     computed from, and the ledger of merged files is written last.
     """
-    from storeledger.jobs.incremental import MERGES
-    from storeledger.sources.landing import RawLanding
-
     store = TableStore(spark, f"{root}/tables")
     landing = RawLanding(spark, folder, f"{root}/landing")
     if not store.exists("rep_order_shop_revenue"):
@@ -204,27 +198,28 @@ def update_warehouse(spark: SparkSession, folder: str, root: str) -> DataFrame:
     if merged_before is not None:
         pending = pending.join(merged_before, "file_id", "left_anti")
     pending = pending.join(stage.select("file_id", "entity", "arrived_at"), "file_id")
-    updates = {}
-    for table, (entity, name, _, merge) in MERGES.items():
-        loaded = landing.loaded(table)
-        if loaded is None:
-            continue
-        base_columns = landing.base(table).columns
-        records = loaded.join(pending.where(F.col("entity") == entity), "file_id").select(
-            "entity", "file_id", "arrived_at", *base_columns
-        )
-        updates[name] = merge(store.read(name), records)
-    for table, (name, stage_rows, build, merge) in HISTORIES.items():
-        stored = store.read(name) if store.exists(name) else build(stage_rows(landing.base(table)))
-        loaded = landing.loaded(table)
-        updates[name] = stored if loaded is None else merge(stored, stage_rows(loaded.join(pending, "file_id", "left_semi")))
-    updates["d_shops"] = core.dim_shop(staging.stg_shops(landing.table("raw_shops")))
     revenue_basis = json.loads(store.current_note(REVENUE_PARTS))
     retention_basis = json.loads(store.current_note(RETENTION_PARTS))
-    old_orders, old_lines, old_shops = (spark.read.parquet(revenue_basis[name]) for name in _BASIS_TABLES)
-    current = store.publish_many(updates)
-    orders = current.get("f_orders", store.read("f_orders"))
-    lines = current.get("f_order_positions", store.read("f_order_positions"))
+    old_orders, old_lines, old_shops = (store.read(name, revenue_basis[name]) for name in _BASIS_TABLES)
+    jobs = {"d_shops": lambda: store.publish("d_shops", core.dim_shop(staging.stg_shops(landing.table("raw_shops"))))}
+    for table, (entity, name, _, _) in MERGES.items():
+        loaded = landing.loaded(table)
+        if loaded is not None:
+            records = loaded.join(pending.where(F.col("entity") == entity), "file_id").select(
+                "entity", "file_id", "arrived_at", *landing.base(table).columns
+            )
+            jobs[name] = lambda table=table, records=records: merge_stored(store, table, records)
+    for table, (name, stage_rows, build, _) in HISTORIES.items():
+        if not store.exists(name):
+            base = landing.base(table)
+            store.publish_keyed(name, build(stage_rows(base)), BUSINESS_KEYS[table], parts_for(base))
+        loaded = landing.loaded(table)
+        if loaded is not None:
+            rows = loaded.join(pending, "file_id", "left_semi")
+            jobs[name] = lambda table=table, rows=rows: merge_stored_history(store, table, rows)
+    current = in_parallel(jobs)
+    orders = current["f_orders"] if "f_orders" in current else store.read("f_orders")
+    lines = current["f_order_positions"] if "f_order_positions" in current else store.read("f_order_positions")
     shops = current["d_shops"]
     # Only orders touched by pending records or by changed shop rows can change the revenue
     # mart, and only their customers the retention mart; old contributions are taken out and
@@ -237,7 +232,7 @@ def update_warehouse(spark: SparkSession, folder: str, root: str) -> DataFrame:
         marts.revenue_contributions(
             orders.join(touched, "order_id", "left_semi"), lines.join(touched, "order_id", "left_semi"), shops),
     ))
-    orders_before = spark.read.parquet(retention_basis["f_orders"])
+    orders_before = store.read("f_orders", retention_basis["f_orders"])
     customers = _touched_customers(landing, pending, orders_before)
     retention = marts.add_retention(
         store.read(RETENTION_PARTS),
@@ -300,8 +295,6 @@ def refresh_warehouse(spark: SparkSession, folder: str, root: str) -> DataFrame:
     rows the high-water mark skipped (late or equal timestamps) are taken
     into account again. Files merged before stay recorded as merged.
     """
-    from storeledger.sources.landing import RawLanding
-
     landing = RawLanding(spark, folder, f"{root}/landing")
     return build_warehouse(spark, folder, TableStore(spark, f"{root}/tables"), raw=landing.tables())
 
@@ -328,8 +321,6 @@ def checked_daily_run(spark: SparkSession, folder: str, root: str) -> DataFrame:
     failures end the run with
     :class:`~storeledger.plans.quality.DataQualityError`.
     """
-    from storeledger.sources.landing import RawLanding
-
     mart = update_warehouse(spark, folder, root)
     report = quality_report(RawLanding(spark, folder, f"{root}/landing").tables())
     raise_on_errors(TableStore(spark, f"{root}/tables").publish("quality_report", report))

@@ -49,8 +49,6 @@ def test_product_history_merge_equals_full_rebuild(spark, medium):
 
 
 def test_daily_run_restarted_after_a_stop(spark, small, scratch):
-    from storeledger.jobs.incremental import MERGES
-
     clean = rows_of(warehouse.update_warehouse(spark, small, f"{scratch}/clean"))
     # stop 1: the warehouse is built and the staged files are loaded, nothing merged yet
     stopped = f"{scratch}/stopped"
@@ -59,12 +57,11 @@ def test_daily_run_restarted_after_a_stop(spark, small, scratch):
     landing = RawLanding(spark, small, f"{stopped}/landing")
     landing.load(read_raw(spark, small, "stage_files"))
     # stop 2: one table already merged before the stop
-    entity, name, _, merge = MERGES["raw_orders"]
     stage = read_raw(spark, small, "stage_files").select("file_id", "entity", "arrived_at")
     records = landing.loaded("raw_orders").join(stage, "file_id").select(
         "entity", "file_id", "arrived_at", *landing.base("raw_orders").columns
     )
-    store.publish(name, merge(store.read(name), records))
+    incremental.merge_stored(store, "raw_orders", records)
     assert rows_of(warehouse.update_warehouse(spark, small, stopped)) == clean
 
 
@@ -87,3 +84,15 @@ def test_checked_run_stores_histories_and_report_before_it_fails(spark, small, s
     landed = RawLanding(spark, small, f"{scratch}/landing")
     whole = history.customer_history(staging.stg_customers(landed.table("raw_customers")))
     assert rows_of(store.read("d_customer_history")) == rows_of(whole)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job, build, table", [
+    (incremental.incremental_customer_history, history.customer_history, "raw_customers"),
+    (incremental.incremental_product_history, history.product_history, "raw_products"),
+])
+def test_stored_history_equals_one_over_all_rows(spark, data_root, name, job, build, table):
+    folder = f"{data_root}/{name}"
+    raw = read_raw(spark, folder, table)
+    staged = incremental.staged_records(read_raw(spark, folder, "stage_files"), incremental.MERGES[table][0], raw)
+    assert rows_of(job(spark, folder)) == rows_of(build(raw.unionByName(staged.select(*raw.columns))))

@@ -3,10 +3,14 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from storeledger.jobs import incremental
 from storeledger.plans import core, staging
 from storeledger.sources.raw import read_raw
+from storeledger.sources.tables import TableStore
+
+from helpers import rows_of
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -81,6 +85,54 @@ def test_one_pass_equals_file_by_file(spark, data_root, folder_name, table):
     assert project(r.asDict() for r in got.collect()) == project(want_rows)
 
 
+CUSTOMER = "customer_id string, address_hash_id string, country string, created_at timestamp_ntz, updated_at timestamp_ntz, currency_unit string, tax_eucountry boolean"
+
+
+def test_first_loads_of_an_empty_dimension(spark):
+    """Files into an empty customer dimension, whose first rows may have no timestamp; the rows are made up."""
+    day = dt.datetime(2024, 1, 1)
+
+    def row(file_id, customer, days, country):
+        ts = None if days is None else day + dt.timedelta(days=days)
+        return ("customers", file_id, day + dt.timedelta(days=file_id), customer, "a", country, day, ts, "EUR", True)
+
+    files = [
+        row(1, "c1", None, "DE"), row(1, "c1", 9, "FR"),  # the row without a timestamp wins, so there is no mark yet
+        row(2, "c2", 3, "DE"), row(2, None, None, "NL"),
+        row(3, "c3", 2, "DE"), row(3, "c1", 4, "IT"), row(3, "c4", None, "DE"),
+        row(4, "c2", 8, "AT"), row(4, "c2", None, "SE"),
+    ]
+    records = spark.createDataFrame(files, "entity string, file_id long, arrived_at timestamp_ntz, " + CUSTOMER)
+    empty = core.dim_customer(spark.createDataFrame([], CUSTOMER))
+    want = file_by_file([], [r.asDict() for r in records.collect()], "customer_id", CASES["raw_customers"][1])
+    got = [(r.customer_id, r.country) for r in incremental.merge_customers(empty, records).collect()]
+    assert sorted(got, key=str) == sorted([(r["customer_id"], r["country"]) for r in want], key=str)
+    assert ("c2", "AT") in got and ("c1", "IT") in got and "c3" not in dict(got)
+
+
+def test_a_small_file_rewrites_only_the_parts_it_touches(spark, medium, scratch):
+    raw = read_raw(spark, medium, "raw_orders")
+    store = TableStore(spark, scratch)
+    store.publish_keyed("f_orders", core.fact_orders(staging.stg_orders(raw)), "order_id", 16)
+
+    def parts():
+        return {path.rpartition("=")[2]: path for path in store.log("f_orders").orderBy("seq").collect()[-1].parts}
+
+    before, rows = parts(), store.read("f_orders").count()
+    newest = raw.where("order_id IS NOT NULL").orderBy("order_id").limit(2).withColumns({
+        "updated_at": F.lit("2030-01-01").cast("timestamp_ntz"), "entity": F.lit("orders"), "file_id": F.lit(1).cast("long"),
+        "arrived_at": F.lit("2030-01-01").cast("timestamp_ntz"),
+    })
+    merged = incremental.merge_stored(store, "raw_orders", newest)
+    changed = {n for n, path in parts().items() if path != before[n]}
+    assert len(before) == 16 and 1 <= len(changed) <= 2
+    want = incremental.merge_orders(core.fact_orders(staging.stg_orders(raw)), newest)
+    assert rows_of(merged) == rows_of(want) and merged.count() <= rows
+    # The same file again changes nothing and writes nothing.
+    after = parts()
+    assert rows_of(incremental.merge_stored(store, "raw_orders", newest)) == rows_of(want) and parts() == after
+
+
 def test_rerunning_a_batch_changes_nothing(spark, medium):
     entity, name, build, merge = incremental.MERGES["raw_orders"]
     raw = read_raw(spark, medium, "raw_orders")
