@@ -342,6 +342,14 @@ def revenue_contributions(orders: DataFrame, line_amounts: DataFrame, shops: Dat
         .join(per_order, "order_id")
         .join(shops.select("shop_id", "shop", "platform"), "shop_id")
     )
+    return class_contributions(rows)
+
+
+def class_contributions(rows: DataFrame) -> DataFrame:
+    """Contributions of rows that carry a sales event, their group and an amount.
+
+    ``a`` is the sum of ``nn`` non-NULL amounts among ``n`` in all.
+    """
     e = F.col("sales_event")
     aggs = []
     for name, events in _CLASSES.items():

@@ -1,16 +1,10 @@
-"""Stream sources and a ledger of committed micro-batches."""
+"""Stream sources."""
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from storeledger.settings import read_log
-
-_LEDGER_SCHEMA = "batch_id long, info string"
 
 
 def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -28,55 +22,3 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
         folder, name = os.path.split(local)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
-
-
-class BatchLedger:
-    """Append-only record of micro-batches whose effects are committed.
-
-    ``foreachBatch`` may run a batch again after a failure. A batch writes
-    into a fresh attempt folder and commits by recording the attempt here;
-    readers use committed attempts only, so the leftovers of a failed
-    attempt are never read, and a batch already recorded is skipped.
-    Nothing is overwritten or deleted.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.path = f"{root.rstrip('/')}/_batches"
-
-    def committed(self) -> DataFrame:
-        return read_log(self.spark, _LEDGER_SCHEMA, self.path)
-
-    def is_committed(self, batch_id: int) -> bool:
-        return not self.committed().where((F.col("batch_id") == batch_id) & ~self._is_note()).isEmpty()
-
-    def last(self) -> int | None:
-        row = self.committed().where(~self._is_note()).agg(F.max("batch_id").alias("m")).first()
-        return None if row is None else row["m"]
-
-    @staticmethod
-    def _is_note():
-        return F.coalesce(F.col("info").startswith("base:"), F.lit(False))
-
-    @staticmethod
-    def new_attempt() -> str:
-        return f"a{uuid.uuid4().hex}"
-
-    def commit_attempt(self, batch_id: int, attempt: str) -> None:
-        self.commit(batch_id, f"attempt:{attempt}")
-
-    def attempts(self) -> DataFrame:
-        """(batch_id, attempt) of every committed batch."""
-        done = self.committed().where(F.col("info").startswith("attempt:"))
-        return done.select("batch_id", F.regexp_extract("info", "^attempt:(.*)$", 1).alias("attempt"))
-
-    def attempt_of(self, batch_id: int) -> str | None:
-        row = self.attempts().where(F.col("batch_id") == batch_id).first()
-        return None if row is None else row["attempt"]
-
-    def record(self, batch_id: int, info: str) -> None:
-        """Append a note about a committed batch (such as a compacted snapshot)."""
-        self.commit(batch_id, info)
-
-    def commit(self, batch_id: int, info: str = "") -> None:
-        self.spark.createDataFrame([(batch_id, info)], _LEDGER_SCHEMA).coalesce(1).write.mode("append").json(self.path)

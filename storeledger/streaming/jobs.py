@@ -5,128 +5,75 @@ available input (``trigger(availableNow=True)``) and returns the stored
 result. Started again on the same folder, a job resumes from its checkpoint:
 nothing is lost or counted twice.
 
-* Counts per sales event and per delivery day, and the latest status per
-  order, are Spark streaming aggregations in update mode; each micro-batch's
-  changed groups are upserted into a stored table. No watermark is set, so
-  no late row is dropped; the state holds one entry per group.
-* The revenue mart joins two streams. A stream-stream join followed by an
-  aggregate needs watermarks, which would drop partners that arrive late, so
-  the mart is maintained by incremental join maintenance instead: each
-  micro-batch adds the contributions of (new orders x all lines seen) and
-  (orders seen before x new lines) to the stored per-group sums.
+* Counts per sales event and per delivery day are streaming aggregations whose
+  whole result, a few rows, is published after each micro-batch.
+* The latest status per order is a streaming aggregation in update mode: a
+  micro-batch appends the orders it changed, and the last change of an order counts.
+* The revenue mart joins the streams of orders and lines. Spark's join state holds
+  the rows of both, so partners may arrive at any distance; a micro-batch adds the
+  pairs it completes to the stored sums.
 * Staged files are appended to the raw tables through the landing store,
   which commits each file exactly once.
+
+No watermark is set, so no late row is dropped; the state holds one entry per
+group, or per row of a joined stream. On large streams the state belongs in
+RocksDB (see ``storeledger.settings.RECOMMENDED_CONF``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from storeledger.operators.latest import recency_order
 from storeledger.plans import marts, staging
 from storeledger.settings import new_run_dir
 from storeledger.sources.landing import RawLanding
 from storeledger.sources.raw import read_raw
-from storeledger.streaming.common import BatchLedger, stream_parquet
-
+from storeledger.sources.tables import TableStore
+from storeledger.streaming.common import stream_parquet
 
-class KeyedTable:
-    """A table kept current by key from micro-batches, stored as an append-only change log.
 
-    Each committed micro-batch writes only its changed rows, tagged with the
-    batch id, so a batch costs in proportion to its changes, not to the
-    table. The current table is the latest change of every key (NULL keys
-    are one key), taken with a map-side combined arg-max aggregate.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = keys
-        self.ledger = BatchLedger(spark, self.root)
-
-    def _base(self) -> tuple[int, str] | None:
-        """The latest compacted snapshot: (batch id it covers, path)."""
-        done = self.ledger.committed().where(F.col("info").startswith("base:"))
-        row = done.orderBy(F.desc("batch_id")).select("batch_id", "info").first()
-        return None if row is None else (row["batch_id"], row["info"][len("base:"):])
-
-    def current(self) -> DataFrame | None:
-        last = self.ledger.last()
-        if last is None:
-            return None
-        done = self.ledger.attempts().where(F.col("batch_id") <= last)
-        changes = self.spark.read.parquet(f"{self.root}/changes").join(done, ["batch_id", "attempt"], "left_semi")
-        changes = changes.drop("attempt")
-        base = self._base()
-        if base is not None:
-            # A snapshot replaces every change up to the batch it covers.
-            snapshot = self.spark.read.parquet(base[1]).withColumn("batch_id", F.lit(base[0]))
-            changes = snapshot.unionByName(changes.where(F.col("batch_id") > base[0]))
-        cols = [c for c in changes.columns if c != "batch_id"]
-        payload = F.struct(*[F.col(c) for c in cols if c not in self.keys])
-        latest = changes.groupBy(*self.keys).agg(F.max_by(payload, "batch_id").alias("row"))
-        return latest.select(*self.keys, *[F.col(f"row.{c}").alias(c) for c in cols if c not in self.keys]).select(*cols)
-
-    def compact(self) -> None:
-        """Write the current table as a snapshot, so later reads skip the changes it covers."""
-        last = self.ledger.last()
-        table = self.current()
-        if table is None:
-            return
-        path = f"{self.root}/base/snapshot-{last}-{self.ledger.new_attempt()}"
-        table.write.parquet(path)
-        self.ledger.record(last, f"base:{path}")
-
-    def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        """Record the changed rows of a micro-batch and commit it; a committed batch is skipped."""
-        if self.ledger.is_committed(batch_id):
-            return
-        attempt = self.ledger.new_attempt()
-        changed.write.parquet(f"{self.root}/changes/batch_id={batch_id}/attempt={attempt}")
-        self.ledger.commit_attempt(batch_id, attempt)
-
-
-def _run_update(aggregated: DataFrame, table: KeyedTable, checkpoint: str) -> DataFrame:
-    """Run the streaming aggregate over all available input and return the stored table (empty if none)."""
+def _run(stream: DataFrame, mode: str, apply: Callable[[DataFrame, int], object], checkpoint: str) -> None:
+    """Apply a function to each micro-batch of all available input."""
     query = (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: table.upsert(df, batch_id))
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(lambda batch, batch_id: (apply(batch, batch_id), None)[1])
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    current = table.current()
-    return current if current is not None else table.spark.createDataFrame([], aggregated.schema)
+
+
+def _publish_whole(aggregated: DataFrame, name: str, root: str) -> DataFrame:
+    """Publish the whole result of a small aggregation after each micro-batch; return the last one, empty if there is none."""
+    store = TableStore(aggregated.sparkSession, f"{root}/tables")
+    _run(aggregated, "complete", lambda batch, _: store.publish(name, batch), f"{root}/checkpoints/{name}")
+    return store.read(name) if store.exists(name) else aggregated.sparkSession.createDataFrame([], aggregated.schema)
 
 
 def maintain_orders_by_event(spark: SparkSession, orders_path: str, root: str, max_files: int | None = None) -> DataFrame:
     """Order rows per sales event, kept current from a stream of order rows."""
-    table = KeyedTable(spark, f"{root}/orders_by_event", ["sales_event"])
     counts = stream_parquet(spark, orders_path, max_files).groupBy("sales_event").agg(
         F.count(F.lit(1)).alias("order_count")
     )
-    return _run_update(counts, table, f"{root}/checkpoints/orders_by_event")
+    return _publish_whole(counts, "orders_by_event", root)
 
 
 def maintain_daily_delivered_revenue(spark: SparkSession, orders_path: str, root: str,
                                      max_files: int | None = None) -> DataFrame:
     """Delivered order rows and order totals per delivery day, kept current from a stream."""
-    table = KeyedTable(spark, f"{root}/daily_delivered_revenue", ["date"])
     daily = (
         stream_parquet(spark, orders_path, max_files)
         .where(F.col("delivery_date").isNotNull())
         .groupBy(F.to_date("delivery_date").alias("date"))
         .agg(F.count("order_id").alias("shipped_orders"), F.sum("total_amount").cast("decimal(24,2)").alias("revenue"))
     )
-    return _run_update(daily, table, f"{root}/checkpoints/daily_delivered_revenue")
-
+    return _publish_whole(daily, "daily_delivered_revenue", root)
 
-# Hash buckets of order_id for the rows the revenue stream has seen.
-SEEN_BUCKETS = 64
 
 STATUS_COLUMNS = ["order_id", "sales_event", "customer_id", "shop_id", "order_date", "delivery_date", "updated_at"]
 
@@ -137,9 +84,9 @@ def maintain_latest_order_status(spark: SparkSession, orders_path: str, root: st
 
     The streaming state keeps, per order, the winning row under the same
     recency rule as the batch report, so an older row arriving later never
-    replaces a newer one.
+    replaces a newer one. A micro-batch that is run again after a stop appends the same
+    changes once more, which changes nothing.
     """
-    table = KeyedTable(spark, f"{root}/latest_order_status", ["order_id"])
     rows = stream_parquet(spark, orders_path, max_files).where(F.col("order_id").isNotNull())
     cols = rows.columns
     tiebreak = [c for c in cols if c not in ("order_id", "updated_at")]
@@ -148,78 +95,54 @@ def maintain_latest_order_status(spark: SparkSession, orders_path: str, root: st
         F.min_by(payload, recency_order(rows, "updated_at", tiebreak)).alias("row"),
         F.count(F.lit(1)).alias("status_rows"),
     ).select("order_id", *[F.col(f"row.{c}").alias(c) for c in STATUS_COLUMNS[1:]], "status_rows")
-    return _run_update(latest, table, f"{root}/checkpoints/latest_order_status")
+    changes = f"{root}/tables/latest_order_status"
+    schema = latest.withColumn("batch_id", F.lit(0).cast("bigint")).schema
+    spark.createDataFrame([], schema).write.mode("append").parquet(changes)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(changes)
+
+    _run(latest, "update", append, f"{root}/checkpoints/latest_order_status")
+    status = F.struct(*latest.columns[1:])
+    current = spark.read.schema(schema).parquet(changes).groupBy("order_id").agg(F.max_by(status, "batch_id").alias("status"))
+    return current.select("order_id", "status.*")
 
 
 def maintain_shop_revenue(spark: SparkSession, orders_path: str, lines_path: str, shops: DataFrame, root: str,
                           max_files: int | None = None) -> DataFrame:
     """The revenue mart kept current while order rows and order lines arrive as two streams.
 
-    Every micro-batch stores the per-group contributions and the finished
-    mart under its committed attempt; the latest committed mart is returned.
+    Each micro-batch reads its own rows and Spark's join state. The pairs it
+    completes are added to the stored sums, whose note names the last batch they
+    hold, so a batch run again after a stop is not added twice.
     """
-    ledger = BatchLedger(spark, f"{root}/shop_revenue")
-    seen_root = f"{root}/shop_revenue/seen"
-    state_root = f"{root}/shop_revenue/state"
-    mart_root = f"{root}/shop_revenue/mart"
-    amount = "decimal(26,4)"
-    orders = stream_parquet(spark, orders_path, max_files).select(
-        F.lit("o").alias("kind"), "order_id", "sales_event", "order_date", "delivery_date", "shop_id",
-        F.lit(None).cast(amount).alias("position_amount"),
-    )
-    lines = staging.stg_order_positions(stream_parquet(spark, lines_path, max_files)).select(
-        F.lit("l").alias("kind"), "order_id", F.lit(None).cast("string").alias("sales_event"),
-        F.lit(None).cast("timestamp_ntz").alias("order_date"), F.lit(None).cast("timestamp_ntz").alias("delivery_date"),
-        F.lit(None).cast("bigint").alias("shop_id"), F.col("position_amount").cast(amount),
+    store = TableStore(spark, f"{root}/tables")
+    orders = stream_parquet(spark, orders_path, max_files).where("order_id IS NOT NULL").select(
+        "order_id", "sales_event", "order_date", "delivery_date", "shop_id"
     )
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if ledger.is_committed(batch_id):
-            return
-        attempt = ledger.new_attempt()
-        bucket = F.pmod(F.xxhash64("order_id"), F.lit(SEEN_BUCKETS)).alias("bucket")
-        delta_path = f"{seen_root}/batch_id={batch_id}/attempt={attempt}"
-        batch.select("*", bucket).write.partitionBy("bucket").parquet(delta_path)
-        # A batch may hold no rows; the known schema lets it be read back all the same.
-        delta = spark.read.schema(batch.select("*", bucket).schema).parquet(delta_path)
-        last = ledger.last()
-        seen_schema = StructType([*delta.schema.fields, StructField("batch_id", LongType()), StructField("attempt", StringType())])
-        d_orders, d_lines = delta.where(F.col("kind") == "o"), delta.where(F.col("kind") == "l")
-        parts = [marts.revenue_contributions(d_orders.drop("bucket"), d_lines.drop("bucket"), shops)]
-        if last is not None:
-            # Only buckets this batch touches can hold partners of its rows; at most SEEN_BUCKETS values.
-            touched = [r["bucket"] for r in delta.select("bucket").distinct().collect()]
-            done = ledger.attempts().where(F.col("batch_id") <= last)
-            prior = (
-                spark.read.schema(seen_schema).parquet(seen_root)
-                .where(F.col("bucket").isin(touched))
-                .join(done, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+    lines = staging.stg_order_positions(stream_parquet(spark, lines_path, max_files)).where("order_id IS NOT NULL")
+    pairs = orders.join(lines.select("order_id", "position_amount"), "order_id")
+    sums, mart = "shop_revenue_sums", "shop_revenue"
+
+    def holds(name: str, batch_id: int) -> bool:
+        note = store.current_note(name)
+        return note is not None and int(note) >= batch_id
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if not holds(sums, batch_id):
+            amount = F.col("position_amount")
+            rows = batch.join(shops.select("shop_id", "shop", "platform"), "shop_id").withColumns(
+                {"a": amount, "nn": amount.isNotNull().cast("int"), "n": F.lit(1)}
             )
-            p_orders, p_lines = prior.where(F.col("kind") == "o"), prior.where(F.col("kind") == "l")
-            p_lines_hit = p_lines.join(d_orders.select("order_id", "bucket").distinct(), ["bucket", "order_id"], "left_semi")
-            p_orders_hit = p_orders.join(d_lines.select("order_id", "bucket").distinct(), ["bucket", "order_id"], "left_semi")
-            cols = [c for c in delta.columns if c != "bucket"]
-            parts += [
-                spark.read.parquet(f"{state_root}/{last}-{ledger.attempt_of(last)}"),
-                marts.revenue_contributions(d_orders.select(*cols), p_lines_hit.select(*cols), shops),
-                marts.revenue_contributions(p_orders_hit.select(*cols), d_lines.select(*cols), shops),
-            ]
-        marts.add_contributions(*parts).write.parquet(f"{state_root}/{batch_id}-{attempt}")
-        state = spark.read.parquet(f"{state_root}/{batch_id}-{attempt}")
-        marts.finish_revenue(state).write.parquet(f"{mart_root}/{batch_id}-{attempt}")
-        ledger.commit_attempt(batch_id, attempt)
+            new = marts.class_contributions(rows)
+            store.publish(sums, marts.add_contributions(store.read(sums), new) if store.exists(sums) else new, note=str(batch_id))
+        if not holds(mart, batch_id):
+            store.publish(mart, marts.finish_revenue(store.read(sums)), note=str(batch_id))
 
-    query = (
-        orders.unionByName(lines).writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{root}/checkpoints/shop_revenue")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    last = ledger.last()
-    if last is None:
-        return marts.finish_revenue(marts.revenue_contributions(orders.limit(0), lines.limit(0), shops))
-    return marts.sort_revenue_mart(spark.read.parquet(f"{mart_root}/{last}-{ledger.attempt_of(last)}"))
+    _run(pairs, "append", add, f"{root}/checkpoints/shop_revenue")
+    if not store.exists(mart):
+        add(spark.createDataFrame([], pairs.schema), -1)
+    return marts.sort_revenue_mart(store.read(mart))
 
 
 def stream_stage_loads(spark: SparkSession, folder: str, stage_path: str, root: str,
@@ -232,14 +155,7 @@ def stream_stage_loads(spark: SparkSession, folder: str, stage_path: str, root:
     """
     landing = RawLanding(spark, folder, f"{root}/landing")
     files = source if source is not None else stream_parquet(spark, stage_path, max_files)
-    query = (
-        files.writeStream
-        .foreachBatch(lambda df, batch_id: landing.load(df, batch=f"s{batch_id:08d}"))
-        .option("checkpointLocation", f"{root}/checkpoints/stage_files")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _run(files, "append", lambda batch, batch_id: landing.load(batch, f"s{batch_id:08d}"), f"{root}/checkpoints/stage_files")
     loaded = [landing.loaded(t) for t in ("raw_orders", "raw_order_positions", "raw_customers", "raw_products", "raw_shops")]
     counts = None
     for df in loaded:

@@ -1,5 +1,7 @@
 """Streaming jobs: results after stops and restarts equal the batch reports."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from storeledger.jobs import ingest, reports, warehouse
@@ -75,16 +77,24 @@ def test_stage_files_load_exactly_once(spark, medium, scratch):
     assert rows_of(again) == rows_of(first)
 
 
-def test_compacted_table_reads_the_same(spark, medium, scratch):
-    orders = read_raw(spark, medium, "raw_orders")
-    src, root = f"{scratch}/orders", f"{scratch}/run"
-    _write_files(orders.where(F.col("order_id") % 2 == 0), src, 2)
-    streams.maintain_latest_order_status(spark, src, root, max_files=1)
-    table = streams.KeyedTable(spark, f"{root}/latest_order_status", ["order_id"])
-    table.compact()
-    _write_files(orders.where((F.col("order_id") % 2 != 0) | F.col("order_id").isNull()), src, 2)
-    status = streams.maintain_latest_order_status(spark, src, root, max_files=1)
-    assert rows_of(status) == rows_of(reports.latest_order_status(spark, medium))
+def test_a_batch_run_again_counts_once(spark, small, scratch):
+    """A stop after a micro-batch's results are stored, but before its checkpoint says so."""
+    orders, lines = read_raw(spark, small, "raw_orders"), read_raw(spark, small, "raw_order_positions")
+    shops = staging.stg_shops(read_raw(spark, small, "raw_shops"))
+    o_src, l_src, root = f"{scratch}/orders", f"{scratch}/lines", f"{scratch}/run"
+    _write_files(orders, o_src, 2)
+    _write_files(lines, l_src, 2)
+    streams.maintain_shop_revenue(spark, o_src, l_src, shops, root, max_files=1)
+    streams.maintain_latest_order_status(spark, o_src, root, max_files=1)
+    for name in ("shop_revenue", "latest_order_status"):
+        commits = f"{root}/checkpoints/{name}/commits"
+        last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+        for file in (str(last), f".{last}.crc"):
+            os.rename(f"{commits}/{file}", f"{scratch}/{name}{file}")
+    mart = streams.maintain_shop_revenue(spark, o_src, l_src, shops, root, max_files=1)
+    status = streams.maintain_latest_order_status(spark, o_src, root, max_files=1)
+    assert rows_of(mart) == rows_of(warehouse.shop_revenue_report(spark, small))
+    assert rows_of(status) == rows_of(reports.latest_order_status(spark, small))
 
 
 def test_empty_stream_gives_empty_table(spark, medium, scratch):
