@@ -45,6 +45,11 @@ def parse_type(name: str) -> T.DataType:
     return _TYPES[name]
 
 
+def _typed(rows: DataFrame, added: dict[str, T.DataType]) -> DataFrame:
+    """``rows`` with added columns converted from text, or NULL where their files had none."""
+    return rows.withColumns({c: convert(F.col(c), t) if c in rows.columns else F.lit(None).cast(t) for c, t in added.items()})
+
+
 class RawLanding:
     """The five raw tables of a folder of initial extracts, widened by staged files loaded under ``root``."""
 
@@ -78,16 +83,16 @@ class RawLanding:
         """Rows loaded from staged files into ``table``, with lineage file_id and record_no."""
         if self.commits().where(F.array_contains("tables", table)).isEmpty():
             return None
-        return self._typed(table, self._committed(table))
-
-    def _typed(self, table: str, rows: DataFrame) -> DataFrame:
-        """``rows`` with every column that the initial extract of ``table`` lacks, typed by the values of all loads."""
-        summaries = self.commits().select(F.explode("added").alias("a")).select("a.*").where(F.col("table_name") == table)
-        types = summaries.groupBy("column_name").agg(merged_summary("summary").alias("summary")).select(
-            "column_name", summarized_type(F.col("summary")).alias("data_type")
-        )
-        added = {r.column_name: parse_type(r.data_type) for r in types.orderBy("column_name").collect()}
-        return rows.withColumns({c: convert(F.col(c), t) if c in rows.columns else F.lit(None).cast(t) for c, t in added.items()})
+        return _typed(self._committed(table), self._added_types().get(table, {}))
+
+    def _added_types(self) -> dict[str, dict[str, T.DataType]]:
+        """The columns that each table's initial extract lacks, typed by the values of all loads."""
+        summaries = self.commits().select(F.explode("added").alias("a")).select("a.*")
+        types = summaries.groupBy("table_name", "column_name").agg(merged_summary("summary").alias("summary"))
+        out: dict[str, dict[str, T.DataType]] = {}
+        for r in types.withColumn("data_type", summarized_type(F.col("summary"))).orderBy("column_name").collect():
+            out.setdefault(r.table_name, {})[r.column_name] = parse_type(r.data_type)
+        return out
 
     def table(self, table: str) -> DataFrame:
         """The raw table: initial extract plus loaded rows, widened by new columns (lineage dropped)."""
@@ -133,7 +138,8 @@ class RawLanding:
             """Write one table's rows; return the summaries of the columns its initial extract lacks."""
             path = f"{self.root}/{table}/batch={batch}"
             rows.write.mode("errorifexists").parquet(path)
-            added = [c for c in rows.columns if c not in (*self.base(table).columns, *_LINEAGE)]
+            given = {*self.base(table).columns, *_LINEAGE}
+            added = [c for c in rows.columns if c not in given]
             if not added:
                 return []
             found = self.spark.read.schema(rows.schema).parquet(path).agg(*[value_summary(F.col(c)).alias(c) for c in added]).first()
@@ -145,7 +151,8 @@ class RawLanding:
         commit = self.spark.createDataFrame([(seq, batch, list(typed), added)], _COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").json(self._commits_path)
         written = {t: self.spark.read.schema(rows.schema).parquet(f"{self.root}/{t}/batch={batch}") for t, rows in typed.items()}
-        return {table: self._typed(table, rows) for table, rows in written.items()}
+        types = self._added_types()
+        return {table: _typed(rows, types.get(table, {})) for table, rows in written.items()}
 
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.table(t) for t in RAW_TABLES}

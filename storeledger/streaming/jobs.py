@@ -136,6 +136,8 @@ def maintain_shop_revenue(spark: SparkSession, orders_path: str, lines_path: str
             )
             new = marts.class_contributions(rows)
             store.publish(sums, marts.add_contributions(store.read(sums), new) if store.exists(sums) else new, note=str(batch_id))
+        else:
+            batch.write.format("noop").mode("overwrite").save()  # Spark only keeps the state of a batch that is read
         if not holds(mart, batch_id):
             store.publish(mart, marts.finish_revenue(store.read(sums)), note=str(batch_id))
 
