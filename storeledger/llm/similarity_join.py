@@ -213,7 +213,7 @@ def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     if not wanted:
         return pairs
     stored = docs.select("text").mapInArrow(sets, "set_id long, grams binary").join(ids, "set_id", "left_semi")
-    stored = stored.dropDuplicates(["set_id"]).checkpoint()
+    stored = stored.dropDuplicates(["set_id"])  # one shuffle by set_id serves both joins
     left, right = (stored.select(F.col("set_id").alias(c), F.col("grams").alias(f"{c}_grams")) for c in "ab")
     return pairs.join(left, "a").join(right, "b").where(linked("a_grams", "b_grams")).select("a", "b").checkpoint()
 
