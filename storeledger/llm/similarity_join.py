@@ -34,6 +34,8 @@ from storeledger.sources.raw import read_raw
 PERCENT = 75
 # Word counts are kept in this many cells, whatever the size of the corpus.
 CELL_BITS, SEGMENT_BITS = 24, 17
+# Cells of the bitmap of n-grams for each document.
+_CELLS_PER_SET = 256
 # Sets of one n-gram compared in one task; larger groups are split into pairs of blocks.
 BLOCK_SETS = 4_000
 
@@ -118,32 +120,101 @@ def word_levels(docs: DataFrame) -> np.ndarray:
     return levels.reshape(-1)
 
 
+def _prefixes(texts: pa.Array, levels: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For each distinct set: its id, its size, and its rare first n-grams with their places in the order of rarity.
+
+    An n-gram with a word that occurs once in all documents is left out.
+    """
+    known, of_words = set(), None
+    for grams, at, words in _sets(texts):
+        size = len(grams)
+        if not size or (key := _set_id(grams)) in known:
+            continue
+        known.add(key)
+        if words is not of_words:
+            of_words = words
+            level = np.concatenate((levels[(words >> np.uint64(64 - CELL_BITS)).astype(np.int64)], np.full(NGRAM, 255, np.uint8)))
+        # A text with fewer words than an n-gram has one n-gram: its first word's level orders it.
+        span = range(NGRAM) if size > 1 or len(at) > 1 else range(1)
+        rarest = np.minimum.reduce([level[at + k] for k in span]).astype(np.uint64)
+        order = np.sort(rarest << np.uint64(58) | grams >> np.uint64(6))
+        order = order[: size - -(-PERCENT * size // 100) + 1]
+        places = np.flatnonzero(order >> np.uint64(58) > 1)
+        yield key, size, order[places], places
+
+
+def _gram_cells(grams: np.ndarray, size: int) -> np.ndarray:
+    """Bit of each n-gram in a bitmap of ``size`` bytes, a power of two; the bits of its level don't count."""
+    return (grams & np.uint64(8 * size - 1)).astype(np.int64)
+
+
+def _mark(cells: np.ndarray, once: np.ndarray, twice: np.ndarray) -> None:
+    """Enter ``cells`` into the bitmaps of those met and of those met more than once."""
+    cells, counts = np.unique(cells, return_counts=True)
+    if len(cells):
+        bits = np.uint8(1) << (cells & 7).astype(np.uint8)
+        starts = np.flatnonzero(np.diff(cells >> 3, prepend=-1))
+        at, new = (cells >> 3)[starts], np.bitwise_or.reduceat(bits, starts)
+        twice[at] |= np.bitwise_or.reduceat(np.where(counts > 1, bits, np.uint8(0)), starts) | (once[at] & new)
+        once[at] |= new
+
+
+def grams_met_twice(docs: DataFrame, levels: np.ndarray) -> np.ndarray:
+    """Bitmap of the cells on which rare first n-grams of sets fall more than once.
+
+    An n-gram on any other cell is in one set only and links nothing. The bitmap grows with the
+    number of documents up to 128 MB; beyond that it spares fewer n-grams.
+    """
+    size = 1 << min(27, max(17, (docs.count() * _CELLS_PER_SET // 8).bit_length()))
+    part = 1 << SEGMENT_BITS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        once, twice = np.zeros(size, np.uint8), np.zeros(size, np.uint8)
+        for batch in batches:
+            met = [_gram_cells(grams, size) for _, _, grams, _ in _prefixes(batch["text"], levels)]
+            if met:
+                _mark(np.concatenate(met), once, twice)
+        for segment, pair in enumerate(zip(once.reshape(-1, part), twice.reshape(-1, part))):
+            packed = [pa.array([pa.compress(p.tobytes(), "zstd", asbytes=True)]) for p in pair]
+            yield pa.RecordBatch.from_arrays([pa.array([segment]), *packed], names=["segment", "once", "twice"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            for segment, *packed in zip(batch["segment"].to_pylist(), batch["once"].to_pylist(), batch["twice"].to_pylist()):
+                once, twice = (np.frombuffer(pa.decompress(p, part, "zstd", asbytes=True), np.uint8) for p in packed)
+                had, had_twice = sums.get(segment, (np.zeros_like(once), np.zeros_like(twice)))
+                sums[segment] = had | once, had_twice | twice | (had & once)
+        rows = [pa.compress(twice.tobytes(), "zstd", asbytes=True) for _, twice in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int64()), pa.array(rows, pa.binary())], names=["segment", "twice"])
+
+    rows = (
+        docs.select("text").mapInArrow(count, "segment long, once binary, twice binary")
+        .repartition("segment").mapInArrow(add, "segment long, twice binary").collect()
+    )
+    bitmap = np.zeros((size // part, part), dtype=np.uint8)
+    for r in rows:
+        bitmap[r["segment"]] = np.frombuffer(pa.decompress(bytes(r["twice"]), part, "zstd", asbytes=True), np.uint8)
+    return bitmap.reshape(-1)
+
+
 def shared_postings(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     """(gram, set_id, size, at): the rare first n-grams of each set that are among those of another set too.
 
-    An n-gram with a word that occurs once in all documents is left out. The
-    top bits of ``gram`` hold the level of its rarest word, so its order is the
-    order of rarity.
+    The top bits of ``gram`` hold the level of its rarest word, so its order is
+    the order of rarity.
     """
 
+    twice = grams_met_twice(docs, levels)
+
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out, known, of_words = [], set(), None
-            for grams, at, words in _sets(batch["text"]):
-                size = len(grams)
-                if not size or (key := _set_id(grams)) in known:
-                    continue
-                known.add(key)
-                if words is not of_words:
-                    of_words = words
-                    level = np.concatenate((levels[(words >> np.uint64(64 - CELL_BITS)).astype(np.int64)], np.full(NGRAM, 255, np.uint8)))
-                # A text with fewer words than an n-gram has one n-gram: its first word's level orders it.
-                span = range(NGRAM) if size > 1 or len(at) > 1 else range(1)
-                rarest = np.minimum.reduce([level[at + k] for k in span]).astype(np.uint64)
-                order = np.sort(rarest << np.uint64(58) | grams >> np.uint64(6))
-                order = order[: size - -(-PERCENT * size // 100) + 1]
-                places = np.flatnonzero(order >> np.uint64(58) > 1)
-                out.append((order[places].view(np.int64), np.full(len(places), key), np.full(len(places), size), places))
+            out = []
+            for key, size, grams, places in _prefixes(batch["text"], levels):
+                cells = _gram_cells(grams, len(twice))
+                met = (twice[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
+                grams, places = grams[met], places[met]
+                out.append((grams.view(np.int64), np.full(len(places), key), np.full(len(places), size), places))
             columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["gram", "set_id", "size", "at"])
 
