@@ -12,7 +12,7 @@ of that length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from storeledger.llm.common import bound_batches
 from storeledger.llm.token_ids import tokenizer_file, word_encoder
@@ -32,6 +32,8 @@ END_ID = 0
 _TEXTS_PER_CALL = 1000
 _RANK_BITS = 48
 
+_Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 class RoomTree:
     """Segment tree over amounts of room 0..capacity: which of them some open sequence has."""
@@ -122,8 +124,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     every text; a NULL text counts as empty. Of a longer document, only the
     first piece may be shorter than ``capacity``. Repeated rows stay repeated.
     """
+    return docs.select("doc_id", "text").mapInArrow(*_cutting(docs, tokenizer, capacity))
+
+
+def _cutting(docs: DataFrame, tokenizer: str, capacity: int) -> tuple[_Step, StructType]:
+    """The step that makes pieces of texts, and the columns of its result."""
     bound_batches(docs.sparkSession)
-    schema = StructType([docs.schema["doc_id"]]).fields
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_encoder(tokenizer, spaces=True), np.array([END_ID], dtype="<u4").tobytes()
@@ -143,22 +149,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
                     names=["doc_id", "piece", "start", "length", "ids"],
                 )
 
-    kind = schema[0].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind}, piece int, start long, length long, ids binary"
-    )
+    columns = [("piece", IntegerType()), ("start", LongType()), ("length", LongType()), ("ids", BinaryType())]
+    return cut, StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *[StructField(*c) for c in columns]])
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``, replacing columns of those names.
-
-    ``length`` must lie between 1 and ``capacity``. Every row gets a place of
-    its own; together a sequence's rows fill it from 0 without gaps. The rows
-    are stored once in the shared folder with their numbers, so a repeated task
-    finds the same places.
-    """
-    pieces = pieces.drop("sequence_id", "offset", "_part", "_number")
-    numbered = StructType([*pieces.schema.fields, StructField("_part", LongType()), StructField("_number", LongType())])
+def _numbering(pieces: StructType, capacity: int) -> tuple[_Step, StructType]:
+    """The step that numbers the pieces of each length within a task, and the columns of its result."""
+    numbered = StructType([*pieces.fields, StructField("_part", LongType()), StructField("_number", LongType())])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -171,9 +168,33 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             columns = [*batch.columns, pa.array(np.full(len(lengths), part)), pa.array(numbers)]
             yield pa.RecordBatch.from_arrays(columns, names=numbered.names)
 
-    spark = pieces.sparkSession
+    return number, numbered
+
+
+def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset``, replacing columns of those names.
+
+    ``length`` must lie between 1 and ``capacity``. Every row gets a place of
+    its own; together a sequence's rows fill it from 0 without gaps. The rows
+    are stored once in the shared folder with their numbers, so a repeated task
+    finds the same places.
+    """
+    pieces = pieces.drop("sequence_id", "offset", "_part", "_number")
+    return _placed(pieces.mapInArrow(*_numbering(pieces.schema, capacity)), capacity)
+
+
+def pack_texts(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
+    """:func:`pack` of the :func:`token_pieces` of all texts, ids included; one Python worker a task does both."""
+    cut, pieces = _cutting(docs, tokenizer, capacity)
+    number, numbered = _numbering(pieces, capacity)
+    return _placed(docs.select("doc_id", "text").mapInArrow(lambda batches: number(cut(batches)), numbered), capacity)
+
+
+def _placed(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Store numbered pieces and give each its place."""
+    spark, numbered = pieces.sparkSession, pieces.schema
     path = f"{new_run_dir(spark, 'packing')}/pieces"
-    pieces.mapInArrow(number, numbered).write.parquet(path)
+    pieces.write.parquet(path)
     stored = spark.read.schema(numbered).parquet(path)
     counts = stored.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("n"))
     sizes = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
@@ -189,7 +210,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return (
         stored.join(before, ["length", "_part"])
         .withColumn("_place", place(F.col("length"), F.col("_before") + F.col("_number")))
-        .select(*pieces.columns, "_place.sequence_id", "_place.offset")
+        .select(*numbered.names[:-2], "_place.sequence_id", "_place.offset")
     )
 
 
