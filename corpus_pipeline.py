@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from storeledger.llm.decontamination import benchmark_items
 from storeledger.llm.language_id import UNDETERMINED, fit_language_model, identify_language, training_rows
-from storeledger.llm.packing import pack, token_pieces
+from storeledger.llm.packing import pack_texts
 from storeledger.llm.repeated_spans import remove_repeats
 from storeledger.llm.similarity_join import similar_documents
 from storeledger.llm.token_ids import tokenizer_file
@@ -24,8 +24,13 @@ from storeledger.sources.raw import read_raw
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any text in a language; ``lang`` stays as given."""
+    """Drop documents without any text in a language; ``lang`` stays as given.
+
+    Without a single labelled text there is nothing to tell languages by, and all documents stay.
+    """
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL")
+    if labelled.isEmpty():
+        return docs
     model = fit_language_model(training_rows(labelled, "doc_id"))
     return identify_language(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
@@ -59,7 +64,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, placed in sequences of 2048 tokens."""
-    return pack(token_pieces(docs, tokenizer_file("byte_bpe_50k.json")))
+    return pack_texts(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [
