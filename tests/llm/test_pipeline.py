@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage, on the smallest tables."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -14,3 +16,8 @@ def test_stages_keep_the_columns_and_drop_for_a_reason(spark, small, scratch):
             counts.append(docs.count())
     assert counts == sorted(counts, reverse=True) and counts[-1] > counts[0] / 2
     assert docs.select("doc_id").distinct().count() == counts[-1]
+
+
+def test_documents_without_any_language_label_stay(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, docs, small).count() == docs.count()
