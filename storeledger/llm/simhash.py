@@ -109,7 +109,7 @@ def close_fingerprints(prints: DataFrame) -> DataFrame:
     close pairs connect. ``prints`` holds each fingerprint once.
     """
     spark = prints.sparkSession
-    rows, masks, links = prints.withColumn("mask", F.lit(0).cast("long")), [0], None
+    rows, masks, links = prints.withColumn("mask", F.lit(0).cast("long")).checkpoint(), [0], None
     while masks:
         steps = [(_signed(m), _signed(c)) for m in masks for c in _block_masks(m)]
         narrower = spark.createDataFrame(steps, "mask long, narrower long")  # a few rows for each mask, whatever the data
@@ -148,7 +148,7 @@ def simhash_groups(docs: DataFrame) -> DataFrame:
 
     prints = docs.select("doc_id", simhash("text").alias("fingerprint")).checkpoint()
     # Copies have one fingerprint, which stands for them all.
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     labels = component_labels(close_fingerprints(distinct.where("node IS NOT NULL")))
     components = distinct.join(labels, "node", "left").select("fingerprint", F.coalesce("label", "node").alias("component_id"))
     return prints.join(components, "fingerprint").select(
