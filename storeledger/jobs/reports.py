@@ -219,3 +219,8 @@ def restated_shop_revenue(spark: SparkSession, folder: str) -> DataFrame:
     _, records = parse_once(stage, f"{new_run_dir(spark, 'restated_shop_revenue')}/parsed")
     new = {t: typed_records(records.where(F.col("entity") == entity), raw[t].schema) for entity, t in tables.items()}
     return restatement.restated_shop_revenue(raw, new)
+
+
+def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """New and returning customers per ISO week, per shop and over all shops."""
+    return marts.weekly_retention(_orders(spark, folder))

@@ -214,6 +214,21 @@ def cohort_retention(orders: DataFrame, customer_ids: Sequence[str]) -> DataFram
     return customer_retention(rows)
 
 
+def weekly_retention(orders: DataFrame) -> DataFrame:
+    """:func:`customer_retention` by ISO week, for each shop and for all shops together.
+
+    A customer's first week is judged per shop in the shops' rows, over all shops in the others.
+    """
+    weeks = orders.withColumn("order_date", F.trunc("order_date", "week"))
+    per_shop = customer_retention(weeks, ["shop_id"]).withColumn("all_shops", F.lit(False))
+    over_all = customer_retention(weeks).withColumns({"all_shops": F.lit(True), "shop_id": F.lit(None).cast("bigint")})
+    return per_shop.unionByName(over_all).select(
+        "all_shops", "shop_id", F.col("date").alias("week_start"),
+        F.year(F.date_add("date", 3)).alias("iso_year"),  # a week belongs to the year of its Thursday
+        F.weekofyear("date").alias("iso_week"), *RETENTION_COLUMNS[1:],
+    )
+
+
 def signed_sales_ledger(orders: DataFrame, lines: DataFrame, shops: DataFrame, customer_id: str) -> DataFrame:
     """One customer's lines with shop, dates, event and signed class amounts.
 
@@ -294,6 +309,15 @@ COHORT_RETENTION_SQL = sql_retention(
     "SELECT * FROM raw_orders WHERE customer_id IN ('st-100000001', 'st-100000002') AND order_date IS NOT NULL"
 )
 
+# Reference SQL (DuckDB) for retention by ISO week.
+_WEEKS = "SELECT * REPLACE (CAST(date_trunc('week', order_date) AS DATE) AS order_date) FROM raw_orders"
+WEEKLY_RETENTION_SQL = f"""
+SELECT all_shops, shop_id, date AS week_start, CAST(isoyear(date) AS INTEGER) AS iso_year, CAST(week(date) AS INTEGER) AS iso_week,
+       new_customers, total_customers, returning_customers, new_customer_share, returning_customer_share
+FROM (SELECT false AS all_shops, * FROM ({sql_retention(_WEEKS, "shop_id")})
+      UNION ALL BY NAME SELECT true AS all_shops, NULL AS shop_id, * FROM ({sql_retention(_WEEKS)}))
+"""
+
 # Reference SQL (DuckDB) for the traced customer's signed ledger.
 SIGNED_SALES_LEDGER_SQL = f"""
 WITH o AS ({FACT_ORDERS_SQL}), l AS ({FACT_ORDER_POSITIONS_SQL}),
