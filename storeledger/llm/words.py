@@ -99,7 +99,8 @@ def word_hashes(texts: pa.Array, table: np.ndarray = WORDS) -> tuple[np.ndarray,
         if not len(start):
             continue
         sums = np.zeros(b - a + 1, dtype=np.uint64)
-        np.cumsum(part * _Powers.up[: b - a] * letter, out=sums[1:])
+        # One is added, or a NUL character would not count; no byte of UTF-8 is 255.
+        np.cumsum((part + np.uint8(1)) * _Powers.up[: b - a] * letter, out=sums[1:])
         # Blanks add nothing, so a word's sum may run up to the next word's start.
         ends = np.append(start[1:], b - a)
         hashes.append(mix((sums[ends] - sums[start]) * _Powers.down[start]))
