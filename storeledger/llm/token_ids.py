@@ -37,8 +37,8 @@ class WordEncoder:
 
     def __init__(self, path: str, spaces: bool, remembered: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.spaces, self.remembered = spaces, remembered
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.lengths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         for token, i in vocabulary.items():
@@ -75,8 +75,13 @@ class WordEncoder:
         return word[2:] if word.startswith("\n\n") else word if word.startswith("\n") else f" {word}"
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text; a NULL text counts as empty."""
-        split = [self.words(t) if t else [] for t in texts]
+        """Ids of each text; a NULL text counts as empty.
+
+        A special token written out in a text gets its own id, as from the
+        tokenizer; such a text is encoded as a whole.
+        """
+        whole = {i for i, t in enumerate(texts) if t and self._names_special(t)}
+        split = [self.words(t) if t and i not in whole else [] for i, t in enumerate(texts)]
         # A small dictionary of the texts' own words answers faster than the one of all remembered words.
         ids = dict.fromkeys(chain.from_iterable(split))
         ids = dict(zip(ids, map(self.known.get, ids)))
@@ -84,7 +89,17 @@ class WordEncoder:
         ids.update(found)
         if len(self.known) + len(found) <= self.remembered:
             self.known.update(found)
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
+        return [
+            self._encode_whole(texts[i]) if i in whole else b"".join(map(ids.__getitem__, words)) for i, words in enumerate(split)
+        ]
+
+    def _names_special(self, text: str) -> bool:
+        # Words are lower-cased before they are encoded, which may make a special token of other text.
+        lower = text if self.spaces else text.lower()
+        return any(s in text or s in lower for s in self.special)
+
+    def _encode_whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         out: dict[str, bytes] = {}
