@@ -1,6 +1,6 @@
 """Language identification by words first, then by ever shorter character n-grams.
 
-The model holds the relative frequency of common words in each language, and
+The model holds the relative frequency of every word seen in each language, and
 of the character n-grams inside all words seen. A known word is scored by its
 log frequency per language. An unseen word falls back to its n-grams of the
 longest length of which the model knows any, down to single characters. A
@@ -17,20 +17,18 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from storeledger.llm.common import bound_batches, fold_of
 from storeledger.settings import ensure_checkpoint_dir
 from storeledger.sources.raw import read_raw
 
 UNDETERMINED = "und"
-# Rows of labelled text the model is fitted on, and frequent words it keeps, over all languages.
+# Rows of labelled text the model is fitted on, and what every language has of them at least, if there are as many.
 TRAINING_ROWS = 20_000
-KNOWN_WORDS = 20_000
-# What every language has of both at least, however rare it is, if there is as much.
 LANGUAGE_ROWS = 1_000
-LANGUAGE_WORDS = 1_000
 LONGEST_GRAM = 4
 # Log10 frequency given to a word or n-gram that a language never showed.
 UNSEEN_LOG = -7.0
@@ -40,17 +38,27 @@ _CACHED_WORDS = 200_000
 _SAMPLE_SLOTS = 1 << 30
 
 
+def _hashes(items: list[str]) -> np.ndarray:
+    return np.array([xxh64_intdigest(i.encode("utf-8", "surrogatepass")) for i in items], dtype=np.uint64)
+
+
 @dataclass
 class Frequencies:
-    """Log10 relative frequencies of words or n-grams: a row of ``scores`` each, a column per language."""
+    """Log10 relative frequencies of words or n-grams: a row of ``scores`` each, a column per language.
 
-    rows: dict[str, int]
+    The items are kept as sorted 64-bit hashes, so that each worker has room
+    for all words of the training rows.
+    """
+
+    hashes: np.ndarray
     scores: np.ndarray
 
     def mean(self, items: list[str]) -> np.ndarray | None:
         """Mean scores of the known ``items``; None when none is known."""
-        found = [row for i in items if (row := self.rows.get(i)) is not None]
-        return self.scores[found].mean(axis=0) if found else None
+        asked = _hashes(items)
+        rows = self.hashes.searchsorted(asked)
+        rows = rows[self.hashes.take(rows, mode="clip") == asked]
+        return self.scores[rows].mean(axis=0) if len(rows) else None
 
 
 @dataclass
@@ -125,15 +133,16 @@ def _counts(rows: DataFrame, languages: list[str]) -> tuple[list[str], np.ndarra
 def _frequencies(items: list[str], counts: np.ndarray, totals: np.ndarray) -> Frequencies:
     with np.errstate(divide="ignore"):
         scores = np.where(counts > 0, np.log10(counts / np.maximum(totals, 1)), UNSEEN_LOG)
-    return Frequencies({item: row for row, item in enumerate(items)}, scores.astype(np.float32))
+    hashes = _hashes(items)
+    order = np.argsort(hashes)
+    return Frequencies(hashes[order], scores[order].astype(np.float32))
 
 
-def fit_language_model(labelled: DataFrame, known_words: int = KNOWN_WORDS) -> LanguageModel | None:
+def fit_language_model(labelled: DataFrame) -> LanguageModel | None:
     """Fit on rows of (text, lang); None when no row has both a word and a language.
 
-    The model knows the words of the ``known_words`` most frequent (word,
-    language) pairs and the most frequent ones of each language, and the
-    n-grams of all words.
+    The model knows all words of the rows and their n-grams, so their number
+    bounds its size (see ``training_rows``).
     """
     ensure_checkpoint_dir(labelled.sparkSession)
     words = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select(
@@ -144,11 +153,7 @@ def fit_language_model(labelled: DataFrame, known_words: int = KNOWN_WORDS) -> L
     if not totals:
         return None
     languages = sorted(totals)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "item"))
-    common = words.orderBy(F.desc("n"), "item", "lang").limit(known_words).select("item").union(
-        words.withColumn("place", place).where(F.col("place") <= LANGUAGE_WORDS).select("item")
-    )
-    known = _counts(words.join(common.distinct(), "item", "left_semi"), languages)
+    known = _counts(words, languages)
 
     padded = F.concat(F.lit(" "), "item", F.lit(" "))
     cut = F.flatten(F.transform(F.sequence(F.lit(1), F.length(padded)), lambda at: F.transform(
@@ -159,8 +164,9 @@ def fit_language_model(labelled: DataFrame, known_words: int = KNOWN_WORDS) -> L
     lengths = np.array([len(g) for g in grams])
     of_length = np.zeros((LONGEST_GRAM + 1, len(languages)))
     np.add.at(of_length, lengths, counts)
-    by_gram = _frequencies(grams, counts, of_length[lengths])
-    by_gram.rows.pop(" ", None)
+    # A blank alone, the edge of every word, tells nothing.
+    telling = np.array([g != " " for g in grams])
+    by_gram = _frequencies([g for g in grams if g != " "], counts[telling], of_length[lengths[telling]])
     return LanguageModel(languages, _frequencies(*known, np.array([totals[lang] for lang in languages])), by_gram)
 
 
