@@ -41,7 +41,7 @@ BLOCK_TAGS = {
     "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th",
     "thead", "tr", "ul",
 }
-# What can be a template's box inside an article; other blocks there are its text.
+# What can be a template's box. Other blocks, such as paragraphs and headings, are text, however many pages share them.
 BOX_TAGS = {"address", "details", "div", "dl", "fieldset", "figure", "header", "ol", "section", "table", "ul"}
 # Never part of a main text.
 UNWANTED_TAGS = {
@@ -121,7 +121,7 @@ class PageReader(HTMLParser):
             digest = element.digest.digest()
             if self.open[-1].digest is not None:
                 self.open[-1].digest.update(digest)
-            if element.tag in (BOX_TAGS if element.inside else BLOCK_TAGS - ARTICLE_TAGS - {"body", "html"}):
+            if element.tag in BOX_TAGS:
                 # The last block is the empty one that what follows will fill.
                 self.elements.append((int.from_bytes(digest, "little", signed=True), element.first, len(self.blocks) - 1))
 
