@@ -89,16 +89,32 @@ class Benchmark:
     words: list[np.ndarray]
     seeds: np.ndarray
     holders: np.ndarray
+    short: dict[int, dict[int, list[int]]]  # by number of words: items too short for a seed, by the hash of all their words
 
     @classmethod
     def of(cls, ids: list, texts: pa.Array) -> Benchmark:
         words, first = word_hashes(texts, LETTERS)
         grams, begins = ngram_hashes(words, first)
         holders = np.repeat(np.arange(len(ids)), np.diff(begins))
-        long_enough = np.diff(first)[holders] >= NGRAM
+        sizes = np.diff(first)
+        long_enough = sizes[holders] >= NGRAM
+        short = defaultdict(lambda: defaultdict(list))
+        for i in np.flatnonzero((sizes > 0) & (sizes < NGRAM)).tolist():
+            n = int(sizes[i])
+            whole, _ = ngram_hashes(words[first[i] : first[i + 1]], np.array([0, n]), n)
+            short[n][int(whole[0])].append(i)
         order = np.argsort(grams[long_enough], kind="stable")
         split = [words[a:b] for a, b in zip(first, first[1:])]
-        return cls(ids, split, grams[long_enough][order], holders[long_enough][order])
+        return cls(ids, split, grams[long_enough][order], holders[long_enough][order], {n: dict(s) for n, s in short.items()})
+
+    def short_ones(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, dict]]:
+        """(text, item) for every short item whose words a text has one after the other."""
+        for n, items in self.short.items():
+            grams, begins = ngram_hashes(words, first, n)
+            hits = np.flatnonzero(np.isin(grams, np.array(list(items), dtype=np.uint64)))
+            owners = np.searchsorted(begins, hits, side="right") - 1
+            for i, gram in sorted(set(zip(owners.tolist(), grams[hits].tolist()))):
+                yield from ((i, {"item_id": self.ids[k], "coverage": 1.0}) for k in items[gram])
 
     def found_in(self, words: np.ndarray, seeds: np.ndarray, least_coverage: float) -> list[dict]:
         """Items contained in a text, given its words and the places of its seeds."""
@@ -123,8 +139,9 @@ class Benchmark:
 def benchmark_items(text: Column, items: DataFrame, least_coverage: float = LEAST_COVERAGE) -> Column:
     """Items contained in a text: an array of (item_id, coverage), empty for a NULL or clean text.
 
-    ``items`` has item_id and text; NULL texts and items of fewer than five
-    words never match, and repeated items match each. The texts go to the tasks
+    ``items`` has item_id and text; NULL texts and items without a word
+    never match, items of fewer than five words match where a text has all of
+    them one after the other, and repeated items match each. The texts go to the tasks
     in blocks of bounded size, and every block meets every document.
     """
     kind = f"array<struct<item_id:{items.schema['item_id'].dataType.simpleString()},coverage:double>>"
@@ -141,6 +158,10 @@ def benchmark_items(text: Column, items: DataFrame, least_coverage: float = LEAS
                 out = [[] for _ in range(len(texts))]
                 for at in range(0, len(texts), 500):
                     words, first = word_hashes(texts[at : at + 500], LETTERS)
+                    for i, item in benchmark.short_ones(words, first):
+                        out[at + i].append(item)
+                    if not len(benchmark.seeds):
+                        continue
                     grams, begins = ngram_hashes(words, first)
                     hits = np.flatnonzero(maybe[grams >> np.uint64(44)])
                     place = np.searchsorted(benchmark.seeds, grams[hits])
@@ -149,7 +170,7 @@ def benchmark_items(text: Column, items: DataFrame, least_coverage: float = LEAS
                     for i in np.unique(owner).tolist():
                         if first[i + 1] - first[i] >= NGRAM:
                             seeds = hits[owner == i] - begins[i]
-                            out[at + i] = benchmark.found_in(words[first[i] : first[i + 1]], seeds, least_coverage)
+                            out[at + i] += benchmark.found_in(words[first[i] : first[i + 1]], seeds, least_coverage)
                 yield pa.array(out, pa.list_(pa.struct([("item_id", id_type), ("coverage", pa.float64())])))
 
         return found(text)
@@ -158,7 +179,7 @@ def benchmark_items(text: Column, items: DataFrame, least_coverage: float = LEAS
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
         benchmark = Benchmark.of(rows["item_id"].to_pylist(), rows["text"].combine_chunks())
-        if len(benchmark.seeds):
+        if len(benchmark.seeds) or benchmark.short:
             parts.append(search(benchmark, rows["item_id"].type))
     return F.concat(*parts) if parts else F.array().cast(kind)
 
