@@ -75,6 +75,12 @@ def test_similarity_join_links_a_text_with_its_longer_version(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.where("doc_id < 4").collect()} == {1: (80, 1), 2: (100, 1), 3: (16, 3)}
 
 
+def test_similarity_join_tells_words_with_control_characters(spark):
+    rows = [(1, "a b c"), (2, "a\0 b c"), (3, "A b c")]
+    got = similarity_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {1: 1, 2: 2, 3: 1}
+
+
 def test_similarity_join_splits_large_groups(docs, monkeypatch):
     whole = sorted(map(tuple, similarity_join.similar_documents(docs).collect()))
     monkeypatch.setattr(similarity_join, "BLOCK_SETS", 2)
@@ -134,6 +140,15 @@ def test_benchmark_items_found_in_any_order(spark, docs, no_docs):
     assert docs.where(F.size(nothing) > 0).count() == 0 == no_docs.where(F.size(nothing) > 0).count()
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    rows = [(1, "He said: Nine blue Doors, twice"), (2, "nine doors blue"), (3, "blue doors"), (4, None), (5, "nine blue doors nine blue doors")]
+    for more in ([], [(9, prose(7, 40))]):
+        items = spark.createDataFrame([(1, "nine blue doors"), (2, ""), (3, "nine blue doors"), *more], "item_id long, text string")
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        found = docs.select("doc_id", F.explode(decontamination.benchmark_items(F.col("text"), items)).alias("f"))
+        assert sorted((r.doc_id, r.f.item_id) for r in found.collect()) == [(1, 1), (1, 3), (5, 1), (5, 3)]
+
+
 def test_languages_and_texts_without_letters(spark, docs, no_docs):
     rows = [("the house and the river", "en"), ("das haus und der fluss", "de")] * 3 + [(None, "en"), ("x", None)]
     model = language_id.fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
@@ -152,7 +167,7 @@ def test_rare_languages_are_known(spark, monkeypatch):
     rows += [(5000 + i, f"水山川{'木火土金日月'[i]}水山", "zh") for i in range(6)]
     labelled = language_id.training_rows(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "doc_id")
     assert labelled.where("lang = 'zh'").count() == 6
-    model = language_id.fit_language_model(labelled, known_words=5)
+    model = language_id.fit_language_model(labelled)
     asked = spark.createDataFrame([("川水山川",), ("the houses",)], "text string")
     assert [r.lang_pred for r in language_id.identify_language(asked, model).collect()] == ["zh", "en"]
 
@@ -170,9 +185,8 @@ def test_toxicity_learns_marked_words(spark, docs):
 @pytest.mark.parametrize("name, spaces", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
 def test_word_memory_gives_the_tokenizers_ids(name, spaces, texts):
     plain = Tokenizer.from_file(tokenizer_file(name))
-    plain.encode_special_tokens = True
     r = random.Random(1)
-    parts = ["a", "Foo", "é", "É", " ", " ", "\n", "\t", "\x1c", "\xa0", ".", "'s", "1", "İ", "<|endoftext|>", "日本", "\r\n", "!"]
+    parts = ["a", "Foo", "é", "É", " ", " ", "\n", "\t", "\x1c", "\xa0", ".", "'s", "1", "İ", "<|endoftext|>", "<|ENDOFTEXT|>", "日本", "\r\n", "!"]
     odd = ["".join(r.choice(parts) for _ in range(r.randint(0, 20))) for _ in range(3000)]
     every = odd + [t or "" for t in texts.values()]
     got = WordEncoder(tokenizer_file(name), spaces, remembered=500).encode(every)
@@ -295,6 +309,12 @@ def test_site_templates_are_removed(spark):
     assert texts[50] == "" and texts[51] == "T\n\na\n\nb"
 
 
+def test_a_sentence_of_many_pages_stays(spark):
+    pages = [(i, f"https://paper.example/{i}", f"<p>Story {i}</p>" + "<p>The council voted on Monday.</p>" * (i < 5)) for i in range(12)]
+    got = main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in got.collect()} == {i: f"Story {i}" + "\n\nThe council voted on Monday." * (i < 5) for i in range(12)}
+
+
 def test_a_sections_menu_goes_on_a_large_site(spark):
     menu = "<div>News of the town</div>"
     pages = [(i, f"https://large.example/{i}", f"{menu if i < 110 else ''}<p>Story {i}</p>") for i in range(1000)]
