@@ -11,8 +11,9 @@ as a whole and cost no more memory than their distinct words.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,9 @@ UNSEEN_LOG = -7.0
 
 _WORD = re.compile(r"[^\W\d_]+")
 _CACHED_WORDS = 200_000
+_WORDS_PER_CALL = 10_000
+# Texts whose new words are scored together: so many, or fewer from so many characters on.
+_TEXTS_PER_CALL, _CHARACTERS_PER_CALL = 100, 1_000_000
 _SAMPLE_SLOTS = 1 << 30
 
 
@@ -53,12 +57,11 @@ class Frequencies:
     hashes: np.ndarray
     scores: np.ndarray
 
-    def mean(self, items: list[str]) -> np.ndarray | None:
-        """Mean scores of the known ``items``; None when none is known."""
+    def find(self, items: list[str]) -> np.ndarray:
+        """Row of each item; -1 for one that is not known."""
         asked = _hashes(items)
         rows = self.hashes.searchsorted(asked)
-        rows = rows[self.hashes.take(rows, mode="clip") == asked]
-        return self.scores[rows].mean(axis=0) if len(rows) else None
+        return np.where(self.hashes.take(rows, mode="clip") == asked, rows, -1)
 
 
 @dataclass
@@ -69,16 +72,27 @@ class LanguageModel:
     words: Frequencies
     grams: Frequencies
 
-    def word_scores(self, word: str) -> np.ndarray:
-        """Score per language of a word with a letter."""
-        if (known := self.words.mean([word])) is not None:
-            return known
-        padded = f" {word} "
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """A row of scores per language for each word with a letter."""
+        scores = np.full((len(words), len(self.languages)), UNSEEN_LOG, dtype=np.float32)
+        rows = self.words.find(words)
+        scores[rows >= 0] = self.words.scores[rows[rows >= 0]]
+        left = np.flatnonzero(rows < 0)
         for n in range(LONGEST_GRAM, 0, -1):
-            found = self.grams.mean([padded[i : i + n] for i in range(len(padded) - n + 1)])
-            if found is not None:
-                return found
-        return np.full(len(self.languages), UNSEEN_LOG)
+            if not len(left):
+                break
+            padded = [f" {words[i]} " for i in left]
+            rows = self.grams.find([p[i : i + n] for p in padded for i in range(len(p) - n + 1)])
+            word = np.repeat(np.arange(len(left)), [len(p) - n + 1 for p in padded])[rows >= 0]
+            rows = rows[rows >= 0]
+            found, first, times = np.unique(word, return_index=True, return_counts=True)
+            total = np.zeros((len(found), len(self.languages)), dtype=np.float32)
+            for k in range(times.max(initial=0)):  # one after the other, so that a word's sum depends on nothing else
+                more = np.flatnonzero(times > k)
+                total[more] += self.grams.scores[rows[first[more] + k]]
+            scores[left[found]] = total / times[:, None]
+            left = np.delete(left, found)
+        return scores
 
 
 class WordMemory(dict):
@@ -88,22 +102,31 @@ class WordMemory(dict):
         self.model = model
         self.scores = np.zeros((_CACHED_WORDS, len(model.languages) + 1), dtype=np.float32)
 
-    def __missing__(self, word: str) -> int:
-        row = self[word] = len(self)
-        if any(c.isalpha() for c in word):
-            self.scores[row, :-1] = self.model.word_scores(word)
-            self.scores[row, -1] = 1
-        return row
+    def learn(self, words: Iterable[str]) -> None:
+        """Score the new ones of ``words`` together; forgets all words before the memory overflows."""
+        words = dict.fromkeys(words)
+        new = [w for w in words if w not in self]
+        if len(self) + len(new) > _CACHED_WORDS:
+            self.clear()
+            self.scores[:] = 0
+            new = list(words)[:_CACHED_WORDS]
+        for at in range(0, len(new), _WORDS_PER_CALL):
+            some = new[at : at + _WORDS_PER_CALL]
+            rows = np.arange(len(self), len(self) + len(some))
+            self.update(zip(some, rows.tolist()))
+            letters = np.array([w.isalpha() or any(map(str.isalpha, w)) for w in some])
+            self.scores[rows[letters], :-1] = self.model.word_scores([w for w, has in zip(some, letters) if has])
+            self.scores[rows[letters], -1] = 1
 
     def total(self, words: list[str]) -> np.ndarray:
-        """Summed scores and number of the words; forgets all words before the memory overflows."""
+        """Summed scores and number of the words."""
         if len(words) > _CACHED_WORDS // 2:
             half = len(words) // 2
             return self.total(words[:half]) + self.total(words[half:])
-        if len(self) + len(words) > _CACHED_WORDS:
-            self.clear()
-            self.scores[:] = 0
-        rows = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
+        rows = np.fromiter(map(self.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+        if rows.min(initial=0) < 0:
+            self.learn(words)
+            rows = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
         return self.scores[rows].sum(axis=0, dtype=np.float64)
 
 
@@ -170,9 +193,8 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel | None:
     return LanguageModel(languages, _frequencies(*known, np.array([totals[lang] for lang in languages])), by_gram)
 
 
-def detect(text: str | None, memory: WordMemory) -> tuple[str, float]:
-    """(language, score) of one text; the score is the languages' softmax at the mean word score."""
-    *total, letters = memory.total(_WORD.findall((text or "").lower()))
+def _language(words: list[str], memory: WordMemory) -> tuple[str, float]:
+    *total, letters = memory.total(words)
     if not letters:
         return UNDETERMINED, 0.0
     mean = np.array(total) / letters
@@ -180,6 +202,20 @@ def detect(text: str | None, memory: WordMemory) -> tuple[str, float]:
     return memory.model.languages[best], float(1 / np.sum(10 ** (mean - mean[best])))
 
 
+def detect(texts: Iterable[str | None], memory: WordMemory) -> Iterator[tuple[str, float]]:
+    """(language, score) of each text; the score is the languages' softmax at the mean word score."""
+    waiting, size = [], 0
+    for text in texts:
+        waiting.append(_WORD.findall((text or "").lower()))
+        size += len(text or "")
+        if len(waiting) == _TEXTS_PER_CALL or size >= _CHARACTERS_PER_CALL:
+            memory.learn(chain.from_iterable(waiting))
+            yield from (_language(words, memory) for words in waiting)
+            waiting, size = [], 0
+    memory.learn(chain.from_iterable(waiting))
+    yield from (_language(words, memory) for words in waiting)
+
+
 def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``lang_score``, replacing columns of those names.
 
@@ -193,7 +229,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         memory = WordMemory(model) if model else None
         for texts in batches:
-            found = [detect(t, memory) if memory is not None else (UNDETERMINED, 0.0) for t in texts]
+            found = list(detect(texts, memory)) if memory is not None else [(UNDETERMINED, 0.0)] * len(texts)
             yield pd.DataFrame(found, columns=["lang", "score"])
 
     found = docs.withColumn("lang_pred", predict(F.col("text")))

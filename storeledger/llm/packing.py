@@ -29,7 +29,7 @@ from storeledger.sources.raw import read_raw
 
 CAPACITY = 2048
 END_ID = 0
-_TEXTS_PER_CALL = 1000
+_TEXTS_PER_CALL = 100
 _RANK_BITS = 48
 
 _Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]

@@ -200,7 +200,7 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
                 yield _contexts(batch["doc_id"], rows)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, met = None, np.zeros(0, np.uint64)  # strings of the last key, which may go on
+        last, met = None, []  # strings of the last key, which may go on
         for batch in batches:
             for at in range(0, batch.num_rows, 5_000):
                 some = batch.slice(at, 5_000)
@@ -218,9 +218,10 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
                 repeated = np.ones(len(strings), dtype=bool)
                 repeated[first] = False
                 if last == keys[0]:
-                    repeated[first] |= np.isin(strings[first], met)
-                going_on = strings[keys[row] == keys[-1]]
-                met = np.unique(np.concatenate((met, going_on)) if last == keys[-1] else going_on)
+                    for part in met:
+                        repeated[first] |= part.take(part.searchsorted(strings[first]), mode="clip") == strings[first]
+                new = first[~repeated[first] & (keys[row[first]] == keys[-1])]
+                met = _with_new(met if last == keys[-1] else [], strings[new])
                 last = keys[-1]
                 edge = np.diff(np.concatenate(([False], repeated, [False])).astype(np.int8))
                 # A run ends where its row ends, too.
@@ -248,6 +249,14 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     return marked.union(settled.where("NOT compare").drop("compare"))
 
 
+def _with_new(parts: list[np.ndarray], new: np.ndarray) -> list[np.ndarray]:
+    """Sorted arrays and one more, joined so that each is over twice as long as the next: a long key stays cheap to add to."""
+    parts = list(parts)
+    while parts and len(parts[-1]) <= 2 * len(new):
+        new = np.sort(np.concatenate((parts.pop(), new)), kind="stable")
+    return [*parts, new] if len(new) else parts
+
+
 def _contexts(ids: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
     doc, least, first, text = zip(*rows)
     return pa.RecordBatch.from_arrays(

@@ -104,6 +104,15 @@ def test_repeats_removed_as_by_a_scan(docs, no_docs, texts):
     assert repeated_spans.remove_repeats(no_docs).count() == 0
 
 
+def test_strings_of_a_frequent_gram_are_kept_in_few_sorted_parts():
+    parts, every = [], np.random.default_rng(1).permutation(10_000).astype(np.uint64)
+    for some in np.split(every, 100):
+        parts = repeated_spans._with_new(parts, np.sort(some))
+        assert len(parts) < 10
+    assert sorted(np.concatenate(parts)) == sorted(every) and all((np.diff(p.astype(int)) > 0).all() for p in parts)
+    assert repeated_spans._with_new(parts, every[:0]) == parts
+
+
 def test_tiles_cover_as_much_as_a_plain_search():
     def plain(item, text, least):
         a, b, covered = [0] * len(item), [0] * len(text), 0
@@ -160,6 +169,19 @@ def test_languages_and_texts_without_letters(spark, docs, no_docs):
     assert {r.lang_pred for r in language_id.identify_language(docs, None).collect()} == {"und"}
 
 
+def test_new_words_of_many_texts_are_scored_together(spark, monkeypatch):
+    rows = [("the house and the river", "en"), ("das haus und der fluss", "de")]
+    model = language_id.fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    asked = [" ".join(hashlib.sha256(bytes([i, k])).hexdigest() for k in range(5)) for i in range(90)] + [None, "", "12", "der flusshaus"]
+    alone = [next(language_id.detect([t], language_id.WordMemory(model))) for t in asked]
+    calls = []
+    monkeypatch.setattr(model, "word_scores", lambda words, score=model.word_scores: calls.append(len(words)) or score(words))
+    assert list(language_id.detect(asked, language_id.WordMemory(model))) == alone
+    assert len(calls) < 5 and sum(calls) > 90
+    monkeypatch.setattr(language_id, "_CACHED_WORDS", 100)  # forgets words all the time
+    assert list(language_id.detect(asked, language_id.WordMemory(model))) == alone
+
+
 def test_rare_languages_are_known(spark, monkeypatch):
     monkeypatch.setattr(language_id, "TRAINING_ROWS", 100)
     # Made-up texts: the rare language has no blanks, so each of its words is seen once.
