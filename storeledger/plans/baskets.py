@@ -12,6 +12,8 @@ from storeledger.plans.staging import FACT_ORDER_POSITIONS_SQL
 COMPANIONS = 5
 # Products of one order are paired by parts of about this many.
 BASKET_PART = 200
+# Pairs are counted in tasks of about this many, or fewer.
+PAIRS_PER_TASK = 2_000_000
 
 
 def order_lines_as_of(orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -36,7 +38,8 @@ def basket_pairs(baskets: DataFrame) -> DataFrame:
 
     ``baskets`` has one row per order_id and product_id. The products of a
     large order are dealt into parts by a hash, and each two parts make a task of their own, so no
-    single task pairs all of them.
+    single task pairs all of them. The number of tasks that count follows the number of pairs, so more
+    orders need no more memory in a task.
     """
     sizes = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     parts = F.ceil(F.col("size") / BASKET_PART).cast("int")
@@ -51,6 +54,9 @@ def basket_pairs(baskets: DataFrame) -> DataFrame:
     a, b = cells, cells.select(*cell, F.col("part").alias("companion_part"), F.col("product_id").alias("companion_id"))
     # In a cell of two different parts only pairs across them count: pairs inside a part have a cell of their own.
     pairs = a.join(b, cell).where("product_id < companion_id AND (low = high OR part != companion_part)")
+    expected = sizes.agg(F.sum(F.col("size").cast("double") * (F.col("size") - 1) / 2)).first()[0] or 0
+    tasks = int(expected // PAIRS_PER_TASK) + baskets.sparkSession.sparkContext.defaultParallelism
+    pairs = pairs.select("product_id", "companion_id").repartition(tasks, "product_id", "companion_id")
     return pairs.groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("pair_orders"))
 
 

@@ -5,6 +5,7 @@ import itertools
 import random
 
 from storeledger.operators.as_of import as_of
+from storeledger.plans import baskets as basket_plans
 from storeledger.plans.baskets import basket_pairs, products_bought_together
 
 DAY = dt.datetime(2024, 1, 1)
@@ -47,6 +48,14 @@ def test_pairs_of_large_orders_equal_a_plain_count(spark):
     assert got == want
 
 
+def test_more_pairs_are_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(basket_plans, "PAIRS_PER_TASK", 100)
+    lines = spark.range(4000).selectExpr("id DIV 4 AS order_id", "id % 997 AS product_id")
+    pairs = basket_pairs(lines)
+    assert pairs.rdd.getNumPartitions() >= 60  # 1,000 orders of 4 products make 6,000 pairs
+    assert pairs.agg({"pair_orders": "sum"}).first()[0] == 6000
+
+
 def test_an_order_of_ten_thousand_products(spark):
     lines = spark.range(10_000).selectExpr("7 AS order_id", "id AS product_id").union(spark.sql("SELECT 8, 9999 UNION ALL SELECT 8, 1"))
     got = products_bought_together(lines).where("product_id IN (1, 9999)").collect()
