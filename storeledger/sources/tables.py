@@ -27,6 +27,8 @@ from storeledger.settings import read_log
 # `parts` has the folder of every part of a keyed table that has rows.
 _LOG_SCHEMA = "seq long, version string, note string, key string, part_count int, parts array<string>, columns string"
 ROWS_PER_PART = 2_000_000
+# Stored versions are never overwritten, so their size counts more than the little time this takes.
+COMPRESSION = "zstd"
 
 
 def parts_for(rows: DataFrame) -> int:
@@ -61,7 +63,7 @@ class TableStore:
     def publish(self, name: str, df: DataFrame, note: str = "", partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new current version of ``name`` and return it read back."""
         seq, version = self._new_version(name)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(version)
@@ -91,7 +93,7 @@ class TableStore:
         seq, version = self._new_version(name)
         # Rebalancing gives each part few files, and splits a part that a frequent key makes too large.
         parted = df.withColumn("part", _part(key, part_count)).hint("rebalance", "part")
-        parted.write.mode("errorifexists").partitionBy("part").parquet(version)
+        parted.write.mode("errorifexists").option("compression", COMPRESSION).partitionBy("part").parquet(version)
         written = self.spark.read.schema(parted.schema).parquet(version).select("part").distinct().collect()
         parts = kept + [f"{version}/part={r.part}" for r in written]
         self._name_current(name, seq, version, "", key, part_count, parts, df.schema.json())

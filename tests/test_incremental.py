@@ -140,3 +140,10 @@ def test_rerunning_a_batch_changes_nothing(spark, medium):
     once = merge(build(raw), records).cache()
     twice = merge(once, records)
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+
+
+def test_stored_tables_are_compressed_alike(spark, scratch):
+    store, rows = TableStore(spark, scratch), spark.range(9)
+    for table in (store.publish("plain", rows), store.publish_keyed("keyed", rows, "id", 3)):
+        assert table.count() == 9
+        assert all(f.endswith(".zstd.parquet") for f in table.inputFiles())
