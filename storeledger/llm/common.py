@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 _SAMPLE_SLOTS = 1 << 30
 _BITMAP_SLOTS = 1 << 25
 
@@ -68,3 +70,23 @@ def bound_batches(spark: SparkSession) -> None:
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if spark.conf.get(key) == "10000":
         spark.conf.set(key, "1000")
+
+
+def tidy(step: Step) -> Step:
+    """``step``, which gives memory back to the system before and after its task.
+
+    Spark keeps Python workers for later tasks, and allocators keep what was
+    freed: without this, every worker goes on holding the most it ever used.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
+        yield from step(batches)
+        _release_memory()
+
+    return run
+
+
+def _release_memory() -> None:
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

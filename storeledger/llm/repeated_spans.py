@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm.common import bound_batches, may_be_among
+from storeledger.llm.common import bound_batches, may_be_among, tidy
 from storeledger.llm.words import mix, range_hashes
 from storeledger.settings import ensure_checkpoint_dir
 from storeledger.sources.raw import read_raw
@@ -29,6 +29,7 @@ _GRAM = 16
 _GRAMS = SPAN - _GRAM + 1
 _BLOCK = 1 << 18
 _CELL_BITS, _SEGMENTS = 26, 64
+_ROWS_PER_CALL = 1_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -87,20 +88,36 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
                 yield i, at, data[at : at + _BLOCK + SPAN - 1]
 
 
+def _has_bits(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Whether each cell's bit is set in a bitmap."""
+    return (bits[cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
+
+
+def _set_bits(bits: np.ndarray, cells: np.ndarray) -> None:
+    """Set the bits of cells, given in ascending order."""
+    if len(cells):
+        place = cells >> np.uint64(3)
+        first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
+        bits[place[first]] |= np.bitwise_or.reduceat(np.uint8(128) >> (cells & np.uint64(7)).astype(np.uint8), first)
+
+
+def _met_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed bitmaps of the cells on which chosen grams of a task's texts fall, once at least and more than once."""
+    once, more = np.zeros((1 << _CELL_BITS) // 8, dtype=np.uint8), np.zeros((1 << _CELL_BITS) // 8, dtype=np.uint8)
+    for batch in batches:
+        chosen = [_chosen(data) >> np.uint64(64 - _CELL_BITS) for _, _, data in _blocks(batch["text"])]
+        if chosen:
+            cells, counts = np.unique(np.concatenate(chosen), return_counts=True)
+            _set_bits(more, cells[(counts > 1) | _has_bits(once, cells)])
+            _set_bits(once, cells)
+    packed = [[pa.compress(p.tobytes(), "zstd", asbytes=True) for p in bits.reshape(_SEGMENTS, -1)] for bits in (once, more)]
+    yield pa.RecordBatch.from_pydict({"segment": np.arange(_SEGMENTS), "once": packed[0], "more": packed[1]})
+
+
 def repeated_cells(docs: DataFrame) -> np.ndarray:
     """Bitmap of the cells on which chosen grams fall more than once in all documents."""
     size = 1 << _CELL_BITS
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times = np.zeros(size, dtype=np.uint8)  # 2 stands for more than once
-        for batch in batches:
-            for _, _, data in _blocks(batch["text"]):
-                cells, counts = np.unique(_chosen(data) >> np.uint64(64 - _CELL_BITS), return_counts=True)
-                times[cells] = np.minimum(times[cells] + counts, 2)
-        parts = times.reshape(_SEGMENTS, -1)
-        packed = [[pa.compress(np.packbits(p >= least).tobytes(), "zstd", asbytes=True) for p in parts] for least in (1, 2)]
-        yield pa.RecordBatch.from_pydict({"segment": np.arange(_SEGMENTS), "once": packed[0], "more": packed[1]})
-
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
@@ -112,8 +129,8 @@ def repeated_cells(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int64()), pa.array(rows, pa.binary())], names=["segment", "more"])
 
     rows = (
-        docs.select("text").mapInArrow(count, "segment long, once binary, more binary")
-        .repartition("segment").mapInArrow(add, "segment long, more binary").collect()
+        docs.select("text").mapInArrow(tidy(_met_cells), "segment long, once binary, more binary")
+        .repartition("segment").mapInArrow(tidy(add), "segment long, more binary").collect()
     )
     bits = np.zeros((_SEGMENTS, size // 8 // _SEGMENTS), dtype=np.uint8)
     for r in rows:
@@ -165,8 +182,7 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def in_repeated_cells(least: np.ndarray) -> np.ndarray:
-        cell = least >> np.uint64(64 - _CELL_BITS)
-        return np.flatnonzero(bits[cell >> np.uint64(3)] >> (7 - (cell & np.uint64(7))).astype(np.uint8) & 1)
+        return np.flatnonzero(_has_bits(bits, least >> np.uint64(64 - _CELL_BITS)))
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,8 +218,8 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, met = None, []  # strings of the last key, which may go on
         for batch in batches:
-            for at in range(0, batch.num_rows, 5_000):
-                some = batch.slice(at, 5_000)
+            for at in range(0, batch.num_rows, _ROWS_PER_CALL):
+                some = batch.slice(at, _ROWS_PER_CALL)
                 keys = some["least"].to_numpy()
                 text = some["text"].cast(pa.large_binary())
                 offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
@@ -235,17 +251,17 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
                 )
 
     runs = docs.select("doc_id", "text").mapInArrow(
-        digests, f"doc_id {kind}, least long, digest long, first long, end long, again boolean"
+        tidy(digests), f"doc_id {kind}, least long, digest long, first long, end long, again boolean"
     ).repartition("least").sortWithinPartitions("least", "digest", "doc_id", "first")
     settled = runs.mapInArrow(
-        _settle(["doc_id", "first", "end"]), f"doc_id {kind}, first long, end long, compare boolean"
+        tidy(_settle(["doc_id", "first", "end"])), f"doc_id {kind}, first long, end long, compare boolean"
     ).checkpoint()
     place = F.xxhash64("doc_id", "first")
     asked = may_be_among(settled.where("compare").select(place.alias("place")))
-    found = docs.select("doc_id", "text").mapInArrow(contexts, f"doc_id {kind}, least long, first long, text binary")
+    found = docs.select("doc_id", "text").mapInArrow(tidy(contexts), f"doc_id {kind}, least long, first long, text binary")
     found = found.withColumn("place", place).where(asked("place")).drop("place")
     ordered = found.repartition("least").sortWithinPartitions("least", "doc_id", "first")
-    marked = ordered.mapInArrow(mark, f"doc_id {kind}, first long, end long")
+    marked = ordered.mapInArrow(tidy(mark), f"doc_id {kind}, first long, end long")
     return marked.union(settled.where("NOT compare").drop("compare"))
 
 

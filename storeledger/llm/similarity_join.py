@@ -24,7 +24,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm.common import bound_batches
+from storeledger.llm.common import bound_batches, tidy
 from storeledger.llm.words import NGRAM, ngram_hashes, word_hashes
 from storeledger.operators.components import component_labels
 from storeledger.settings import ensure_checkpoint_dir
@@ -82,7 +82,7 @@ def ngram_sets(docs: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        sets, f"doc_id {kind}, n_shingles long, set_id long, parity binary"
+        tidy(sets), f"doc_id {kind}, n_shingles long, set_id long, parity binary"
     )
 
 
@@ -111,8 +111,8 @@ def word_levels(docs: DataFrame) -> np.ndarray:
 
     segments = (1 << CELL_BITS) // size
     rows = (
-        docs.select("text").mapInArrow(count, "segment long, counts binary")
-        .repartition("segment").mapInArrow(add, "segment long, levels binary").collect()
+        docs.select("text").mapInArrow(tidy(count), "segment long, counts binary")
+        .repartition("segment").mapInArrow(tidy(add), "segment long, levels binary").collect()
     )
     levels = np.zeros((segments, size), dtype=np.uint8)
     for r in rows:
@@ -189,8 +189,8 @@ def grams_met_twice(docs: DataFrame, levels: np.ndarray) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int64()), pa.array(rows, pa.binary())], names=["segment", "twice"])
 
     rows = (
-        docs.select("text").mapInArrow(count, "segment long, once binary, twice binary")
-        .repartition("segment").mapInArrow(add, "segment long, twice binary").collect()
+        docs.select("text").mapInArrow(tidy(count), "segment long, once binary, twice binary")
+        .repartition("segment").mapInArrow(tidy(add), "segment long, twice binary").collect()
     )
     bitmap = np.zeros((size // part, part), dtype=np.uint8)
     for r in rows:
@@ -237,8 +237,8 @@ def shared_postings(docs: DataFrame, levels: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in last.T], names=["gram", "set_id", "size", "at"])
 
     schema = "gram long, set_id long, size long, at long"
-    rare = docs.select("text").mapInArrow(postings, schema).repartition("gram")
-    return rare.sortWithinPartitions("gram", "set_id").mapInArrow(shared, schema)
+    rare = docs.select("text").mapInArrow(tidy(postings), schema).repartition("gram")
+    return rare.sortWithinPartitions("gram", "set_id").mapInArrow(tidy(shared), schema)
 
 
 def _may_link(a: str, b: str) -> str:
@@ -283,7 +283,7 @@ def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
     if not wanted:
         return pairs
-    stored = docs.select("text").mapInArrow(sets, "set_id long, grams binary").join(ids, "set_id", "left_semi")
+    stored = docs.select("text").mapInArrow(tidy(sets), "set_id long, grams binary").join(ids, "set_id", "left_semi")
     stored = stored.dropDuplicates(["set_id"])  # one shuffle by set_id serves both joins
     left, right = (stored.select(F.col("set_id").alias(c), F.col("grams").alias(f"{c}_grams")) for c in "ab")
     return pairs.join(left, "a").join(right, "b").where(linked("a_grams", "b_grams")).select("a", "b").checkpoint()
@@ -317,7 +317,7 @@ def _unconnected_pairs(postings: DataFrame, labels: DataFrame, parities: DataFra
             yield from _close_pairs(held)
 
     ordered = rows.select(group.alias("group"), "set_id", "label", "size", "at", "parity").repartition("group")
-    return ordered.sortWithinPartitions("group").mapInArrow(compare, "a long, b long").distinct()
+    return ordered.sortWithinPartitions("group").mapInArrow(tidy(compare), "a long, b long").distinct()
 
 
 def _close_pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:

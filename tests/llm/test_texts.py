@@ -3,10 +3,12 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -113,6 +115,18 @@ def test_strings_of_a_frequent_gram_are_kept_in_few_sorted_parts():
     assert repeated_spans._with_new(parts, every[:0]) == parts
 
 
+def test_a_worker_counts_grams_in_little_memory(texts):
+    batches = [pa.RecordBatch.from_pydict({"text": pa.array([t or "" for t in texts.values()], pa.string())})] * 2
+    tracemalloc.start()
+    (found,) = repeated_spans._met_cells(iter(batches))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32 << 20
+    assert found["once"].to_pylist() == found["more"].to_pylist()  # every text came twice
+    (once,) = repeated_spans._met_cells(iter([pa.RecordBatch.from_pydict({"text": pa.array([prose(1, 200)])})]))
+    assert once["once"].to_pylist() != once["more"].to_pylist()
+
+
 def test_tiles_cover_as_much_as_a_plain_search():
     def plain(item, text, least):
         a, b, covered = [0] * len(item), [0] * len(text), 0
