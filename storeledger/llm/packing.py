@@ -12,7 +12,7 @@ of that length.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,18 +22,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from storeledger.llm.common import bound_batches
+from storeledger.llm.common import Step, bound_batches, tidy
 from storeledger.llm.token_ids import tokenizer_file, word_encoder
 from storeledger.settings import new_run_dir
 from storeledger.sources.raw import read_raw
 
 CAPACITY = 2048
 END_ID = 0
-_TEXTS_PER_CALL = 100
+_TEXTS_PER_CALL = 500
 _RANK_BITS = 48
 
-_Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
-
 
 class RoomTree:
     """Segment tree over amounts of room 0..capacity: which of them some open sequence has."""
@@ -127,7 +125,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     return docs.select("doc_id", "text").mapInArrow(*_cutting(docs, tokenizer, capacity))
 
 
-def _cutting(docs: DataFrame, tokenizer: str, capacity: int) -> tuple[_Step, StructType]:
+def _cutting(docs: DataFrame, tokenizer: str, capacity: int) -> tuple[Step, StructType]:
     """The step that makes pieces of texts, and the columns of its result."""
     bound_batches(docs.sparkSession)
 
@@ -150,10 +148,10 @@ def _cutting(docs: DataFrame, tokenizer: str, capacity: int) -> tuple[_Step, Str
                 )
 
     columns = [("piece", IntegerType()), ("start", LongType()), ("length", LongType()), ("ids", BinaryType())]
-    return cut, StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *[StructField(*c) for c in columns]])
+    return tidy(cut), StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *[StructField(*c) for c in columns]])
 
 
-def _numbering(pieces: StructType, capacity: int) -> tuple[_Step, StructType]:
+def _numbering(pieces: StructType, capacity: int) -> tuple[Step, StructType]:
     """The step that numbers the pieces of each length within a task, and the columns of its result."""
     numbered = StructType([*pieces.fields, StructField("_part", LongType()), StructField("_number", LongType())])
 

@@ -1,8 +1,8 @@
 """Token ids of texts, through a memory of the words already encoded.
 
 Both supported tokenizers cut a text into words before they merge anything, so
-a word's ids do not depend on its neighbours. Each distinct word goes through
-the tokenizers library once per worker, many words to a call; a text's ids are
+a word's ids do not depend on its neighbours. Each word not remembered goes through
+the tokenizers library, many words to a call; a text's ids are
 then the joined ids of its words.
 """
 
@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import unicodedata
 from functools import cache
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # White space as the tokenizers see it; Python's own class adds four control characters.
@@ -24,8 +26,9 @@ _WORDS = re.compile(rf"{_OTHER}+")
 _AFTER_BLANK, _AFTER_BREAK = re.compile(rf" {_OTHER}+"), re.compile(rf"\n{_OTHER}+")
 _WORDS_PER_CALL = 100
 # White space besides blank and line break, and what only Python takes for it.
-_RARE_SPACE = "\t\r\x0b\x0c\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
-_NO_SPACE = "\x1c\x1d\x1e\x1f"
+_RARE_SPACE = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+# Letters before this one are letters in every version of Unicode, so in the tokenizers' tables, too.
+_LATIN_END = "\u0250"
 
 
 class WordEncoder:
@@ -44,28 +47,28 @@ class WordEncoder:
         for token, i in vocabulary.items():
             self.lengths[i] = len(token.removesuffix("</w>"))
         self.known: dict[str, bytes] = {}
+        self.alone = "\n\n" if spaces else ""  # before a piece of text that no white space precedes
 
-    def words(self, text: str) -> list[str]:
-        """Keys of the text's words.
+    def _marked(self, text: str) -> str | None:
+        """The text with one blank between the keys of its words; None where white space is not that simple."""
+        if any(c in text for c in _RARE_SPACE) or text.strip(" \n") != text:
+            return None
+        if not self.spaces:
+            # Only A-Z: what the tokenizer's own lower-casing turns into the same word.
+            text = text.replace("\n", " ").encode().lower().decode()
+            return None if "  " in text else text
+        text = text.replace("\n", " \n")
+        return None if "  " in text or "\n " in text else f"\n\n{text}"
+
+    def _words(self, text: str) -> list[str]:
+        """Keys of the text's words, whatever white space is between them.
 
         Where white space counts, a key without a line break stands for the
         word after one blank, ``\\n`` and a word for that word after a line
         break, and any other piece of text has two line breaks before it.
         """
-        plain = not any(c in text for c in _NO_SPACE)
         if not self.spaces:
-            # Only A-Z: what the tokenizer's own lower-casing turns into the same word.
-            text = text.encode().lower().decode()
-            return text.split() if plain else _WORDS.findall(text)
-        if plain and not any(c in text for c in ("  ", "\n\n", " \n", "\n ", *_RARE_SPACE)) and text.strip(" \n") == text:
-            lines = text.split("\n")
-            words = lines[0].split(" ")
-            words[0] = f"\n\n{words[0]}"
-            for line in lines[1:]:
-                more = line.split(" ")
-                more[0] = f"\n{more[0]}"
-                words += more
-            return words
+            return _WORDS.findall(text.encode().lower().decode())
         return [p[1:] if _AFTER_BLANK.fullmatch(p) else p if _AFTER_BREAK.fullmatch(p) else f"\n\n{p}" for p in _SPACED_WORDS.findall(text)]
 
     def _text(self, word: str) -> str:
@@ -80,18 +83,57 @@ class WordEncoder:
         A special token written out in a text gets its own id, as from the
         tokenizer; such a text is encoded as a whole.
         """
-        whole = {i for i, t in enumerate(texts) if t and self._names_special(t)}
-        split = [self.words(t) if t and i not in whole else [] for i, t in enumerate(texts)]
-        # A small dictionary of the texts' own words answers faster than the one of all remembered words.
-        ids = dict.fromkeys(chain.from_iterable(split))
-        ids = dict(zip(ids, map(self.known.get, ids)))
-        found = self._encode_words([w for w, known in ids.items() if known is None])
-        ids.update(found)
+        out, marked, others = [b""] * len(texts), {}, {}
+        for i, text in enumerate(texts):
+            if not text:
+                continue
+            if self._names_special(text):
+                out[i] = self._encode_whole(text)
+            elif (simple := self._marked(text)) is not None:
+                marked[i] = simple
+            else:
+                others[i] = self._words(text)
+        for places, words in (
+            (marked, pc.split_pattern(pa.array(marked.values(), pa.large_string()), " ")),
+            (others, pa.array(others.values(), pa.list_(pa.large_string()))),
+        ):
+            if places:
+                for i, ids in zip(places, self._joined_ids(words), strict=True):
+                    out[i] = ids
+        return out
+
+    def _joined_ids(self, words: pa.ListArray) -> list[bytes]:
+        """The ids of each list of words."""
+        coded = words.flatten().dictionary_encode()
+        ids = pa.array(self._ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(coded.indices)
+        if not len(ids):
+            return [b""] * len(words)
+        ends, data = np.frombuffer(ids.buffers()[1], np.int64)[words.offsets.to_numpy()].tolist(), memoryview(ids.buffers()[2])
+        return [bytes(data[a:b]) for a, b in zip(ends, ends[1:])]
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words, from memory or from the tokenizer.
+
+        Both tokenizers keep a word's letters apart from the marks after them,
+        so these are encoded and remembered apart, too.
+        """
+        ids, parts, new = list(map(self.known.get, words)), {}, {}
+        for i, word in enumerate(words):
+            if ids[i] is None:
+                stem = word.rstrip(string.punctuation)
+                if len(stem) < len(word) and stem and stem[-1] < _LATIN_END and stem[-1].lower().isalpha():
+                    parts[i] = stem, f"{self.alone}{word[len(stem):]}"
+                else:
+                    parts[i] = (word,)
+                for part in parts[i]:
+                    if part not in self.known:
+                        new[part] = None
+        found = self._encode_words(list(new))
+        for i, part in parts.items():
+            ids[i] = b"".join([found[p] if p in found else self.known[p] for p in part])
         if len(self.known) + len(found) <= self.remembered:
             self.known.update(found)
-        return [
-            self._encode_whole(texts[i]) if i in whole else b"".join(map(ids.__getitem__, words)) for i, words in enumerate(split)
-        ]
+        return ids
 
     def _names_special(self, text: str) -> bool:
         # Words are lower-cased before they are encoded, which may make a special token of other text.

@@ -230,6 +230,22 @@ def test_word_memory_gives_the_tokenizers_ids(name, spaces, texts):
     assert got == want
 
 
+@pytest.mark.parametrize("name, spaces", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_marks_after_a_known_word_need_no_new_encoding(name, spaces, monkeypatch):
+    encoder, asked = WordEncoder(tokenizer_file(name), spaces), []
+    encode_words = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: asked.extend(words) or encode_words(words))
+    encoder.encode(["A house, a river."])
+    asked.clear()
+    texts = ["a river, a house.", "a house, a river."]
+    want = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.encode(texts) == want
+    assert not {w.strip() for w in asked} - {"a"}
+    # The capital loses its dot to a mark of its own, which stays with the marks after it.
+    odd = [f"a{chr(c)}{m} b" for c in range(0x21, 0x250) for m in (",", "'", "'.")]
+    assert encoder.encode(odd) == [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in odd]
+
+
 def test_wavelet_matrix_lookups():
     values = np.random.default_rng(1).zipf(1.4, 5000).astype(np.uint32) % 40000
     matrix = wavelet.WaveletMatrix.build(values)
