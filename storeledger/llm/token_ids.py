@@ -1,9 +1,9 @@
 """Token ids of texts, through a memory of the words already encoded.
 
 Both supported tokenizers cut a text into words before they merge anything, so
-a word's ids do not depend on its neighbours. Each word not remembered goes through
-the tokenizers library, many words to a call; a text's ids are
-then the joined ids of its words.
+a word's ids do not depend on its neighbours. Each word not remembered goes
+through the tokenizers library, many words to a call; a text's ids are then the
+joined ids of its words.
 """
 
 from __future__ import annotations
