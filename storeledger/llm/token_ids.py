@@ -1,16 +1,16 @@
 """Token ids of texts, through a memory of the words already encoded.
 
 Both supported tokenizers cut a text into words before they merge anything, so
-a word's ids do not depend on its neighbours. Each word not remembered goes
-through the tokenizers library, many words to a call; a text's ids are then the
-joined ids of its words.
+a word's ids do not depend on its neighbours. Both also keep a word's letters
+apart from the marks after them, so these count as words of their own. Each word
+not remembered goes through the tokenizers library, many words to a call; a
+text's ids are then the joined ids of its words.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import string
 import unicodedata
 from functools import cache
 
@@ -27,8 +27,11 @@ _AFTER_BLANK, _AFTER_BREAK = re.compile(rf" {_OTHER}+"), re.compile(rf"\n{_OTHER
 _WORDS_PER_CALL = 100
 # White space besides blank and line break, and what only Python takes for it.
 _RARE_SPACE = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
-# Letters before this one are letters in every version of Unicode, so in the tokenizers' tables, too.
-_LATIN_END = "\u0250"
+# Letters that are letters in every version of Unicode, so in the tokenizers' tables, too; lower-casing makes more
+# than a letter of U+0130.
+_LETTER = "[A-Za-zªµºÀ-ÖØ-öø-\u012f\u0131-\u024f]"
+_MARKS = r"[!-/:-@\[-`{-~]+"
+_WORD_AND_MARKS = re.compile(f"(.*{_LETTER})({_MARKS})", re.DOTALL)
 
 
 class WordEncoder:
@@ -46,7 +49,8 @@ class WordEncoder:
         self.lengths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         for token, i in vocabulary.items():
             self.lengths[i] = len(token.removesuffix("</w>"))
-        self.known: dict[str, bytes] = {}
+        # Words met before and their ids, as columns: they take far less memory than Python's objects.
+        self.known, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
         self.alone = "\n\n" if spaces else ""  # before a piece of text that no white space precedes
 
     def _marked(self, text: str) -> str | None:
@@ -67,9 +71,15 @@ class WordEncoder:
         word after one blank, ``\\n`` and a word for that word after a line
         break, and any other piece of text has two line breaks before it.
         """
-        if not self.spaces:
-            return _WORDS.findall(text.encode().lower().decode())
-        return [p[1:] if _AFTER_BLANK.fullmatch(p) else p if _AFTER_BREAK.fullmatch(p) else f"\n\n{p}" for p in _SPACED_WORDS.findall(text)]
+        if self.spaces:
+            keys = [p[1:] if _AFTER_BLANK.fullmatch(p) else p if _AFTER_BREAK.fullmatch(p) else f"\n\n{p}" for p in _SPACED_WORDS.findall(text)]
+        else:
+            keys = _WORDS.findall(text.encode().lower().decode())
+        apart = []
+        for key in keys:
+            marked = _WORD_AND_MARKS.fullmatch(key)
+            apart += (marked[1], self.alone + marked[2]) if marked else (key,)
+        return apart
 
     def _text(self, word: str) -> str:
         """The piece of text that a key stands for."""
@@ -93,8 +103,11 @@ class WordEncoder:
                 marked[i] = simple
             else:
                 others[i] = self._words(text)
+        apart = pc.replace_substring_regex(
+            pa.array(marked.values(), pa.large_string()), f"({_LETTER})({_MARKS})( |$)", rf"\1 {self.alone}\2\3"
+        )
         for places, words in (
-            (marked, pc.split_pattern(pa.array(marked.values(), pa.large_string()), " ")),
+            (marked, pc.split_pattern(apart, " ")),
             (others, pa.array(others.values(), pa.list_(pa.large_string()))),
         ):
             if places:
@@ -105,36 +118,20 @@ class WordEncoder:
     def _joined_ids(self, words: pa.ListArray) -> list[bytes]:
         """The ids of each list of words."""
         coded = words.flatten().dictionary_encode()
-        ids = pa.array(self._ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(coded.indices)
-        if not len(ids):
+        if not len(coded):
             return [b""] * len(words)
+        # New words' ids stand after the remembered ones.
+        places = pc.index_in(coded.dictionary, value_set=self.known)
+        new = coded.dictionary.filter(places.is_null())
+        found = pa.concat_arrays([self.known_ids, pa.array(self._encode_words(new.to_pylist()), pa.large_binary())])
+        places = pc.replace_with_mask(places, places.is_null(), pa.array(range(len(self.known), len(found)), pa.int32()))
+        ids = found.take(places.take(coded.indices))
+        if room := self.remembered - len(self.known):
+            self.known = pa.concat_arrays([self.known, new[:room]])
+            self.known_ids = found[: len(self.known)]
         ends, data = np.frombuffer(ids.buffers()[1], np.int64)[words.offsets.to_numpy()].tolist(), memoryview(ids.buffers()[2])
         return [bytes(data[a:b]) for a, b in zip(ends, ends[1:])]
 
-    def _ids(self, words: list[str]) -> list[bytes]:
-        """Ids of distinct words, from memory or from the tokenizer.
-
-        Both tokenizers keep a word's letters apart from the marks after them,
-        so these are encoded and remembered apart, too.
-        """
-        ids, parts, new = list(map(self.known.get, words)), {}, {}
-        for i, word in enumerate(words):
-            if ids[i] is None:
-                stem = word.rstrip(string.punctuation)
-                if len(stem) < len(word) and stem and stem[-1] < _LATIN_END and stem[-1].lower().isalpha():
-                    parts[i] = stem, f"{self.alone}{word[len(stem):]}"
-                else:
-                    parts[i] = (word,)
-                for part in parts[i]:
-                    if part not in self.known:
-                        new[part] = None
-        found = self._encode_words(list(new))
-        for i, part in parts.items():
-            ids[i] = b"".join([found[p] if p in found else self.known[p] for p in part])
-        if len(self.known) + len(found) <= self.remembered:
-            self.known.update(found)
-        return ids
-
     def _names_special(self, text: str) -> bool:
         # Words are lower-cased before they are encoded, which may make a special token of other text.
         lower = text if self.spaces else text.lower()
@@ -143,7 +140,8 @@ class WordEncoder:
     def _encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words, from the tokenizer."""
         out: dict[str, bytes] = {}
         alone = [w for w in words if self.spaces and w.startswith("\n\n")]
         together = [w for w in words if not w.startswith("\n\n")] if alone else words
@@ -156,7 +154,7 @@ class WordEncoder:
         texts = list(map(self._text, alone))
         for word, e in zip(alone, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
             out[word] = np.array(e.ids, dtype="<u4").tobytes()
-        return out
+        return [out[w] for w in words]
 
     def _encode_joined(self, words: list[str]) -> list[bytes] | None:
         """Ids of each word from one call, cut where the tokens' bytes reach the words' ends; None if they never do."""

@@ -218,6 +218,15 @@ def test_toxicity_learns_marked_words(spark, docs):
     assert toxicity.score_toxicity(docs, None).where("toxicity = 0").count() == docs.count()
 
 
+@pytest.mark.parametrize(("name", "spaces", "alone"), [("word_bpe_49k.json", False, ""), ("byte_bpe_50k.json", True, "\n\n")])
+def test_marks_are_remembered_apart_from_words(name, spaces, alone):
+    encoder = WordEncoder(tokenizer_file(name), spaces)
+    encoder.encode(["a house, house; house", "a  house;\thouse, house"])  # simple white space, and other
+    remembered = encoder.known.to_pylist()
+    assert {"house", f"{alone},", f"{alone};"} <= set(remembered)
+    assert not [w for w in remembered if "house" in w and w[-1] in ",;"]
+
+
 @pytest.mark.parametrize("name, spaces", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
 def test_word_memory_gives_the_tokenizers_ids(name, spaces, texts):
     plain = Tokenizer.from_file(tokenizer_file(name))
