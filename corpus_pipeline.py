@@ -52,6 +52,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     def whole_characters(kept: pa.Array) -> pa.Array:
         return pa.array([k.as_buffer().to_pybytes().decode("utf-8", "ignore") for k in kept], pa.string())
 
+    # Called deterministic, the function would run once more below the condition, in workers of its own.
+    whole_characters = whole_characters.asNondeterministic()
     cut = remove_repeats(docs).withColumn("text", whole_characters("kept")).where("text != ''")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

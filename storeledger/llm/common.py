@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _SAMPLE_SLOTS = 1 << 30
-_BITMAP_SLOTS = 1 << 25
+BITMAP_SLOTS = 1 << 25
 
 
 def bounded_sample(rows: DataFrame, key: str, expected_rows: int) -> DataFrame:
@@ -40,25 +40,31 @@ def may_be_among(keys: DataFrame) -> Callable[[str], Column]:
     however many there are. It spares a shuffle to rows that a join by the key
     would not change; with very many keys it spares fewer, and stays right.
     """
-    slots = _slot(keys.columns[0]) + 1  # these functions count from 1
-    rows = keys.groupBy(F.bitmap_bucket_number(slots).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slots)).alias("bits")
-    ).collect()
-    bitmap = np.zeros((_BITMAP_SLOTS >> 15, 1 << 12), dtype=np.uint8)
-    for r in rows:
-        bitmap[r["bucket"] - 1] = np.frombuffer(r["bits"], dtype=np.uint8)
-    bits = bitmap.reshape(-1)
+    bits = slot_bitmap(keys.select(slot_of(keys.columns[0]).alias("slot")))
 
     @F.arrow_udf("boolean")
     def among(slot: pa.Array) -> pa.Array:
         slot = slot.to_numpy()
         return pa.array((bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool))
 
-    return lambda key: among(_slot(key))
+    return lambda key: among(slot_of(key))
+
 
+def slot_of(key: str) -> Column:
+    """Slot of a key in a bitmap of ``BITMAP_SLOTS`` bits."""
+    return F.pmod(F.xxhash64(key), F.lit(BITMAP_SLOTS))
 
-def _slot(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(_BITMAP_SLOTS))
+
+def slot_bitmap(slots: DataFrame) -> np.ndarray:
+    """Bitmap, lowest bit first, of the slots in the one column of ``slots``."""
+    slot = F.col(slots.columns[0]) + 1  # these functions count from 1
+    rows = slots.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+    ).collect()
+    bitmap = np.zeros((BITMAP_SLOTS >> 15, 1 << 12), dtype=np.uint8)
+    for r in rows:
+        bitmap[r["bucket"] - 1] = np.frombuffer(r["bits"], dtype=np.uint8)
+    return bitmap.reshape(-1)
 
 
 def bound_batches(spark: SparkSession) -> None:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm.common import bound_batches, may_be_among, tidy
+from storeledger.llm.common import BITMAP_SLOTS, bound_batches, may_be_among, slot_bitmap, slot_of, tidy
 from storeledger.llm.words import mix, range_hashes
 from storeledger.settings import ensure_checkpoint_dir
 from storeledger.sources.raw import read_raw
@@ -204,10 +204,13 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            rows, slots = [], batch["slot"].to_numpy()
             for i, at, data in _blocks(batch["text"]):
                 first, end, least = _runs(data)
                 kept, raw = in_repeated_cells(least), data.data
+                # Only runs that may have to be compared leave the task.
+                place = (slots[i] + at + first[kept]) % BITMAP_SLOTS
+                kept = kept[(asked[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)]
                 rows += [(i, k, at + a, raw[a : b + SPAN - 1]) for k, a, b in zip(least[kept].view(np.int64).tolist(), first[kept].tolist(), end[kept].tolist())]
                 if len(rows) > 10_000:
                     yield _contexts(batch["doc_id"], rows)
@@ -256,10 +259,10 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     settled = runs.mapInArrow(
         tidy(_settle(["doc_id", "first", "end"])), f"doc_id {kind}, first long, end long, compare boolean"
     ).checkpoint()
-    place = F.xxhash64("doc_id", "first")
-    asked = may_be_among(settled.where("compare").select(place.alias("place")))
-    found = docs.select("doc_id", "text").mapInArrow(tidy(contexts), f"doc_id {kind}, least long, first long, text binary")
-    found = found.withColumn("place", place).where(asked("place")).drop("place")
+    asked = slot_bitmap(settled.where("compare").select(F.pmod(slot_of("doc_id") + F.col("first"), F.lit(BITMAP_SLOTS)).alias("slot")))
+    found = docs.select("doc_id", "text", slot_of("doc_id").alias("slot")).mapInArrow(
+        tidy(contexts), f"doc_id {kind}, least long, first long, text binary"
+    )
     ordered = found.repartition("least").sortWithinPartitions("least", "doc_id", "first")
     marked = ordered.mapInArrow(tidy(mark), f"doc_id {kind}, first long, end long")
     return marked.union(settled.where("NOT compare").drop("compare"))
@@ -324,11 +327,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pa.array(out, pa.struct([("kept", pa.binary()), ("removed", span)]))
 
     may_have_spans = may_be_among(spans.select("doc_id"))
-    joined = docs.where(may_have_spans("doc_id")).join(spans, "doc_id", "left").unionByName(
-        docs.where(~may_have_spans("doc_id")).withColumn("_starts", F.lit(None).cast(spans.schema["_starts"].dataType))
-    )
-    joined = joined.withColumn("_cut", cut("text", "_starts"))
-    return joined.withColumns({"kept": F.col("_cut.kept"), "removed": F.col("_cut.removed")}).drop("_cut", "_starts")
+    searched = docs.where(may_have_spans("doc_id")).join(spans, "doc_id", "left").withColumn("_cut", cut("text", "_starts"))
+    searched = searched.withColumns({"kept": F.col("_cut.kept"), "removed": F.col("_cut.removed")}).drop("_cut", "_starts")
+    # Nothing goes from the other texts, so they need no Python worker.
+    return searched.unionByName(docs.where(~may_have_spans("doc_id")).withColumns({
+        "kept": F.coalesce(F.col("text").cast("binary"), F.lit(b"")),
+        "removed": F.array().cast(searched.schema["removed"].dataType),
+    }))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

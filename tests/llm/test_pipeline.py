@@ -21,3 +21,11 @@ def test_stages_keep_the_columns_and_drop_for_a_reason(spark, small, scratch):
 def test_documents_without_any_language_label_stay(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.known_language(spark, docs, small).count() == docs.count()
+
+
+def test_repeats_are_cut_once(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a" * 300, "en", "web", 300), (2, None, "en", "web", 0)], "doc_id long, text string, lang string, source string, n_chars long")
+    cut = corpus_pipeline.without_repeats(spark, docs, str(tmp_path))
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("whole_characters(") == plan.count(" [cut(") == 1
+    assert [(r["doc_id"], r["text"], r["n_chars"]) for r in cut.collect()] == [(1, "a", 1)]
