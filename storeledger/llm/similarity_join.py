@@ -24,7 +24,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm.common import bound_batches, tidy
+from storeledger.llm.common import bound_batches, may_be_among, tidy
 from storeledger.llm.words import NGRAM, ngram_hashes, word_hashes
 from storeledger.operators.components import component_labels
 from storeledger.settings import ensure_checkpoint_dir
@@ -35,11 +35,11 @@ PERCENT = 75
 # Word counts are kept in this many cells, whatever the size of the corpus.
 CELL_BITS, SEGMENT_BITS = 24, 17
 # Cells of the bitmap of n-grams for each document.
-_CELLS_PER_SET = 256
+_CELLS_PER_SET = 512
 # Sets of one n-gram compared in one task; larger groups are split into pairs of blocks.
 BLOCK_SETS = 4_000
 
-_TEXTS_PER_CALL = 500
+_TEXTS_PER_CALL, _PAIRS_PER_CALL = 500, 250
 
 
 def _least_overlap(a, b):
@@ -62,8 +62,11 @@ def _set_id(grams: np.ndarray) -> int:
 
 
 def _parity(grams: np.ndarray) -> bytes:
-    """Bitmap of at least four bits per n-gram; a bit tells whether an odd number of n-grams fall on it."""
-    bits = max(64, 1 << (4 * len(grams) - 1).bit_length())
+    """Bitmap of at least two bits per n-gram; a bit tells whether an odd number of n-grams fall on it.
+
+    It travels with every n-gram that a set is compared in. At this size it still tells unrelated sets apart.
+    """
+    bits = max(128, 1 << (2 * len(grams) - 1).bit_length())
     odd = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool), bitorder="little").tobytes()
 
@@ -120,6 +123,15 @@ def word_levels(docs: DataFrame) -> np.ndarray:
     return levels.reshape(-1)
 
 
+def _packed(array: np.ndarray) -> tuple[bytes, int]:
+    """A compressed array of bytes, for tasks: workers hold what came with a task until their next one."""
+    return pa.compress(array.tobytes(), "zstd", asbytes=True), len(array)
+
+
+def _unpacked(packed: tuple[bytes, int]) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed[0], packed[1], "zstd", asbytes=True), np.uint8)
+
+
 def _prefixes(texts: pa.Array, levels: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For each distinct set: its id, its size, and its rare first n-grams with their places in the order of rarity.
 
@@ -166,10 +178,10 @@ def grams_met_twice(docs: DataFrame, levels: np.ndarray) -> np.ndarray:
     number of documents up to 128 MB; beyond that it spares fewer n-grams.
     """
     size = 1 << min(27, max(17, (docs.count() * _CELLS_PER_SET // 8).bit_length()))
-    part = 1 << SEGMENT_BITS
+    part, packed_levels = 1 << SEGMENT_BITS, _packed(levels)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(size, np.uint8), np.zeros(size, np.uint8)
+        levels, once, twice = _unpacked(packed_levels), np.zeros(size, np.uint8), np.zeros(size, np.uint8)
         for batch in batches:
             met = [_gram_cells(grams, size) for _, _, grams, _ in _prefixes(batch["text"], levels)]
             if met:
@@ -205,9 +217,10 @@ def shared_postings(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     the order of rarity.
     """
 
-    twice = grams_met_twice(docs, levels)
+    packed = _packed(levels), _packed(grams_met_twice(docs, levels))
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels, twice = map(_unpacked, packed)
         for batch in batches:
             out = []
             for key, size, grams, places in _prefixes(batch["text"], levels):
@@ -264,29 +277,40 @@ def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = {}
-            for grams, _, _ in _sets(batch["text"]):
+            for text, (grams, _, _) in zip(batch["text"], _sets(batch["text"])):
                 key = _set_id(grams)
                 bucket, bit = divmod(key % (1 << 25), 1 << 15)
                 bits = wanted.get(bucket + 1)
                 if len(grams) and bits and bits[bit >> 3] >> (bit & 7) & 1:
-                    found[key] = grams.tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(found.values(), pa.binary())], names=["set_id", "grams"])
+                    data = text.as_buffer()
+                    found[key] = (len(data), pa.compress(data, "zstd", asbytes=True))
+            sizes, packed = zip(*found.values()) if found else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.int64()), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())], names=["set_id", "bytes", "text"]
+            )
 
     @F.arrow_udf("boolean")
-    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
+    def linked(left: pa.Array, left_bytes: pa.Array, right: pa.Array, right_bytes: pa.Array) -> pa.Array:
         out = []
-        for a, b in zip(left, right):
-            a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (a, b))
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * shared >= PERCENT * (len(a) + len(b) - shared))
+        for at in range(0, len(left), _PAIRS_PER_CALL):
+            some = slice(at, at + _PAIRS_PER_CALL)
+            # A set that is in many pairs is made once.
+            packed = dict(zip(left[some].to_pylist() + right[some].to_pylist(), left_bytes[some].to_pylist() + right_bytes[some].to_pylist()))
+            texts = [pa.decompress(p, size, "zstd", asbytes=True).decode("utf-8", "surrogatepass") for p, size in packed.items()]
+            sets = dict(zip(packed, (grams for grams, _, _ in _sets(pa.array(texts, pa.large_string())))))
+            for a, b in zip(left[some].to_pylist(), right[some].to_pylist()):
+                a, b = sets[a], sets[b]
+                shared = len(np.intersect1d(a, b, assume_unique=True))
+                out.append(100 * shared >= PERCENT * (len(a) + len(b) - shared))
         return pa.array(out, pa.bool_())
 
     if not wanted:
         return pairs
-    stored = docs.select("text").mapInArrow(tidy(sets), "set_id long, grams binary").join(ids, "set_id", "left_semi")
+    # Compressed texts take less than half the room of their n-grams.
+    stored = docs.select("text").mapInArrow(tidy(sets), "set_id long, bytes long, text binary").join(ids, "set_id", "left_semi")
     stored = stored.dropDuplicates(["set_id"])  # one shuffle by set_id serves both joins
-    left, right = (stored.select(F.col("set_id").alias(c), F.col("grams").alias(f"{c}_grams")) for c in "ab")
-    return pairs.join(left, "a").join(right, "b").where(linked("a_grams", "b_grams")).select("a", "b").checkpoint()
+    left, right = (stored.select(F.col("set_id").alias(c), F.col("text").alias(f"{c}_text"), F.col("bytes").alias(f"{c}_bytes")) for c in "ab")
+    return pairs.join(left, "a").join(right, "b").where(linked("a_text", "a_bytes", "b_text", "b_bytes")).select("a", "b").checkpoint()
 
 
 def _unconnected_pairs(postings: DataFrame, labels: DataFrame, parities: DataFrame) -> DataFrame:
@@ -372,8 +396,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64("set_id")).alias("members"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("again"),
         F.count(F.lit(1)).alias("sets"),
     )
-    grams = members.groupBy("members", "again", "sets").agg(F.min("gram").alias("gram")).select("gram")
-    shared = shared.join(grams, "gram").join(own, "set_id").checkpoint()
+    grams = members.groupBy("members", "again", "sets").agg(F.min("gram").alias("gram")).select("gram").checkpoint()
+    shared = shared.where(may_be_among(grams)("gram")).join(grams, "gram").join(own, "set_id").checkpoint()
     first = F.min(F.struct("own", "set_id", "size", "at"))
     pivots = shared.groupBy("gram").agg(first.alias("pivot")).select("gram", "pivot.*")
     pairs = shared.alias("x").join(pivots.alias("p"), "gram").where("x.set_id != p.set_id AND " + _may_link("x", "p"))

@@ -89,6 +89,14 @@ def test_similarity_join_splits_large_groups(docs, monkeypatch):
     assert sorted(map(tuple, similarity_join.similar_documents(docs).collect())) == whole
 
 
+def test_bitmaps_of_ngram_sets_are_small_and_tell_sets_apart():
+    grams = np.random.default_rng(1).integers(0, 1 << 63, 2000, dtype=np.uint64)
+    one, like, other = (np.frombuffer(similarity_join._parity(np.sort(g)), np.uint8) for g in (grams[:1000], grams[50:1050], grams[1000:]))
+    assert len(one) * 8 <= 4 * 1000
+    most_apart = 2000 - 2 * similarity_join._least_overlap(1000, 1000)
+    assert np.bitwise_count(one ^ like).sum() <= 100 < most_apart < np.bitwise_count(one ^ other).sum()
+
+
 def test_repeats_removed_as_by_a_scan(docs, no_docs, texts):
     seen, want = set(), {}
     for i, t in sorted(texts.items()):
