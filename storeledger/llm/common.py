@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _SAMPLE_SLOTS = 1 << 30
 BITMAP_SLOTS = 1 << 25
+# What a Python worker keeps for its later tasks; see ``kept_in_worker``.
+_KEPT: list[Callable] = []
 
 
 def bounded_sample(rows: DataFrame, key: str, expected_rows: int) -> DataFrame:
@@ -78,21 +81,33 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(key, "1000")
 
 
-def tidy(step: Step) -> Step:
+def kept_in_worker(make: Callable) -> Callable:
+    """``make``, whose results a Python worker keeps for later tasks, until it turns to a step that has no use for them."""
+    kept = cache(make)
+    _KEPT.append(kept)
+    return kept
+
+
+def tidy(step: Step, keeps: Callable | None = None) -> Step:
     """``step``, which gives memory back to the system before and after its task.
 
     Spark keeps Python workers for later tasks, and allocators keep what was
     freed: without this, every worker goes on holding the most it ever used.
+    ``keeps`` is the function marked ``kept_in_worker`` whose results the step uses.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _release_memory()
+        release_memory(keeps)
         yield from step(batches)
-        _release_memory()
+        release_memory(keeps)
 
     return run
 
 
-def _release_memory() -> None:
+def release_memory(keeps: Callable | None = None) -> None:
+    """Forget what other steps kept in this worker, and give free memory back to the system."""
+    for kept in _KEPT:
+        if kept is not keeps:
+            kept.cache_clear()
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from storeledger.llm.common import bound_batches, fold_of
+from storeledger.llm.common import bound_batches, fold_of, release_memory
 from storeledger.settings import ensure_checkpoint_dir
 from storeledger.sources.raw import read_raw
 
@@ -227,6 +227,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     bound_batches(docs.sparkSession)
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        release_memory()
         memory = WordMemory(model) if model else None
         for texts in batches:
             found = list(detect(texts, memory)) if memory is not None else [(UNDETERMINED, 0.0)] * len(texts)

@@ -148,7 +148,7 @@ def _cutting(docs: DataFrame, tokenizer: str, capacity: int) -> tuple[Step, Stru
                 )
 
     columns = [("piece", IntegerType()), ("start", LongType()), ("length", LongType()), ("ids", BinaryType())]
-    return tidy(cut), StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *[StructField(*c) for c in columns]])
+    return tidy(cut, keeps=word_encoder), StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *[StructField(*c) for c in columns]])
 
 
 def _numbering(pieces: StructType, capacity: int) -> tuple[Step, StructType]:

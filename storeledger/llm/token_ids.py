@@ -12,13 +12,14 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from storeledger.llm.common import kept_in_worker
+
 # White space as the tokenizers see it; Python's own class adds four control characters.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 _SPACED_WORDS = re.compile(rf"{_SPACE}*{_OTHER}+|{_SPACE}+")
@@ -174,9 +175,9 @@ class WordEncoder:
         return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
-@cache
+@kept_in_worker
 def word_encoder(path: str, spaces: bool) -> WordEncoder:
-    """The worker's encoder for a file, kept from task to task."""
+    """The worker's encoder for a file, kept while its tasks encode texts."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(path, spaces)
 

@@ -16,7 +16,8 @@ from tokenizers import Tokenizer
 from storeledger.llm import (
     chat, decontamination, language_id, main_text, order_minhash, packing, repeated_spans, similarity_join, toxicity, wavelet,
 )
-from storeledger.llm.token_ids import WordEncoder, tokenizer_file
+from storeledger.llm.common import tidy
+from storeledger.llm.token_ids import WordEncoder, tokenizer_file, word_encoder
 
 DOCS = "doc_id long, text string, kept string"  # `kept` clashes with a result of one operator
 WORDS = "the of and river stone paper lamp green quickly under seven walked found".split()
@@ -97,6 +98,14 @@ def test_bitmaps_of_ngram_sets_are_small_and_tell_sets_apart():
     assert np.bitwise_count(one ^ like).sum() <= 100 < most_apart < np.bitwise_count(one ^ other).sum()
 
 
+def test_a_worker_forgets_its_encoder_for_another_step():
+    word_encoder(tokenizer_file("byte_bpe_50k.json"), spaces=True)
+    list(tidy(iter, keeps=word_encoder)(iter([])))
+    assert word_encoder.cache_info().currsize == 1
+    list(tidy(iter)(iter([])))
+    assert word_encoder.cache_info().currsize == 0
+
+
 def test_repeats_removed_as_by_a_scan(docs, no_docs, texts):
     seen, want = set(), {}
     for i, t in sorted(texts.items()):
