order_lines_as_of: rows meet the versions of their key directly

Symptom: The query shuffled about four times what it read, and read orders four times and lines twice.
Evidence: To find the version for each row it first collected the distinct times and months asked for, sorted them among the versions in two passes and joined the answers back. For products this repeated the join of orders and lines. The plan had 30 exchanges.
Fix: A row joins the versions of its key by their time spans, of which one at most holds. A frequent key's rows are dealt into eight shares by time. Keys with more than 50 versions keep the search by sorting, so no row is compared with very many versions.
Effect: at 1 GB of input CPU 908 -> 512 s, shuffle 4.20 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.37 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 336 -> 940 MB; at 6 GB of input CPU 3949 -> 1986 s, shuffle 25.73 -> 16.36 GB, spill 0.42 -> 0.00 GB, read 3.73 -> 2.22 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 973 -> 575 MB; with hot keys, at 1 GB of input CPU 887 -> 511 s, shuffle 3.71 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.36 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 438 -> 1042 MB.

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Keys with more versions than this are looked up by sorting instead of comparing each row with all versions.
+PAIRED_VERSIONS = 50
+# Rows of one key are dealt into this many shares by their time, so a frequent key does not fill one task.
+SHARES = 8
+
 
 def _carried(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``events`` with the latest ``version`` at or before each one's ``time``, NULL times being the earliest."""
@@ -22,6 +27,39 @@ def as_of(rows: DataFrame, history: DataFrame, key: str, at: str, values: Sequen
     key's first version get that version; without a key, a time or a version
     the values are NULL. All rows are kept.
 
+    Rows meet the versions of their key, which takes one shuffle of the rows. Keys with very many versions
+    are searched apart, so the work for a row stays bounded.
+    """
+    dated = history.where(F.col(key).isNotNull() & F.col("valid_from").isNotNull())
+    busy = dated.groupBy(key).agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") > PAIRED_VERSIONS).select(key)
+    if busy.isEmpty():
+        return _paired(rows, dated, key, at, values)
+    return _paired(rows.join(busy, key, "left_anti").select(rows.columns), dated, key, at, values).unionByName(
+        _searched(rows.join(busy, key, "left_semi").select(rows.columns), dated.join(busy, key, "left_semi"), key, at, values)
+    )
+
+
+def _paired(rows: DataFrame, history: DataFrame, key: str, at: str, values: Sequence[str]) -> DataFrame:
+    """:func:`as_of` by holding each row against the versions of its key; at most one of them is valid.
+
+    Each share of a key's rows gets all its versions, which are few.
+    """
+    by_time = Window.partitionBy(key).orderBy("valid_from")
+    spans = history.select(
+        F.col(key).alias("__key"), F.when(F.lag("valid_from").over(by_time).isNotNull(), F.col("valid_from")).alias("__from"),
+        F.lead("valid_from").over(by_time).alias("__until"), *values,
+    ).withColumn("__share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    time = F.col(at).cast("timestamp_ntz")
+    begun = F.col("__from").isNull() | (F.col("__from") <= time)
+    open_still = F.col("__until").isNull() | (time < F.col("__until"))
+    share = F.pmod(F.xxhash64(time), F.lit(SHARES)).cast("int")
+    valid = (F.col(key) == F.col("__key")) & (share == F.col("__share")) & time.isNotNull() & begun & open_still
+    return rows.join(spans, valid, "left").drop("__key", "__from", "__until", "__share")
+
+
+def _searched(rows: DataFrame, history: DataFrame, key: str, at: str, values: Sequence[str]) -> DataFrame:
+    """:func:`as_of` for keys with many versions.
+
     Versions are looked up once for each distinct (key, time), so a key on a
     large part of the rows costs no more than its different times, and these are cut by month:
     a first pass finds the version each month opens with, a second one
@@ -29,7 +67,7 @@ def as_of(rows: DataFrame, history: DataFrame, key: str, at: str, values: Sequen
     versions by key and time, which spreads a frequent key over its times.
     """
     first = F.lag("valid_from").over(Window.partitionBy(key).orderBy("valid_from")).isNull()
-    versions = history.where(F.col(key).isNotNull() & F.col("valid_from").isNotNull()).select(
+    versions = history.select(
         key, F.when(~first, F.col("valid_from")).alias("time"), F.struct(*values).alias("version")
     )
 

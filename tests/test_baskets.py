@@ -28,6 +28,19 @@ def test_as_of_equals_a_plain_search(spark):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
 
 
+def test_keys_with_many_versions_are_looked_up_alike(spark, monkeypatch):
+    for most in (0, 6):
+        monkeypatch.setattr("storeledger.operators.as_of.PAIRED_VERSIONS", most)
+        test_as_of_equals_a_plain_search(spark)
+
+
+def test_rows_and_versions_are_read_once(spark):
+    rows = spark.createDataFrame([(1, DAY)], "k long, at timestamp_ntz")
+    history = spark.createDataFrame([(1, DAY, "a")], "k long, valid_from timestamp_ntz, name string")
+    plan = as_of(rows, history, "k", "at", ["name"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan ExistingRDD") == 2
+
+
 def test_later_versions_change_no_earlier_row(spark):
     rows = spark.createDataFrame([(1, DAY), (1, DAY + dt.timedelta(days=40))], "k long, at timestamp_ntz")
     versions = [(1, DAY - dt.timedelta(days=9), "a"), (1, DAY + dt.timedelta(days=40, seconds=1), "b"), (1, DAY + dt.timedelta(days=90), "c")]
